@@ -15,7 +15,7 @@ from ..functions.numeric import nan_to_null, safe_ratio
 from ..operators.aggregate import mean_skipping_missing, sum_or_zero
 from ..operators.combine import broadcast_small
 from ..sources.tables import read_table
-from .reports import current_lines
+from .reports import CURRENT_LINES_CTE, current_lines
 
 
 def map_country_codes(lines: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -185,3 +185,83 @@ def negative_count_corrections(spark: SparkSession, tables_dir: str) -> DataFram
         "confirmed",
     )
     return out.where(F.col("confirmed") < F.col("previous_confirmed"))
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+def _no_nan(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+
+COUNTRY_DAY_CASES_SQL = "WITH " + CURRENT_LINES_CTE + """
+SELECT k.code AS country_code, c.report_date,
+       """ + ",\n       ".join(f"coalesce(sum({_no_nan(c)}), 0) AS {c}" for c in CASE_COUNTS) + """,
+       avg(lat::DOUBLE) AS latitude, avg(long_::DOUBLE) AS longitude, count(*) AS lines
+FROM current_lines c JOIN country_lookup k ON c.country_region = k.name
+WHERE c.report_date BETWEEN DATE '2020-06-01' AND DATE '2022-12-31'
+GROUP BY 1, 2
+"""
+
+REPORT_COUNTRY_RECODE_SQL = "WITH " + CURRENT_LINES_CTE + """
+SELECT c.file_name, c.line_no, c.country_region, k.code AS country_code
+FROM current_lines c LEFT JOIN country_lookup k ON c.country_region = k.name
+"""
+
+UNMAPPED_COUNTRY_NAMES_SQL = "WITH " + CURRENT_LINES_CTE + """
+SELECT c.country_region, count(*) AS lines, min(report_date) AS first_date, max(report_date) AS last_date,
+       (SELECT min(k.code) FROM country_lookup k
+        WHERE lower(trim(k.name)) = lower(trim(c.country_region))) AS near_code
+FROM current_lines c
+WHERE c.country_region NOT IN (SELECT name FROM country_lookup)
+GROUP BY 1
+"""
+
+CODE_NAME_COLLISIONS_SQL = "WITH " + CURRENT_LINES_CTE + """
+, shared AS (
+    SELECT name, code, count(*) OVER (PARTITION BY code) AS names FROM country_lookup)
+SELECT s.name, s.code, s.names,
+       (SELECT count(*) FROM current_lines c WHERE c.country_region = s.name) AS lines
+FROM shared s WHERE s.names > 1
+"""
+
+COUNTRY_REPORT_GAPS_SQL = "WITH " + CURRENT_LINES_CTE + """
+, days AS (
+    SELECT DISTINCT k.code AS country_code, c.report_date
+    FROM current_lines c JOIN country_lookup k ON c.country_region = k.name)
+SELECT country_code, min(report_date) AS first_date, max(report_date) AS last_date, count(*) AS report_days,
+       (max(report_date) - min(report_date) + 1 - count(*))::BIGINT AS missing_days
+FROM days GROUP BY 1
+"""
+
+DAILY_NEW_CASES_SQL = "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + """)
+SELECT a.country_code, a.report_date, a.confirmed, a.deaths,
+       a.confirmed - b.confirmed AS new_confirmed, a.deaths - b.deaths AS new_deaths
+FROM cases a LEFT JOIN cases b
+  ON a.country_code = b.country_code AND b.report_date = a.report_date - INTERVAL 1 DAY
+"""
+
+SEVEN_DAY_CASE_AVERAGE_SQL = "WITH daily AS (" + DAILY_NEW_CASES_SQL + """)
+SELECT a.country_code, a.report_date, count(b.new_confirmed) AS days, avg(b.new_confirmed) AS avg_new_confirmed
+FROM daily a LEFT JOIN daily b
+  ON a.country_code = b.country_code AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date
+GROUP BY 1, 2
+"""
+
+COUNTRY_DAY_FATALITY_RATIO_SQL = "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + """)
+SELECT country_code, report_date,
+       CASE WHEN confirmed = 0 THEN NULL ELSE deaths / confirmed * 100 END AS case_fatality_pct
+FROM cases
+"""
+
+NEGATIVE_COUNT_CORRECTIONS_SQL = "WITH " + CURRENT_LINES_CTE + """
+, per_day AS (
+    SELECT country_region, province_state, admin2, report_date, sum(confirmed) AS confirmed
+    FROM current_lines GROUP BY ALL HAVING count(confirmed) > 0),
+ordered AS (
+    SELECT *, lag(report_date) OVER w AS previous_date, lag(confirmed) OVER w AS previous_confirmed
+    FROM per_day
+    WINDOW w AS (PARTITION BY country_region, province_state, admin2 ORDER BY report_date))
+SELECT country_region, province_state, admin2, report_date, previous_date, previous_confirmed, confirmed
+FROM ordered WHERE confirmed < previous_confirmed
+"""

@@ -21,13 +21,14 @@ from ..operators.ordered import latest_per_key
 from ..sources.feeds import (
     HOSP_FIELDS,
     ILI_FIELDS,
+    RECORD_FIELDS,
     distinct_payloads,
     feed_record_rows,
     parse_payloads,
     usable_records,
 )
 from ..sources.tables import read_table
-from .population import build_state_population_newest
+from .population import STATE_POPULATION_NEWEST_PER_STATE_SQL, build_state_population_newest
 
 ORDER_FIELDS = ("issue", "fetched_at", "payload_id")
 
@@ -131,7 +132,8 @@ def _state_filter(col: Column) -> Column:
 def ili_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and epiweek: records, distinct issues, first/last issue and wili."""
     rows = build_illness_rows(_records(spark, tables_dir), keep_order=True)
-    first_key = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+    # Records without an issue take part in counts but never in first/last.
+    first_key = F.when(F.col("issue").isNotNull(), F.struct(*[F.col(c) for c in ORDER_FIELDS]))
     return rows.groupBy("region", "epiweek").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("issue").alias("issues"),
@@ -230,3 +232,140 @@ def epiweek_week_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weeks.select("epiweek", monday.alias("iso_monday"),
                         week_start_sunday(F.col("epiweek")).alias("sunday_start"),
                         year_week(monday).alias("year_week"))
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+_DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE"}
+_RECORD_JSON_TYPE = "[{" + ",".join(f'"{n}":"{_DUCK_TYPES[t]}"' for n, t in RECORD_FIELDS) + "}]"
+
+FEED_RECORDS_CTE = """payloads AS (
+    SELECT DISTINCT ON (payload_id) * FROM feed_payloads ORDER BY payload_id),
+usable AS (
+    SELECT payload_id, endpoint, fetched_at,
+           from_json(json_extract(body, '$.epidata'), '""" + _RECORD_JSON_TYPE + """') AS recs
+    FROM payloads
+    WHERE http_status = 200 AND json_valid(body) AND regexp_matches(body, '^\\s*\\{')),
+records AS (
+    SELECT payload_id, endpoint, fetched_at, (generate_subscripts(recs, 1) - 1)::INTEGER AS position,
+           unnest(recs) AS rec
+    FROM usable),
+flat AS (
+    SELECT payload_id, endpoint, fetched_at, position, rec.* FROM records)"""
+
+
+def week_start_sql(epiweek: str, sunday: bool = False) -> str:
+    year = f"CAST(left(CAST({epiweek} AS VARCHAR), 4) AS INTEGER)"
+    week = f"CAST(right(CAST({epiweek} AS VARCHAR), 2) AS INTEGER)"
+    jan4 = f"make_date({year}, 1, 4)"
+    start = f"({jan4} - CAST(dayofweek({jan4}) AS INTEGER))" if sunday else f"date_trunc('week', {jan4})::DATE"
+    return f"CAST({start} + CAST(({week} - 1) * 7 AS INTEGER) AS DATE)"
+
+
+def _illness_sql(sunday: bool = False) -> str:
+    ts = f"strftime({week_start_sql('epiweek', sunday)}, '%Y-%m-%d')"
+    return "WITH " + FEED_RECORDS_CTE + f"""
+SELECT payload_id, 'US-' || upper(region) AS region, epiweek, lag, num_ili, num_patients, num_providers, wili, ili,
+       {ts} AS timestamp, 'US-' || upper(region) || {ts} AS id_
+FROM flat WHERE endpoint = 'ili'
+"""
+
+
+ILI_REGION_WEEK_SQL = _illness_sql()
+ILI_REGION_WEEK_SUNDAY_SQL = _illness_sql(sunday=True)
+
+_HOSP_TS = f"strftime({week_start_sql('epiweek')}, '%Y-%m-%d')"
+HOSP_LOCATION_WEEK_SQL = "WITH " + FEED_RECORDS_CTE + f"""
+SELECT payload_id, 'US-' || location AS location, epiweek, lag, rate_age_0, rate_age_1, rate_age_2, rate_age_3,
+       rate_age_4, rate_overall, {_HOSP_TS} AS timestamp, 'US-' || location || {_HOSP_TS} AS id_
+FROM flat WHERE endpoint = 'hosp'
+"""
+
+FEED_RECORD_UNWRAP_SQL = "WITH " + FEED_RECORDS_CTE + """
+SELECT payload_id, endpoint, fetched_at, position,
+       CASE WHEN endpoint = 'ili' THEN region ELSE location END AS place, epiweek, issue, lag, release_date
+FROM flat
+"""
+
+FEED_PAYLOAD_AUDIT_SQL = """
+WITH copies AS (SELECT payload_id, count(*) AS copies FROM feed_payloads GROUP BY 1),
+payloads AS (SELECT DISTINCT ON (payload_id) * FROM feed_payloads ORDER BY payload_id),
+classified AS (
+    SELECT *, json_valid(body) AND regexp_matches(body, '^\\s*\\{') AS is_object,
+           CASE WHEN json_valid(body) THEN json_array_length(body, '$.epidata') END AS n
+    FROM payloads)
+SELECT payload_id, endpoint, http_status, fetched_at, copies,
+       CASE WHEN http_status <> 200 THEN 'http_error'
+            WHEN NOT is_object THEN 'malformed'
+            WHEN coalesce(n, 0) = 0 THEN 'empty'
+            ELSE 'ok' END AS status,
+       CASE WHEN http_status = 200 AND is_object THEN coalesce(n, 0) ELSE 0 END::BIGINT AS records
+FROM classified JOIN copies USING (payload_id)
+"""
+
+_LATEST = "ORDER BY issue DESC NULLS LAST, fetched_at DESC NULLS LAST, payload_id DESC NULLS LAST"
+_STATES = ", ".join(f"'{s}'" for s in STATE_CODES)
+
+ILI_REVISION_SUMMARY_SQL = "WITH " + FEED_RECORDS_CTE + """
+, ili AS (SELECT *, 'US-' || upper(region) AS r FROM flat WHERE endpoint = 'ili')
+SELECT r AS region, epiweek, count(*) AS records, count(DISTINCT issue) AS issues,
+       min(issue) AS first_issue, max(issue) AS last_issue,
+       arg_min(wili, (issue, fetched_at, payload_id)) FILTER (WHERE issue IS NOT NULL) AS first_wili,
+       arg_max(wili, (issue, fetched_at, payload_id)) FILTER (WHERE issue IS NOT NULL) AS last_wili
+FROM ili GROUP BY 1, 2
+"""
+
+ILI_WEEK_COVERAGE_GAPS_SQL = "WITH " + FEED_RECORDS_CTE + """
+, ili AS (SELECT * FROM flat WHERE endpoint = 'ili'),
+weeks AS (SELECT DISTINCT epiweek FROM ili WHERE epiweek IS NOT NULL),
+states AS (SELECT unnest([""" + _STATES + """]) AS code)
+SELECT 'US-' || upper(s.code) AS region, w.epiweek
+FROM weeks w, states s
+WHERE NOT EXISTS (SELECT 1 FROM ili i WHERE lower(i.region) = s.code AND i.epiweek = w.epiweek)
+"""
+
+_LATEST_BY_PLACE = "WITH " + FEED_RECORDS_CTE + """
+, latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, upper(CASE WHEN endpoint = 'ili' THEN region ELSE location END) AS place,
+               row_number() OVER (PARTITION BY endpoint, upper(CASE WHEN endpoint = 'ili' THEN region ELSE location END),
+                                  epiweek """ + _LATEST + """) AS rn
+        FROM flat)
+    WHERE rn = 1)"""
+
+ILI_HOSP_STATE_WEEK_SQL = _LATEST_BY_PLACE + """
+SELECT 'US-' || i.place AS region, i.epiweek, i.wili, i.issue AS ili_issue, h.rate_overall, h.issue AS hosp_issue
+FROM latest i JOIN latest h ON i.place = h.place AND i.epiweek = h.epiweek
+WHERE i.endpoint = 'ili' AND h.endpoint = 'hosp' AND lower(i.place) IN (""" + _STATES + """)
+"""
+
+ILI_SEASON_PEAKS_SQL = _LATEST_BY_PLACE + """
+, rows AS (
+    SELECT 'US-' || place AS region,
+           CASE WHEN CAST(right(CAST(epiweek AS VARCHAR), 2) AS INTEGER) >= 40
+                THEN CAST(left(CAST(epiweek AS VARCHAR), 4) AS INTEGER)
+                ELSE CAST(left(CAST(epiweek AS VARCHAR), 4) AS INTEGER) - 1 END AS season,
+           epiweek, wili
+    FROM latest WHERE endpoint = 'ili')
+SELECT region, season, count(*) AS weeks,
+       arg_max(epiweek, (wili, -epiweek)) FILTER (WHERE wili IS NOT NULL) AS peak_epiweek,
+       max(wili) AS peak_wili
+FROM rows GROUP BY 1, 2
+"""
+
+ILI_PER_100K_SQL = _LATEST_BY_PLACE + """
+, pop AS (""" + STATE_POPULATION_NEWEST_PER_STATE_SQL + """)
+SELECT 'US-' || l.place AS region, l.epiweek, l.num_ili, p.population,
+       CASE WHEN p.population = 0 THEN NULL ELSE l.num_ili / p.population * 100000 END AS ili_per_100k
+FROM latest l LEFT JOIN pop p ON p.location = 'US-' || l.place
+WHERE l.endpoint = 'ili' AND lower(l.place) IN (""" + _STATES + """)
+"""
+
+EPIWEEK_WEEK_START_SQL = "WITH " + FEED_RECORDS_CTE + """
+, weeks AS (SELECT DISTINCT epiweek FROM flat WHERE epiweek IS NOT NULL)
+SELECT epiweek, """ + week_start_sql("epiweek") + """ AS iso_monday,
+       """ + week_start_sql("epiweek", sunday=True) + """ AS sunday_start,
+       CAST(yearweek(""" + week_start_sql("epiweek") + """) AS VARCHAR) AS year_week
+FROM weeks
+"""

@@ -21,7 +21,7 @@ from ..sinks.keyed import read_keyed_table, write_keyed_table
 from ..sinks.quarantine import write_quarantine
 from ..sources.feeds import distinct_payloads, parse_payloads, unwrap_records
 from ..sources.tables import read_table
-from .illness import ILI_COLUMNS, build_hosp_rows, build_illness_rows, newest_first
+from .illness import FEED_RECORDS_CTE, ILI_COLUMNS, week_start_sql, build_hosp_rows, build_illness_rows, newest_first
 from .panel import build_country_day_panel
 from .cases import build_country_day_cases
 from .patients import OUTPUT_COLUMNS as ESTIMATE_COLUMNS
@@ -180,3 +180,19 @@ def run_named_feed(spark: SparkSession, name: str, tables_dir: str, start: str |
         as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
         start, stop = default_window(as_of, **lookback)
     return job(spark, tables_dir, start, stop, target=target)
+
+
+# Reference SQL (DuckDB) for the job results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+ILI_REGION_WEEK_JOB_SQL = "WITH " + FEED_RECORDS_CTE + """
+, rows AS (
+    SELECT payload_id, issue, fetched_at, 'US-' || upper(region) AS region, epiweek, lag, num_ili, num_patients,
+           num_providers, wili, ili, strftime(""" + week_start_sql("epiweek") + """, '%Y-%m-%d') AS timestamp
+    FROM flat WHERE endpoint = 'ili')
+SELECT region, epiweek, lag, num_ili, num_patients, num_providers, wili, ili, timestamp, region || timestamp AS id_
+FROM (SELECT *, row_number() OVER (PARTITION BY region || timestamp
+                                   ORDER BY issue DESC NULLS LAST, fetched_at DESC, payload_id DESC) AS rn
+      FROM rows)
+WHERE rn = 1
+"""

@@ -21,9 +21,9 @@ from ..operators.cleaning import drop_incomplete
 from ..operators.combine import broadcast_small
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH
 from ..sources.tables import read_table
-from .cases import build_country_day_cases
-from .policy import build_country_day_policy
-from .population import build_country_population_last
+from .cases import COUNTRY_DAY_CASES_SQL, build_country_day_cases
+from .policy import COUNTRY_DAY_POLICY_SQL, build_country_day_policy
+from .population import COUNTRY_POPULATION_LAST_SQL, build_country_population_last
 from .reports import current_lines
 
 
@@ -115,3 +115,53 @@ def cases_per_100k(spark: SparkSession, tables_dir: str, start: str = PERIOD_STA
         per_capita("confirmed", "population").alias("confirmed_per_100k"),
         per_capita("deaths", "population").alias("deaths_per_100k"),
     )
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+def _point_sql(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), 'nan')"
+
+
+COUNTRY_DAY_PANEL_SQL = (
+    "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + "), policy AS (" + COUNTRY_DAY_POLICY_SQL
+    + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + """)
+SELECT c.country_code || strftime(c.report_date, '%Y-%m-%dT%H:%M:%S') AS id_,
+       c.active, c.deaths, c.confirmed, c.recovered, c.country_code,
+       strftime(c.report_date, '%Y-%m-%dT%H:%M:%S') AS timestamp,
+       """ + _point_sql("c.latitude") + " || ',' || " + _point_sql("c.longitude") + """ AS location,
+       """ + ", ".join(f"p.{m}" for m in MEASURE_OUTPUTS) + """,
+       n.population
+FROM cases c
+JOIN policy p ON p.country_code = c.country_code AND p.date = c.report_date
+JOIN population n ON n.country_code = c.country_code
+WHERE """ + " AND ".join(f"p.{m} IS NOT NULL" for m in MEASURE_OUTPUTS) + """
+""")
+
+COUNTRY_WEEK_PANEL_SQL = "WITH panel AS (" + COUNTRY_DAY_PANEL_SQL + """)
+, rows AS (SELECT *, CAST(left(timestamp, 10) AS DATE) AS day FROM panel)
+SELECT country_code, date_trunc('week', day)::DATE AS week_monday, count(*) AS days,
+       arg_max(confirmed, day) AS confirmed_end, arg_max(deaths, day) AS deaths_end,
+       avg(stringency) AS mean_stringency, max(population) AS population
+FROM rows GROUP BY 1, 2
+"""
+
+PANEL_COMPLETENESS_SQL = (
+    "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + "), policy AS (" + COUNTRY_DAY_POLICY_SQL
+    + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + "), panel AS (" + COUNTRY_DAY_PANEL_SQL + """)
+SELECT k.code AS country_code,
+       (SELECT count(*) FROM cases c WHERE c.country_code = k.code) AS case_days,
+       (SELECT count(*) FROM policy p WHERE p.country_code = k.code) AS policy_days,
+       EXISTS (SELECT 1 FROM population n WHERE n.country_code = k.code) AS has_population,
+       (SELECT count(*) FROM panel x WHERE x.country_code = k.code) AS panel_days
+FROM (SELECT DISTINCT code FROM country_lookup) k
+""")
+
+CASES_PER_100K_SQL = (
+    "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + """)
+SELECT c.country_code, c.report_date, n.population,
+       CASE WHEN n.population = 0 THEN NULL ELSE c.confirmed / n.population * 100000 END AS confirmed_per_100k,
+       CASE WHEN n.population = 0 THEN NULL ELSE c.deaths / n.population * 100000 END AS deaths_per_100k
+FROM cases c JOIN population n USING (country_code)
+""")

@@ -22,8 +22,8 @@ from ..operators.cleaning import fill_missing
 from ..operators.combine import broadcast_small
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
-from .illness import build_hosp_rows
-from .population import build_state_population_latest
+from .illness import HOSP_LOCATION_WEEK_SQL, build_hosp_rows
+from .population import STATE_POPULATION_LATEST_SQL, build_state_population_latest
 
 
 def _population_side(pop: DataFrame) -> DataFrame:
@@ -69,3 +69,28 @@ def patient_estimates_matched(spark: SparkSession, tables_dir: str) -> DataFrame
     """Patient estimates for rate rows only; no zero-id population rows."""
     rates, pop = _inputs(spark, tables_dir)
     return build_patient_estimates(rates, pop, matched_only=True).select(*OUTPUT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+def _estimates_sql(join: str) -> str:
+    keep = "h.location" if join == "LEFT" else "coalesce(h.location, p.location)"
+    return ("WITH hosp AS (" + HOSP_LOCATION_WEEK_SQL + "), pop AS (" + STATE_POPULATION_LATEST_SQL + """),
+joined AS (
+    SELECT coalesce(h.payload_id, 0) AS payload_id, coalesce(""" + keep + """, '0') AS location,
+           coalesce(h.epiweek, 0) AS epiweek, coalesce(h.lag, 0) AS lag,
+           coalesce(h.rate_age_0, 0) AS rate_age_0, coalesce(h.rate_age_1, 0) AS rate_age_1,
+           coalesce(h.rate_age_2, 0) AS rate_age_2, coalesce(h.rate_age_3, 0) AS rate_age_3,
+           coalesce(h.rate_age_4, 0) AS rate_age_4, coalesce(h.rate_overall, 0) AS rate_overall,
+           coalesce(h.timestamp, '0') AS timestamp, coalesce(h.id_, '0') AS id_,
+           coalesce(p.population, 0) AS population, coalesce(p.line_no, 0) AS pop_line_no
+    FROM hosp h """ + join + """ JOIN pop p ON h.location = p.location)
+SELECT payload_id, location, epiweek, lag, rate_age_0, rate_age_1, rate_age_2, rate_age_3, rate_age_4,
+       rate_overall, timestamp, id_, population, population * (rate_overall / 100) AS num_patients, pop_line_no
+FROM joined
+""")
+
+
+PATIENT_ESTIMATES_SQL = _estimates_sql("FULL OUTER")
+PATIENT_ESTIMATES_MATCHED_SQL = _estimates_sql("LEFT")

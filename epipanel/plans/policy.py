@@ -120,3 +120,60 @@ __all__ = [
     "weekly_policy_stringency",
     "windowed_policy",
 ]
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+def _fill_sql(partition: str = "") -> str:
+    over = f"OVER ({partition} ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return ",\n       ".join(f"last_value({m} IGNORE NULLS) {over} AS {m}" for m in MEASURE_INPUTS)
+
+
+POLICY_FORWARD_FILL_SQL = """
+SELECT line_no,
+       """ + _fill_sql() + """
+FROM policy_records
+"""
+
+POLICY_FORWARD_FILL_BY_JURISDICTION_SQL = """
+SELECT line_no,
+       """ + _fill_sql("PARTITION BY country_code, region_code") + """
+FROM policy_records
+"""
+
+COUNTRY_DAY_POLICY_SQL = """
+WITH windowed AS (
+    SELECT * REPLACE (strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date) FROM policy_records
+    WHERE strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE BETWEEN DATE '2020-06-01' AND DATE '2022-12-31'),
+filled AS (
+    SELECT country_code, date,
+           """ + _fill_sql() + """
+    FROM windowed)
+SELECT country_code, date,
+       """ + ",\n       ".join(f"avg({src}::DOUBLE) AS {dst}" for src, dst in POLICY_MEASURES) + """
+FROM filled WHERE country_code IN (SELECT code FROM country_lookup)
+GROUP BY 1, 2
+"""
+
+WEEKLY_POLICY_STRINGENCY_SQL = "WITH daily AS (" + COUNTRY_DAY_POLICY_SQL + """)
+SELECT country_code, date_trunc('week', date)::DATE AS week_monday, count(stringency) AS days,
+       avg(stringency) AS mean_stringency, max(stringency) AS max_stringency
+FROM daily GROUP BY 1, 2
+"""
+
+POLICY_LEVEL_CHANGES_SQL = """
+WITH national AS (
+    SELECT * FROM policy_records WHERE region_code IS NULL),
+long AS (
+    """ + "\n    UNION ALL ".join(
+    f"SELECT line_no, country_code, strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date, "
+    f"'{m}' AS measure, {m}::DOUBLE AS value FROM national" for m in MEASURE_INPUTS) + """),
+prev AS (
+    SELECT *, last_value(value IGNORE NULLS) OVER (
+        PARTITION BY country_code, measure ORDER BY date, line_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_value
+    FROM long)
+SELECT line_no, country_code, date, measure, previous_value, value AS new_value
+FROM prev WHERE value IS NOT NULL AND previous_value IS NOT NULL AND value <> previous_value
+"""

@@ -81,3 +81,38 @@ def state_population_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_population_newest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State populations, one per state, from each state's newest total row."""
     return build_state_population_newest(read_table(spark, tables_dir, "state_population"))
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+_STATES_SQL = ", ".join(f"'{s}'" for s in STATE_CODES)
+
+COUNTRY_POPULATION_LAST_SQL = """
+SELECT country_code, arg_max(value, line_no) AS population
+FROM country_population WHERE country_code IN (SELECT code FROM country_lookup)
+GROUP BY 1
+"""
+
+COUNTRY_POPULATION_NEWEST_SQL = """
+SELECT country_code, year, value AS population FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY year DESC, line_no DESC) AS rn
+    FROM country_population WHERE country_code IN (SELECT code FROM country_lookup))
+WHERE rn = 1
+"""
+
+STATE_POPULATION_LATEST_SQL = """
+SELECT line_no, 'US-' || state_region AS location, population::DOUBLE AS population
+FROM state_population
+WHERE lower(state_region) IN (""" + _STATES_SQL + """) AND ages = 'total'
+ORDER BY year DESC, line_no DESC LIMIT """ + str(len(STATE_CODES)) + """
+"""
+
+STATE_POPULATION_NEWEST_PER_STATE_SQL = """
+SELECT 'US-' || code AS location, year, population::DOUBLE AS population FROM (
+    SELECT upper(state_region) AS code, year, population,
+           row_number() OVER (PARTITION BY upper(state_region) ORDER BY year DESC, line_no DESC) AS rn
+    FROM state_population
+    WHERE lower(state_region) IN (""" + _STATES_SQL + """) AND ages = 'total')
+WHERE rn = 1
+"""

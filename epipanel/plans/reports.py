@@ -116,3 +116,66 @@ def report_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_deaths", "last_deaths",
         (F.col("last_deaths") - F.col("first_deaths")).alias("deaths_change"),
     )
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+CURRENT_LINES_CTE = """current_lines AS (
+    SELECT * EXCLUDE (rn), strptime(left(file_name, 10), '%m-%d-%Y')::DATE AS report_date
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at DESC) AS rn
+          FROM case_reports)
+    WHERE rn = 1)"""
+
+LATEST_REPORT_LANDING_SQL = """
+SELECT c.* EXCLUDE (report_date), v.versions
+FROM (WITH """ + CURRENT_LINES_CTE + """ SELECT * FROM current_lines) c
+JOIN (SELECT file_name, line_no, count(DISTINCT landed_at) AS versions FROM case_reports GROUP BY 1, 2) v
+USING (file_name, line_no)
+"""
+
+REPORT_SNAPSHOT_AS_OF_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at DESC) AS rn
+    FROM case_reports WHERE landed_at <= TIMESTAMP '2022-01-01 00:00:00')
+WHERE rn = 1
+"""
+
+LATE_REPORT_LINES_SQL = """
+WITH arrivals AS (
+    SELECT file_name, line_no, min(landed_at) AS arrival FROM case_reports GROUP BY 1, 2),
+delays AS (
+    SELECT file_name,
+           epoch_us(arrival - strptime(left(file_name, 10), '%m-%d-%Y')) / 3600000000.0 AS delay_hours
+    FROM arrivals)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE delay_hours > 48) AS late_lines,
+       max(delay_hours) AS max_delay_hours
+FROM delays GROUP BY 1
+"""
+
+DUPLICATE_REPORT_LINES_SQL = """
+WITH stored AS (
+    SELECT file_name, count(*) AS stored_rows, count(DISTINCT line_no) AS lines FROM case_reports GROUP BY 1),
+distinct_rows AS (
+    SELECT file_name, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM case_reports) GROUP BY 1),
+revised AS (
+    SELECT file_name, count(*) AS revised_lines
+    FROM (SELECT file_name, line_no FROM case_reports GROUP BY 1, 2 HAVING count(DISTINCT landed_at) >= 2)
+    GROUP BY 1)
+SELECT s.file_name, s.stored_rows, d.distinct_rows, s.stored_rows - d.distinct_rows AS repeats, s.lines,
+       coalesce(r.revised_lines, 0) AS revised_lines
+FROM stored s JOIN distinct_rows d USING (file_name) LEFT JOIN revised r USING (file_name)
+"""
+
+REPORT_REVISION_DIFFS_SQL = """
+WITH copies AS (SELECT DISTINCT file_name, line_no, landed_at, confirmed, deaths FROM case_reports),
+per_line AS (
+    SELECT file_name, line_no, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM copies GROUP BY 1, 2 HAVING count(DISTINCT landed_at) >= 2)
+SELECT p.file_name, p.line_no, p.first_landed_at, p.last_landed_at,
+       f.confirmed AS first_confirmed, l.confirmed AS last_confirmed, l.confirmed - f.confirmed AS confirmed_change,
+       f.deaths AS first_deaths, l.deaths AS last_deaths, l.deaths - f.deaths AS deaths_change
+FROM per_line p
+JOIN copies f ON f.file_name = p.file_name AND f.line_no = p.line_no AND f.landed_at = p.first_landed_at
+JOIN copies l ON l.file_name = p.file_name AND l.line_no = p.line_no AND l.landed_at = p.last_landed_at
+"""
