@@ -17,7 +17,7 @@ from ..catalog import DAILY_LOOKBACK_DAYS, PANEL_COLUMNS, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import year_week
 from ..operators.cleaning import check_window
 from ..session import new_run_dir
-from ..sinks.keyed import read_keyed_table, write_keyed_table
+from ..sinks.keyed import read_keyed_table, table_exists, write_keyed_table
 from ..sinks.quarantine import write_quarantine
 from ..sources.feeds import distinct_payloads, parse_payloads, unwrap_records
 from ..sources.tables import read_table
@@ -39,18 +39,11 @@ def _target(spark: SparkSession, target: str | None, label: str) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, written: bool, columns, partition_by, schema_of: DataFrame):
-    if written or _has_table(path):
+    if written or table_exists(spark, path):
         return read_keyed_table(spark, path, partition_by).select(*columns)
     return spark.createDataFrame([], schema_of.select(*columns).schema)
 
 
-def _has_table(path: str) -> bool:
-    import os
-
-    local = path.split("file:", 1)[-1]
-    return "://" not in local and os.path.isdir(local)
-
-
 def country_day_panel_job(spark: SparkSession, tables_dir: str, start: str, stop: str,
                           target: str | None = None) -> DataFrame:
     """Build the country-day panel for [start, stop] and upsert it by id into ``target``.

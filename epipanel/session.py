@@ -51,19 +51,32 @@ def work_root(spark: SparkSession) -> str:
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return root.rstrip("/")
+        return plain_path(root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="epipanel-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
+def plain_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
+def is_local(path: str) -> bool:
+    """True for a path on the local file system (no URI scheme)."""
+    return "://" not in path and not path.startswith("file:")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name below the work root that no earlier run has used."""
     base = work_root(spark)
     path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if is_local(path):
         os.makedirs(path, exist_ok=True)
     return path

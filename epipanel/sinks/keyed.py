@@ -10,7 +10,6 @@ One writer per table is assumed; there is no transaction log.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,34 +19,41 @@ from ..operators.ordered import latest_per_key
 from ..session import new_run_dir
 
 
-def reject_null_keys(df: DataFrame, key: str) -> DataFrame:
-    """Fail the job at run time if any row has a null key."""
-    checked = F.coalesce(F.col(key), F.raise_error(F.lit(f"null {key} in keyed batch")).cast("string"))
-    return df.withColumn(key, checked)
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def upsert_by_key(current: DataFrame, updates: DataFrame, key: str = "id_",
+def reject_null_keys(df: DataFrame, key) -> DataFrame:
+    """Fail the job at run time if any row has a null key column."""
+    for k in _keys(key):
+        message = F.lit(f"null {k} in keyed batch")
+        df = df.withColumn(k, F.coalesce(F.col(k), F.raise_error(message).cast(df.schema[k].dataType)))
+    return df
+
+
+def upsert_by_key(current: DataFrame, updates: DataFrame, key="id_",
                   order: Sequence[Column] | None = None) -> DataFrame:
     """Merge ``updates`` into ``current`` by ``key``; whole rows, never deletes.
 
-    With ``order`` several updates of one key are reduced to the first under
-    that order; without it the batch must hold each key once.
+    ``key`` is a column name or a list of them.  With ``order`` several
+    updates of one key are reduced to the first under that order; without
+    it the batch must hold each key once.
     """
-    batch = reject_null_keys(updates, key)
+    keys = _keys(key)
+    batch = reject_null_keys(updates, keys)
     if order is not None:
-        batch = latest_per_key(batch, [key], list(order))
-    kept = current.join(batch.select(key), key, "left_anti")
+        batch = latest_per_key(batch, keys, list(order))
+    kept = current.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch.select(*current.columns))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path.split("file:", 1)[-1]
-        return os.path.isdir(local) and any(n.endswith(".parquet") or "=" in n for n in os.listdir(local))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a written table (checked through Hadoop's file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
+        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
 
 
 def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -56,21 +62,25 @@ def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str]
     return df.withColumns({p: F.col(p).cast("string") for p in partition_by})
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str = "id_", partition_by: Sequence[str] = (),
-                      order: Sequence[Column] | None = None) -> bool:
+def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequence[str] = (),
+                      order: Sequence[Column] | None = None, keep_best: bool = False) -> bool:
     """Upsert ``df`` into the keyed table at ``path``; returns whether anything was written.
 
     An empty batch is a no-op.  Partitions the batch does not touch keep
     their files; touched partitions are rewritten with the merged rows.  The
-    key must determine the partition values.
+    key must determine the partition values.  ``order`` picks one row per
+    key within the batch; with ``keep_best`` a stored row also competes
+    under that order (a newer batch does not win by arriving later), which
+    makes replays and out-of-order arrivals converge.
     """
     spark = df.sparkSession
+    keys = _keys(key)
     partition_by = list(partition_by)
-    batch = df.withColumns({p: F.col(p).cast("string") for p in partition_by})
+    if keep_best and order is None:
+        raise ValueError("keep_best needs an order")
+    batch = reject_null_keys(df.withColumns({p: F.col(p).cast("string") for p in partition_by}), keys)
     if order is not None:
-        batch = latest_per_key(reject_null_keys(batch, key), [key], list(order))
-    else:
-        batch = reject_null_keys(batch, key)
+        batch = latest_per_key(batch, keys, list(order))
     # Materialise the batch once: the emptiness check and the merge then read
     # files instead of recomputing the batch's lineage.
     batch_dir = new_run_dir(spark, "batch")
@@ -78,14 +88,17 @@ def write_keyed_table(df: DataFrame, path: str, key: str = "id_", partition_by:
     batch = read_keyed_table(spark, batch_dir, partition_by).select(*batch.columns)
     if batch.isEmpty():
         return False
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         batch.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return True
     current = read_keyed_table(spark, path, partition_by)
     if partition_by:
         touched = batch.select(*partition_by).distinct()
         current = current.join(touched, partition_by, "left_semi")
-    merged = upsert_by_key(current, batch.select(*current.columns), key)
+    if keep_best:
+        merged = latest_per_key(current.unionByName(batch.select(*current.columns)), keys, list(order))
+    else:
+        merged = upsert_by_key(current, batch.select(*current.columns), keys)
     staging = new_run_dir(spark, "staging")
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = read_keyed_table(spark, staging, partition_by).select(*current.columns)

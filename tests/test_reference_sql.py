@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epipanel.plans import cases, illness, jobs, panel, patients, policy, population, reports
+from epipanel.plans import cases, illness, jobs, panel, patients, policy, population, quality, reports
 
 from .compare import assert_same_rows
 
@@ -53,6 +53,11 @@ CHECKS = {
     "patient_estimates": (patients.patient_estimates, patients.PATIENT_ESTIMATES_SQL, ()),
     "patient_estimates_matched": (patients.patient_estimates_matched, patients.PATIENT_ESTIMATES_MATCHED_SQL, ()),
     "ili_region_week_job": (jobs.ili_region_week_job, jobs.ILI_REGION_WEEK_JOB_SQL, ()),
+    "report_line_validation": (quality.report_line_validation, quality.REPORT_LINE_VALIDATION_SQL, ()),
+    "window_check": (quality.window_check, quality.WINDOW_CHECK_SQL, ()),
+    "refresh_windows": (quality.refresh_windows, quality.REFRESH_WINDOWS_SQL, ()),
+    "report_day_year_week": (quality.report_day_year_week, quality.REPORT_DAY_YEAR_WEEK_SQL, ()),
+    "report_date_spine": (quality.report_date_spine, quality.REPORT_DATE_SPINE_SQL, ()),
 }
 
 
@@ -62,7 +67,7 @@ def test_matches_reference_sql(spark, medium_dir, name):
     assert_same_rows(fn(spark, medium_dir), sql, medium_dir, ignore=ignore)
 
 
-@pytest.mark.parametrize("name", ["country_day_panel", "patient_estimates", "ili_region_week_job",
+@pytest.mark.parametrize("name", ["country_day_panel", "patient_estimates", "ili_region_week_job", "report_line_validation",
                                   "duplicate_report_lines", "feed_payload_audit", "policy_forward_fill"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql, ignore = CHECKS[name]
