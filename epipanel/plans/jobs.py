@@ -189,3 +189,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY region || timestamp
       FROM rows)
 WHERE rn = 1
 """
+
+
+def named_feed_run(spark: SparkSession, tables_dir: str, name: str = "ili_region_week") -> DataFrame:
+    """Run a feed job by name with its default lookback, as of the feed's last fetch date.
+
+    The run date is the UTC date of the latest stored payload, so the
+    default window covers the data the feed actually holds.
+    """
+    payloads = read_table(spark, tables_dir, "feed_payloads")
+    (as_of,) = payloads.agg(F.to_date(F.max("fetched_at"))).first()
+    return run_named_feed(spark, name, tables_dir, as_of=as_of)

@@ -62,6 +62,11 @@ def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str]
     return df.withColumns({p: F.col(p).cast("string") for p in partition_by})
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one partition value together, so each table partition gets one file per write."""
+    return df.repartition(*partition_by) if partition_by else df
+
+
 def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequence[str] = (),
                       order: Sequence[Column] | None = None, keep_best: bool = False) -> bool:
     """Upsert ``df`` into the keyed table at ``path``; returns whether anything was written.
@@ -89,7 +94,7 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
     if batch.isEmpty():
         return False
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _clustered(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return True
     current = read_keyed_table(spark, path, partition_by)
     if partition_by:
@@ -100,8 +105,10 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
     else:
         merged = upsert_by_key(current, batch.select(*current.columns), keys)
     staging = new_run_dir(spark, "staging")
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = read_keyed_table(spark, staging, partition_by).select(*current.columns)
+    # Stage the merged rows (a path cannot be overwritten while it is read),
+    # then replace only the touched partitions.
+    merged.write.mode("overwrite").parquet(staging)
+    staged = _clustered(spark.read.parquet(staging).select(*current.columns), partition_by)
     with_mode = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         with_mode.partitionBy(*partition_by).parquet(path)

@@ -9,17 +9,23 @@ record array is extracted with a fixed schema, so no Python touches a row.
 
 from __future__ import annotations
 
+import sys
 import datetime as _dt
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog import STATE_CODES
 from ..functions.calendar import week_range
 
+# Functions of this module run inside Python tasks; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Fields a record of either endpoint may carry, with the types they are read as.
 RECORD_FIELDS = (
     ("release_date", "string"),
