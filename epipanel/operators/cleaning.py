@@ -43,13 +43,11 @@ def filter_in(df: DataFrame, col, allowed) -> DataFrame:
     """Keep rows whose value is allowed; nulls never pass.
 
     ``allowed`` is a list of literals, or a one-column DataFrame, which is
-    then applied as a semi join (broadcast when it is small).
+    then applied as a semi join.
     """
     if isinstance(allowed, DataFrame):
-        from .combine import broadcast_small
-
         (key,) = allowed.columns
-        values = broadcast_small(allowed.where(F.col(key).isNotNull()).distinct())
+        values = allowed.where(F.col(key).isNotNull()).distinct()
         return df.join(values, as_column(col) == values[key], "left_semi")
     return df.where(as_column(col).isin(list(allowed)))
 

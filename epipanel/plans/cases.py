@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..catalog import CASE_COUNTS, PERIOD_START, PERIOD_STOP
 from ..functions.numeric import nan_to_null, safe_ratio
 from ..operators.aggregate import mean_skipping_missing, sum_or_zero
-from ..operators.combine import broadcast_small
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, current_lines
 
@@ -21,10 +20,10 @@ from .reports import CURRENT_LINES_CTE, current_lines
 def map_country_codes(lines: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``country_code`` by exact name; ``how='inner'`` drops unmapped lines.
 
-    Lookup names are unique, so no line is repeated.  The lookup is a fixed
-    dimension and is broadcast behind a row-count check.
+    Lookup names are unique, so no line is repeated.  The lookup is a small
+    dimension, which the planner broadcasts.
     """
-    names = broadcast_small(lookup.select(F.col("name").alias("country_region"), F.col("code").alias("country_code")))
+    names = lookup.select(F.col("name").alias("country_region"), F.col("code").alias("country_code"))
     return lines.join(names, "country_region", how)
 
 
@@ -64,7 +63,7 @@ def unmapped_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "case_reports")
     lookup = read_table(spark, tables_dir, "country_lookup")
     lines = current_lines(reports).select("country_region", "report_date")
-    unmapped = lines.join(broadcast_small(lookup.select(F.col("name").alias("country_region"))),
+    unmapped = lines.join(lookup.select(F.col("name").alias("country_region")),
                           "country_region", "left_anti")
     per_name = unmapped.groupBy("country_region").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -73,7 +72,7 @@ def unmapped_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     folded = lookup.groupBy(F.lower(F.trim(F.col("name"))).alias("_folded")).agg(F.min("code").alias("near_code"))
     return (per_name.withColumn("_folded", F.lower(F.trim(F.col("country_region"))))
-            .join(broadcast_small(folded), "_folded", "left").drop("_folded"))
+            .join(folded, "_folded", "left").drop("_folded"))
 
 
 def code_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from ..catalog import STATE_CODES
 from ..functions.calendar import iso_text, season_of, week_start_date, week_start_sunday, year_week
 from ..functions.numeric import per_capita
 from ..functions.text import record_id, subdivision_code
-from ..operators.combine import broadcast_small
 from ..operators.ordered import latest_per_key
 from ..sources.feeds import (
     HOSP_FIELDS,
@@ -205,7 +204,7 @@ def ili_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_illness(_records(spark, tables_dir), states_only=True)
     pop = build_state_population_newest(read_table(spark, tables_dir, "state_population"))
     rows = latest.select(subdivision_code("_region").alias("region"), "epiweek", "num_ili")
-    joined = rows.join(broadcast_small(pop.select(F.col("location").alias("region"), "population")), "region", "left")
+    joined = rows.join(pop.select(F.col("location").alias("region"), "population"), "region", "left")
     return joined.select("region", "epiweek", "num_ili", "population",
                          per_capita("num_ili", "population").alias("ili_per_100k"))
 

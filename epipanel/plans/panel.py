@@ -5,7 +5,8 @@ only, shaped as a document with a deterministic id (code followed by the
 day's ``YYYY-MM-DDT00:00:00`` text).  Cases and policy are both aggregated
 per (code, day) before they meet, and are joined on exactly those keys, so
 the join reuses the aggregation's partitioning instead of shuffling again;
-the population dimension (one row per code) is broadcast.
+the population dimension (one row per code) is small enough for the
+planner to broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from ..functions.calendar import iso_text, week_monday
 from ..functions.numeric import per_capita
 from ..functions.text import geo_point_text, record_id
 from ..operators.cleaning import drop_incomplete
-from ..operators.combine import broadcast_small
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH
 from ..sources.tables import read_table
 from .cases import COUNTRY_DAY_CASES_SQL, build_country_day_cases
@@ -31,7 +31,7 @@ def build_country_day_panel(cases: DataFrame, policy: DataFrame, population: Dat
     """Complete-case join of the three inputs, shaped as panel documents."""
     c = cases.select("country_code", F.col("report_date").alias("date"), *CASE_COUNTS, "latitude", "longitude")
     joined = (c.join(policy, ["country_code", "date"], "inner")
-              .join(broadcast_small(population.select("country_code", "population")), "country_code", "inner"))
+              .join(population.select("country_code", "population"), "country_code", "inner"))
     complete = drop_incomplete(joined, [*CASE_COUNTS, *MEASURE_OUTPUTS, "population"])
     ts = iso_text("date", with_time=True)
     shaped = complete.select(
@@ -108,7 +108,7 @@ def cases_per_100k(spark: SparkSession, tables_dir: str, start: str = PERIOD_STA
     pop = read_table(spark, tables_dir, "country_population")
     lookup = read_table(spark, tables_dir, "country_lookup")
     cases = build_country_day_cases(current_lines(reports, start, stop), lookup)
-    population = broadcast_small(build_country_population_last(pop, lookup))
+    population = build_country_population_last(pop, lookup)
     joined = cases.join(population, "country_code", "inner")
     return joined.select(
         "country_code", "report_date", "population",

@@ -8,7 +8,7 @@ a zero fill, so population rows without rates all collapse into the id
 only rate rows.
 
 A full outer join cannot broadcast and would put a hot location in one
-task, so it is planned as a broadcast left join of rates to population plus
+task, so it is planned as a left join of rates to the (broadcast) population plus
 the population rows no rate matched.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import rate_to_count
 from ..operators.cleaning import fill_missing
-from ..operators.combine import broadcast_small
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
 from .illness import HOSP_LOCATION_WEEK_SQL, build_hosp_rows
@@ -39,7 +38,7 @@ def build_patient_estimates(rates: DataFrame, pop: DataFrame, matched_only: bool
     ``'0'``; ``num_patients = population * (rate_overall / 100)``.
     """
     people = _population_side(pop)
-    joined = rates.join(broadcast_small(people), "location", "left")
+    joined = rates.join(people, "location", "left")
     if not matched_only:
         rate_places = rates.select("location").distinct()
         unmatched = people.join(rate_places, "location", "left_anti")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..catalog import MEASURE_INPUTS, PERIOD_START, PERIOD_STOP, POLICY_MEASURES
 from ..functions.calendar import compact_date, week_monday
-from ..operators.combine import broadcast_small
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH, forward_fill, order_bucket
 from ..sources.tables import read_table
 
@@ -39,8 +38,8 @@ def fill_measures(policy: DataFrame, by_jurisdiction: bool = False,
 
 
 def allowed_codes(lookup: DataFrame) -> DataFrame:
-    """The distinct lookup codes, broadcast for semi joins."""
-    return broadcast_small(lookup.select(F.col("code").alias("country_code")).distinct())
+    """The distinct lookup codes, for semi joins."""
+    return lookup.select(F.col("code").alias("country_code")).distinct()
 
 
 def build_country_day_policy(policy: DataFrame, lookup: DataFrame, start, stop,

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from ..catalog import STATE_CODES
 from ..functions.text import subdivision_code
 from ..operators.cleaning import filter_equals, filter_in_ignore_case
-from ..operators.combine import broadcast_small
 from ..operators.ordered import last_k, latest_per_key
 from ..sources.tables import read_table
 
 
 def _allow_listed(pop: DataFrame, lookup: DataFrame) -> DataFrame:
-    codes = broadcast_small(lookup.select(F.col("code").alias("country_code")).distinct())
+    codes = lookup.select(F.col("code").alias("country_code")).distinct()
     return pop.join(codes, "country_code", "left_semi")
 
 

@@ -14,7 +14,6 @@ from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import iso_text, lookback_start, report_date_from_file_name, week_monday, week_range, year_week
 from ..functions.text import is_blank
 from ..operators.cleaning import window_reason
-from ..operators.combine import broadcast_small
 from ..sinks.quarantine import write_quarantine
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, current_lines
@@ -42,7 +41,7 @@ def line_failures(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     name), ``bad_count`` (a count is NaN or negative; null passes),
     ``bad_time`` (a non-null update time in neither accepted format).
     """
-    names = broadcast_small(lookup.select(F.col("name").alias("_known")).distinct())
+    names = lookup.select(F.col("name").alias("_known")).distinct()
     checked = lines.join(names, F.col("country_region") == F.col("_known"), "left")
     bad_count = F.lit(False)
     for c in CASE_COUNTS:

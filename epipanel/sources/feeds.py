@@ -3,8 +3,9 @@
 The weekly feed service answers a request for some regions and a range of
 epidemiological weeks with a JSON envelope ``{"result", "epidata": [...],
 "message"}``.  Responses are landed as stored rows (one per fetch) and parsed
-here on the executors: each body is parsed once into a ``VARIANT`` and the
-record array is extracted with a fixed schema, so no Python touches a row.
+here on the executors: each body is parsed once against a fixed envelope
+schema, with unparsable bodies caught in a corrupt-record field, so no
+Python touches a row.
 """
 
 from __future__ import annotations
@@ -72,27 +73,29 @@ def payload_status(http_status: Column, is_object: Column, records: Column) -> C
     )
 
 
+ENVELOPE_TYPE = "struct<epidata:" + RECORDS_TYPE + ", _corrupt_body:string>"
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Classify payloads and extract their record arrays.
+    """Classify payloads and extract their record arrays in one JSON pass.
 
     Adds ``status`` (see ``payload_status``), ``records`` (the epidata array
     for ``ok`` payloads, else null) and ``record_count``.  A body counts as a
-    JSON object when it parses and starts with ``{``; HTML error pages and
-    bodies cut short do not.
+    JSON object when it parses as one: HTML error pages, bodies cut short,
+    and top-level arrays or scalars land in the corrupt-record field.
     """
-    doc = F.try_parse_json("body")
-    parsed = payloads.withColumn("_doc", doc).withColumn(
-        "_is_object", F.col("_doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
-    )
-    records = F.try_variant_get(F.col("_doc"), "$.epidata", RECORDS_TYPE)
-    parsed = parsed.withColumn("_records", F.when(F.col("_is_object"), records))
-    status = payload_status(F.col("http_status"), F.col("_is_object"), F.col("_records"))
-    parsed = parsed.withColumn("status", status)
-    return parsed.select(
-        *[c for c in payloads.columns],
+    envelope = F.from_json("body", ENVELOPE_TYPE, {"columnNameOfCorruptRecord": "_corrupt_body"})
+    parsed = payloads.withColumn("_env", envelope)
+    is_object = F.col("_env").isNotNull() & F.col("_env._corrupt_body").isNull()
+    records = F.when(is_object, F.col("_env.epidata"))
+    status = payload_status(F.col("http_status"), is_object, records)
+    out = parsed.withColumn("status", status)
+    ok = F.col("status") == "ok"
+    return out.select(
+        *payloads.columns,
         "status",
-        F.when(F.col("status") == "ok", F.col("_records")).alias("records"),
-        F.when(F.col("status") == "ok", F.size("_records")).otherwise(F.lit(0)).cast("long").alias("record_count"),
+        F.when(ok, F.col("_env.epidata")).alias("records"),
+        F.when(ok, F.size("_env.epidata")).otherwise(F.lit(0)).cast("long").alias("record_count"),
     )
 
 
@@ -101,9 +104,11 @@ def unwrap_records(parsed: DataFrame) -> DataFrame:
 
     Keeps the payload's id, endpoint and fetch time and adds ``position``,
     the 0-based index in the array; record fields become top-level columns.
+    ``records`` is null for every payload that is not usable, and exploding
+    null gives no rows, so no filter is needed (a filter on the status would
+    be pushed below the parse and repeat it).
     """
-    usable = parsed.where(F.col("status") == "ok")
-    exploded = usable.select("payload_id", "endpoint", "fetched_at", F.posexplode("records").alias("position", "rec"))
+    exploded = parsed.select("payload_id", "endpoint", "fetched_at", F.posexplode("records").alias("position", "rec"))
     return exploded.select("payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), "rec.*")
 
 

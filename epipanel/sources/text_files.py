@@ -7,7 +7,7 @@ file is read in one scan as wide rows of text, each file's first line is
 found (the smallest row id in the file's first split), and each declared
 column is taken from the position its name has in *that file's* header.
 One plan covers any number of layouts, and nothing but a per-file header
-table is joined back (broadcast behind a size check).
+table (one row per file) is joined back.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import report_date_from_file_name
-from ..operators.combine import broadcast_small
 
 # Text that reads as a missing value, as in the feeds' CSV files.
 NULL_TOKENS = ("", "NaN", "NA", "nan")
@@ -77,7 +76,7 @@ def read_typed_csv(spark: SparkSession, paths, schema: Mapping[str, str],
         F.when(too_wide, F.raise_error(F.lit(f"a header has more than {max_columns} columns"))
                .cast("array<string>")).otherwise(F.col("_header")),
     )
-    headers = broadcast_small(headers)
+    headers = headers
     data = rows.join(headers, "_file_path", "inner").where(F.col("_row_id") != F.col("_header_id"))
     out = []
     for name, type_name in schema.items():
@@ -153,7 +152,7 @@ def with_source_order(df: DataFrame) -> DataFrame:
     ``df`` must come straight from a file scan (no shuffle before this
     call), because the order is taken from the scan: each split's rows keep
     their position, and splits are ranked by (file name, byte offset).  The
-    per-split table is small (one row per split) and is broadcast back.
+    per-split table is small (one row per split) and is joined back.
     """
     scanned = df.select(
         "*",
@@ -166,7 +165,7 @@ def with_source_order(df: DataFrame) -> DataFrame:
     w = Window.orderBy("_order_path", "_order_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_order_path", "_order_block", "_order_first",
                             F.coalesce(F.sum("_order_rows").over(w), F.lit(0)).alias("_order_offset"))
-    joined = scanned.join(broadcast_small(offsets), ["_order_path", "_order_block"], "inner")
+    joined = scanned.join(offsets, ["_order_path", "_order_block"], "inner")
     order = (F.col("_order_offset") + F.col("_order_row") - F.col("_order_first")).cast("long")
     return joined.withColumn("source_order", order).drop(
         "_order_path", "_order_block", "_order_row", "_order_first", "_order_offset")

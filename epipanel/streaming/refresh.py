@@ -70,7 +70,11 @@ def land_batch(batch: DataFrame, folder: str, period_cols: list[str], batch_id:
 
 
 def landed_for(spark: SparkSession, folder: str, touched: DataFrame, period_cols: list[str]) -> DataFrame:
-    """All landed rows of the touched periods (partition-pruned), without the batch column."""
+    """All landed rows of the touched periods (partition-pruned), without the batch column.
+
+    ``touched`` holds one row per period value of one micro-batch, a set
+    bounded by the calendar (or the batch's file count), so it is broadcast.
+    """
     landed = spark.read.parquet(folder)
     landed = landed.withColumns({c: F.col(c).cast(touched.schema[c].dataType) for c in period_cols})
     return landed.join(F.broadcast(touched), period_cols, "left_semi").drop("_batch")
