@@ -32,13 +32,14 @@ from .combine import (
     recode,
     union_snapshots,
 )
-from .ordered import forward_fill, last_k, latest_per_key, order_bucket, sort_rows
+from .ordered import date_spine, forward_fill, last_k, latest_per_key, order_bucket, sort_rows
 
 __all__ = [
     "aggregate_by_spec",
     "broadcast_small",
     "check_window",
     "complete_case_join",
+    "date_spine",
     "derive_columns",
     "drop_columns",
     "drop_incomplete",

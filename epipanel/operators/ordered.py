@@ -122,3 +122,14 @@ def last_k(df: DataFrame, by: Sequence[str], k: int, tiebreak: Sequence[str] = (
     """
     order = [F.desc_nulls_first(c) for c in _as_list(by)] + [F.desc_nulls_first(c) for c in _as_list(tiebreak)]
     return df.orderBy(*order).limit(int(k))
+
+
+def date_spine(windows: DataFrame, start: str = "start", stop: str = "stop", out: str = "day") -> DataFrame:
+    """One row per day of each window, both ends included.
+
+    ``windows`` holds date columns ``start`` and ``stop`` (one or more
+    rows); the days are generated on the executors with ``sequence``.
+    Validate the windows first (``validate_date_ranges``): an inverted
+    window would count backwards.
+    """
+    return windows.select("*", F.explode(F.sequence(F.col(start), F.col(stop))).alias(out))

@@ -152,6 +152,21 @@ JOBS = {
 }
 
 
+def refresh_window(build, target: str, as_of: _dt.date, days: int = 0, weeks: int = 0,
+                   start: str | None = None, stop: str | None = None, key: str = "id_",
+                   partition_by=(), order=None) -> bool:
+    """Rebuild a lookback window and upsert it into ``target``; older rows stay.
+
+    ``build(start, stop)`` returns the rows for a window.  Without explicit
+    ``start`` and ``stop`` the window ends at ``as_of``; explicit dates make
+    the run a backfill.  Returns whether anything was written.
+    """
+    if start is None and stop is None:
+        start, stop = default_window(as_of, days=days, weeks=weeks)
+    check_window(start, stop)
+    return write_keyed_table(build(start, stop), target, key, partition_by, order=order)
+
+
 def default_window(as_of: _dt.date, days: int = 0, weeks: int = 0) -> tuple[str, str]:
     """The lookback window ending on ``as_of``, both ends included, as ISO text."""
     start = as_of - _dt.timedelta(days=days, weeks=weeks)
