@@ -4,7 +4,9 @@ Examples pair a region-week ``t`` that has the latest ``wili`` at ``t``,
 ``t - 7`` and ``t - 14`` days with the value at ``t + 7``.  One linear model
 is learned for all states with Spark ML (distributed least squares on the
 executors) from examples whose target week falls before the cut-off, and
-predicts every later target week whose three inputs exist.
+predicts every later target week whose three inputs exist.  Without any
+training example the forecast falls back to persistence (next week repeats
+this week).
 """
 
 from __future__ import annotations
@@ -49,10 +51,13 @@ def build_forecast(series: DataFrame, holdout_from: str = HOLDOUT_FROM) -> DataF
     features = VectorAssembler(inputCols=[f"lag{lag}" for lag in LAGS], outputCol="features")
     cut = F.lit(holdout_from).cast("date")
     train = features.transform(examples.where((F.col("target_week") < cut) & F.col("actual").isNotNull()))
+    test = examples.where(F.col("target_week") >= cut)
+    if train.isEmpty():
+        # Nothing to learn from: predict that next week repeats this week.
+        return test.select("region", "target_week", F.col("lag0").alias("predicted_wili"))
     model = LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted_wili",
-                             regParam=0.0, elasticNetParam=0.0).fit(train)
-    test = features.transform(examples.where(F.col("target_week") >= cut))
-    return model.transform(test).select("region", "target_week", "predicted_wili")
+                             regParam=1e-6, elasticNetParam=0.0).fit(train)
+    return model.transform(features.transform(test)).select("region", "target_week", "predicted_wili")
 
 
 def ili_next_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

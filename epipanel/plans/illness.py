@@ -26,6 +26,8 @@ from ..sources.feeds import (
     parse_payloads,
     usable_records,
 )
+from ..session import new_run_dir
+from ..sinks.quarantine import write_quarantine
 from ..sources.tables import read_table
 from .population import STATE_POPULATION_NEWEST_PER_STATE_SQL, build_state_population_newest
 
@@ -107,15 +109,15 @@ def build_payload_audit(payloads: DataFrame) -> DataFrame:
 
 
 def feed_payload_audit(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Classify every stored payload; unusable ones are written to ``quarantine_dir``."""
+    """Classify every stored payload; those not ``ok`` are written to a quarantine folder.
+
+    The folder is ``quarantine_dir``, or a fresh folder below the work root.
+    """
     payloads = read_table(spark, tables_dir, "feed_payloads")
     audit = build_payload_audit(payloads)
-    if quarantine_dir is not None:
-        from ..sinks.quarantine import write_quarantine
-
-        bad = distinct_payloads(payloads).join(audit.where(F.col("status") != "ok").select("payload_id", "status"),
-                                               "payload_id", "inner")
-        write_quarantine(bad, quarantine_dir)
+    bad = distinct_payloads(payloads).join(audit.where(F.col("status") != "ok").select("payload_id", "status"),
+                                           "payload_id", "inner")
+    write_quarantine(bad, quarantine_dir or new_run_dir(spark, "payload-quarantine"))
     return audit
 
 

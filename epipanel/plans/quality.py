@@ -14,6 +14,7 @@ from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import iso_text, lookback_start, report_date_from_file_name, week_monday, week_range, year_week
 from ..functions.text import is_blank
 from ..operators.cleaning import window_reason
+from ..session import new_run_dir
 from ..sinks.quarantine import write_quarantine
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, current_lines
@@ -59,15 +60,15 @@ def line_failures(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 def report_line_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Current report lines that fail validation, with every failed rule named.
 
-    With ``quarantine_dir`` the failing lines (all columns and reasons) are
-    written there.
+    The failing lines (all columns and reasons) are written to
+    ``quarantine_dir``, or a fresh folder below the work root;
+    ``passing_lines`` gives the others unchanged.
     """
     reports = read_table(spark, tables_dir, "case_reports")
     lookup = read_table(spark, tables_dir, "country_lookup")
     checked = line_failures(current_lines(reports), lookup)
     failing = checked.where(F.col("reasons").isNotNull())
-    if quarantine_dir is not None:
-        write_quarantine(failing, quarantine_dir)
+    write_quarantine(failing, quarantine_dir or new_run_dir(spark, "line-quarantine"))
     return failing.select("file_name", "line_no", "reasons")
 
 
