@@ -34,6 +34,19 @@ ILI_TABLE_COLUMNS = tuple(c for c in ILI_COLUMNS if c != "payload_id")
 ESTIMATE_TABLE_COLUMNS = tuple(c for c in ESTIMATE_COLUMNS if c not in ("payload_id", "pop_line_no"))
 
 
+# Partition columns of the job tables.  The id fixes the period, so an upsert
+# only rewrites the months (daily panel) or years (weekly tables) it touches,
+# and a table holds a few dozen partitions instead of one per day or week.
+MONTH = "month"
+YEAR = "year"
+
+
+def with_period(df: DataFrame, period: str) -> DataFrame:
+    """Add the partition column for ``period`` (``month`` or ``year``) from ``timestamp``."""
+    width = {MONTH: 7, YEAR: 4}[period]
+    return df.withColumn(period, F.substring("timestamp", 1, width))
+
+
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
     return target or f"{new_run_dir(spark, label)}/table"
 
@@ -61,8 +74,8 @@ def country_day_panel_job(spark: SparkSession, tables_dir: str, start: str, stop
         build_country_day_policy(policy, lookup, start, stop),
         build_country_population_last(pop, lookup),
     )
-    written = write_keyed_table(panel.withColumn("day", F.substring("timestamp", 1, 10)), path, "id_", ["day"])
-    return _read_or_empty(spark, path, written, PANEL_COLUMNS, ["day"], panel)
+    written = write_keyed_table(with_period(panel, MONTH), path, "id_", [MONTH])
+    return _read_or_empty(spark, path, written, PANEL_COLUMNS, [MONTH], panel)
 
 
 def _weekly_records(spark: SparkSession, tables_dir: str, start, stop, quarantine: str | None):
@@ -97,9 +110,8 @@ def ili_region_week_job(spark: SparkSession, tables_dir: str, start: str | None
     quarantine = quarantine or f"{path}-quarantine"
     records = _weekly_records(spark, tables_dir, start, stop, quarantine)
     rows = build_illness_rows(records, keep_order=True)
-    written = write_keyed_table(rows.withColumn("week", F.col("timestamp")), path, "id_", ["week"],
-                                order=newest_first())
-    return _read_or_empty(spark, path, written, ILI_TABLE_COLUMNS, ["week"], rows)
+    written = write_keyed_table(with_period(rows, YEAR), path, "id_", [YEAR], order=newest_first())
+    return _read_or_empty(spark, path, written, ILI_TABLE_COLUMNS, [YEAR], rows)
 
 
 def estimate_order() -> list[Column]:
@@ -128,9 +140,8 @@ def patient_estimate_job(spark: SparkSession, tables_dir: str, start: str | None
     estimates = build_patient_estimates(rates, pop)
     if rates.isEmpty():
         return spark.createDataFrame([], estimates.select(*ESTIMATE_TABLE_COLUMNS).schema)
-    written = write_keyed_table(estimates.withColumn("week", F.col("timestamp")), path, "id_", ["week"],
-                                order=estimate_order())
-    return _read_or_empty(spark, path, written, ESTIMATE_TABLE_COLUMNS, ["week"], estimates)
+    written = write_keyed_table(with_period(estimates, YEAR), path, "id_", [YEAR], order=estimate_order())
+    return _read_or_empty(spark, path, written, ESTIMATE_TABLE_COLUMNS, [YEAR], estimates)
 
 
 def national_patient_totals(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

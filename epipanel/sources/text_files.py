@@ -25,7 +25,7 @@ from ..functions.calendar import report_date_from_file_name
 NULL_TOKENS = ("", "NaN", "NA", "nan")
 
 # Widest header a file may have.
-MAX_COLUMNS = 256
+MAX_COLUMNS = 64
 
 
 def _scan_text_rows(spark: SparkSession, paths, max_columns: int) -> DataFrame:

@@ -4,10 +4,10 @@ Every stream here reads landed files with the file source and handles each
 micro-batch with ``foreachBatch``:
 
 1. The batch's rows are appended to a landing table, partitioned by the
-   period they belong to and by batch id.  Rewriting a batch's partitions
+   month they belong to and by batch id.  Rewriting a batch's partitions
    is idempotent, so a batch replayed after a failure lands once.
 2. The periods the batch touched are recomputed from *all* landed rows of
-   those periods (partition pruning keeps that to the touched periods), so
+   those periods (partition pruning keeps the scan to the touched months), so
    late lines and revisions change their period exactly as a batch run
    over the full input would.
 3. The recomputed rows are upserted into the target by id.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,7 +30,7 @@ from ..catalog import PANEL_COLUMNS, PERIOD_START, PERIOD_STOP
 from ..functions.calendar import report_date_from_file_name
 from ..plans.cases import build_country_day_cases
 from ..plans.illness import ILI_COLUMNS, build_hosp_rows, build_illness_rows, newest_first
-from ..plans.jobs import ESTIMATE_TABLE_COLUMNS, ILI_TABLE_COLUMNS, estimate_order
+from ..plans.jobs import ESTIMATE_TABLE_COLUMNS, ILI_TABLE_COLUMNS, MONTH, YEAR, estimate_order, with_period
 from ..plans.panel import build_country_day_panel
 from ..plans.patients import build_patient_estimates
 from ..plans.policy import build_country_day_policy
@@ -69,15 +69,25 @@ def land_batch(batch: DataFrame, folder: str, period_cols: list[str], batch_id:
      .partitionBy(*period_cols, "_batch").parquet(folder))
 
 
-def landed_for(spark: SparkSession, folder: str, touched: DataFrame, period_cols: list[str]) -> DataFrame:
-    """All landed rows of the touched periods (partition-pruned), without the batch column.
+def landed_for(spark: SparkSession, folder: str, touched: DataFrame, keys: list[str],
+               partition_col: str) -> DataFrame:
+    """All landed rows whose ``keys`` occur in ``touched``, without the batch column.
 
-    ``touched`` holds one row per period value of one micro-batch, a set
-    bounded by the calendar (or the batch's file count), so it is broadcast.
+    Landing folders are partitioned by a coarse period (``partition_col``);
+    the periods of the touched keys are listed first, so the scan only opens
+    those partitions, and a semi join then keeps the touched keys.
+    ``touched`` holds the distinct keys of one micro-batch, a set bounded by
+    the calendar (or the batch's file count), so it is broadcast.
     """
-    landed = spark.read.parquet(folder)
-    landed = landed.withColumns({c: F.col(c).cast(touched.schema[c].dataType) for c in period_cols})
-    return landed.join(F.broadcast(touched), period_cols, "left_semi").drop("_batch")
+    periods = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    landed = spark.read.parquet(folder).withColumn(partition_col, F.col(partition_col).cast("string"))
+    landed = landed.where(F.col(partition_col).isin(periods))
+    return landed.join(F.broadcast(touched.select(*keys).distinct()), keys, "left_semi").drop("_batch")
+
+
+def report_month(file_name: str = "file_name") -> Column:
+    """``YYYY-MM`` of a daily report file named ``MM-DD-YYYY.csv``."""
+    return F.concat(F.substring(file_name, 7, 4), F.lit("-"), F.substring(file_name, 1, 2))
 
 
 # Country-day panel -----------------------------------------------------------
@@ -101,22 +111,23 @@ def panel_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, tar
     lo, hi = F.lit(start).cast("date"), F.lit(stop).cast("date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("report_date", report_date_from_file_name("file_name"))
-        land_batch(dated, landed_dir, ["report_date"], batch_id)
-        touched = dated.select("report_date").where(F.col("report_date").between(lo, hi)).distinct()
+        land_batch(batch.withColumn("report_month", report_month()), landed_dir, ["report_month"], batch_id)
+        touched = (batch.select("file_name").distinct()
+                   .withColumn("report_month", report_month())
+                   .where(report_date_from_file_name("file_name").between(lo, hi)))
         if touched.isEmpty():
             return
-        landed = landed_for(spark, landed_dir, touched, ["report_date"]).drop("report_date")
+        landed = landed_for(spark, landed_dir, touched, ["file_name"], "report_month").drop("report_month")
         cases = build_country_day_cases(current_lines(landed), lookup)
         panel = build_country_day_panel(cases, spark.read.parquet(policy_dir), spark.read.parquet(pop_dir))
-        write_keyed_table(panel.withColumn("day", F.substring("timestamp", 1, 10)), target, "id_", ["day"])
+        write_keyed_table(with_period(panel, MONTH), target, "id_", [MONTH])
 
     return handle
 
 
 def read_panel(spark: SparkSession, target: str) -> DataFrame:
     """The panel rows kept by a panel stream."""
-    return read_keyed_table(spark, target, ["day"]).select(*PANEL_COLUMNS)
+    return read_keyed_table(spark, target, [MONTH]).select(*PANEL_COLUMNS)
 
 
 # Weekly feeds ----------------------------------------------------------------
@@ -137,15 +148,15 @@ def illness_batch_handler(spark: SparkSession, work_dir: str, target: str) -> Ba
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = unwrap_records(_parsed_batch(batch, f"{work_dir}/quarantine", batch_id))
-        rows = build_illness_rows(records, keep_order=True).withColumn("week", F.col("timestamp"))
-        write_keyed_table(rows, target, "id_", ["week"], order=newest_first(), keep_best=True)
+        rows = with_period(build_illness_rows(records, keep_order=True), YEAR)
+        write_keyed_table(rows, target, "id_", [YEAR], order=newest_first(), keep_best=True)
 
     return handle
 
 
 def read_illness(spark: SparkSession, target: str) -> DataFrame:
     """The illness rows kept by an illness stream."""
-    return read_keyed_table(spark, target, ["week"]).select(*ILI_TABLE_COLUMNS)
+    return read_keyed_table(spark, target, [YEAR]).select(*ILI_TABLE_COLUMNS)
 
 
 def record_batch_handler(spark: SparkSession, work_dir: str, target: str) -> BatchHandler:
@@ -183,8 +194,8 @@ def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, t
         rates = build_hosp_rows(records, keep_order=True)
         pop = spark.read.parquet(pop_dir)
         estimates = build_patient_estimates(rates, pop, matched_only=True)
-        keyed = estimates.where(F.col("id_") != "0").withColumn("week", F.col("timestamp"))
-        write_keyed_table(keyed, target, "id_", ["week"], order=estimate_order(), keep_best=True)
+        keyed = with_period(estimates.where(F.col("id_") != "0"), YEAR)
+        write_keyed_table(keyed, target, "id_", [YEAR], order=estimate_order(), keep_best=True)
         # Candidates for the single zero id: rate rows that carry it, and
         # population rows whose location no landed rate has matched yet.
         zero_rates = estimates.where(F.col("id_") == "0")
@@ -202,7 +213,7 @@ def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, t
 
 def read_patient_estimates(spark: SparkSession, target: str, work_dir: str) -> DataFrame:
     """The estimate rows kept by a patient stream, including the zero-filled row."""
-    rows = read_keyed_table(spark, target, ["week"]).select(*ESTIMATE_TABLE_COLUMNS)
+    rows = read_keyed_table(spark, target, [YEAR]).select(*ESTIMATE_TABLE_COLUMNS)
     zero_dir = f"{work_dir}/zero_row"
     if table_exists(spark, zero_dir):
         rows = rows.unionByName(spark.read.parquet(zero_dir).select(*ESTIMATE_TABLE_COLUMNS))
@@ -216,15 +227,15 @@ def landing_counts_handler(spark: SparkSession, work_dir: str, target: str) -> B
     landed_dir = f"{work_dir}/landed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("file_name", "line_no", "landed_at")
-        land_batch(rows, landed_dir, ["file_name"], batch_id)
-        touched = rows.select("file_name").distinct()
-        landed = landed_for(spark, landed_dir, touched, ["file_name"])
-        counts = landed.groupBy("file_name").agg(
+        rows = batch.select("file_name", "line_no", "landed_at").withColumn("month", report_month())
+        land_batch(rows, landed_dir, ["month"], batch_id)
+        touched = rows.select("file_name", "month").distinct()
+        landed = landed_for(spark, landed_dir, touched, ["file_name"], "month")
+        counts = landed.groupBy("file_name", "month").agg(
             F.count(F.lit(1)).alias("stored_rows"),
             F.countDistinct("line_no").alias("lines"),
             F.max("landed_at").alias("last_landed_at"),
-        ).withColumn("month", F.concat(F.substring("file_name", 7, 4), F.lit("-"), F.substring("file_name", 1, 2)))
+        )
         write_keyed_table(counts, target, "file_name", ["month"])
 
     return handle
