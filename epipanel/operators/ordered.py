@@ -45,14 +45,15 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order, partition_by: Sequen
                  suffix: str = "") -> DataFrame:
     """Carry the last non-null value of each column forward in ``order``.
 
-    Leading gaps stay null; there is no distance limit.  ``partition_by``
+    ``order`` is a column name or a list of them.  Leading gaps stay null;
+    there is no distance limit.  ``partition_by``
     restarts the fill per key (null keys form their own series).  ``bucket``
     must be non-decreasing in ``order`` within a key (see ``order_bucket``);
     it is required when there is no key.  With ``include_current=False``
     each row gets the last non-null value strictly before it.  Results go to
     ``c + suffix`` (the input columns themselves when ``suffix`` is empty).
     """
-    order = [as_column(o) for o in _as_list(order)]
+    order = _as_list(order)
     keys = list(partition_by)
     cols = list(cols)
     upto_end = 0 if include_current else -1
@@ -60,43 +61,54 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order, partition_by: Sequen
     if bucket is None:
         if not keys:
             raise ValueError("a fill over the whole table needs a bucket column (order_bucket)")
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto_end)
+        w = Window.partitionBy(*keys).orderBy(*[as_column(o) for o in order]).rowsBetween(
+            Window.unboundedPreceding, upto_end)
         return df.withColumns({c + suffix: F.last(c, ignorenulls=True).over(w) for c in cols})
 
-    part = ["_ff_bucket"]
-    tmp = df.withColumn("_ff_bucket", bucket)
-    if keys:
-        tmp = tmp.withColumn("_ff_key", F.struct(*keys))
-        part = ["_ff_key", "_ff_bucket"]
-
-    w = Window.partitionBy(*part).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, upto_end)
-    local = tmp.withColumns({f"_ff_local{i}": F.last(c, ignorenulls=True).over(upto) for i, c in enumerate(cols)})
+    # Window columns are written as SQL expressions and added in one
+    # selectExpr each: the same plan, with far fewer driver round trips.
+    part = ["_ff_key", "_ff_bucket"] if keys else ["_ff_bucket"]
+    key_col = [F.struct(*keys).alias("_ff_key")] if keys else []
+    tmp = df.select("*", *key_col, bucket.alias("_ff_bucket"))
+    order_sql = ", ".join(_sql(o) for o in order)
+    upto_sql = "CURRENT ROW" if include_current else "1 PRECEDING"
+    over_local = (f"OVER (PARTITION BY {', '.join(part)} ORDER BY {order_sql} "
+                  f"ROWS BETWEEN UNBOUNDED PRECEDING AND {upto_sql})")
+    local_sql = [f"last(`{c}`, true) {over_local} AS _ff_local{i}" for i, c in enumerate(cols)]
 
     if len(order) == 1:
         # Last non-null per bucket straight from the input: a hash aggregate
         # that combines on the map side, so only one row per bucket moves.
-        summary = tmp.groupBy(*part).agg(
-            *[F.max_by(c, F.when(F.col(c).isNotNull(), order[0])).alias(f"_ff_last{i}") for i, c in enumerate(cols)]
-        )
+        local = tmp.selectExpr("*", *local_sql)
+        summary = tmp.groupBy(*part).agg(*[
+            F.expr(f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL THEN {order_sql} END)").alias(f"_ff_last{i}")
+            for i, c in enumerate(cols)])
     else:
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = local.withColumns({f"_ff_last{i}": F.last(c, ignorenulls=True).over(whole) for i, c in enumerate(cols)})
-        summary = local.groupBy(*part).agg(*[F.max(f"_ff_last{i}").alias(f"_ff_last{i}") for i in range(len(cols))])
-        local = local.drop(*[f"_ff_last{i}" for i in range(len(cols))])
-    carry_w = Window.orderBy("_ff_bucket") if not keys else Window.partitionBy("_ff_key").orderBy("_ff_bucket")
-    carry_w = carry_w.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *part, *[F.last(f"_ff_last{i}", ignorenulls=True).over(carry_w).alias(f"_ff_carry{i}") for i in range(len(cols))]
-    )
+        over_whole = (f"OVER (PARTITION BY {', '.join(part)} ORDER BY {order_sql} "
+                      "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+        both = tmp.selectExpr("*", *local_sql,
+                              *[f"last(`{c}`, true) {over_whole} AS _ff_last{i}" for i, c in enumerate(cols)])
+        summary = both.groupBy(*part).agg(*[F.max(f"_ff_last{i}").alias(f"_ff_last{i}") for i in range(len(cols))])
+        local = both.select(*tmp.columns, *[f"_ff_local{i}" for i in range(len(cols))])
+    carry_part = "PARTITION BY _ff_key " if keys else ""
+    over_carry = f"OVER ({carry_part}ORDER BY _ff_bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carry = summary.selectExpr(*part, *[f"last(_ff_last{i}, true) {over_carry} AS _ff_carry{i}"
+                                        for i in range(len(cols))])
 
     joined = local.join(carry, part, "left")
-    out = joined.withColumns(
-        {c + suffix: F.coalesce(F.col(f"_ff_local{i}"), F.col(f"_ff_carry{i}")).cast(df.schema[c].dataType)
-         for i, c in enumerate(cols)}
-    )
-    helpers = [f"_ff_local{i}" for i in range(len(cols))] + [f"_ff_carry{i}" for i in range(len(cols))] + part
-    return out.drop(*helpers)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    filled = {c + suffix: f"CAST(coalesce(_ff_local{i}, _ff_carry{i}) AS {types[c]}) AS `{c + suffix}`"
+              for i, c in enumerate(cols)}
+    kept = [f"`{c}`" if c not in filled else filled[c] for c in df.columns]
+    extra = [v for k, v in filled.items() if k not in df.columns]
+    return joined.selectExpr(*kept, *extra)
+
+
+def _sql(col) -> str:
+    """SQL text of an order column, given by name."""
+    if not isinstance(col, str):
+        raise TypeError("order columns of a bucketed fill are given by name")
+    return f"`{col}`"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
