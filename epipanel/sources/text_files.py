@@ -27,6 +27,9 @@ NULL_TOKENS = ("", "NaN", "NA", "nan")
 # Widest header a file may have.
 MAX_COLUMNS = 64
 
+# Most files whose headers are broadcast to every task (one short row each).
+MAX_BROADCAST_FILES = 200_000
+
 
 def _scan_text_rows(spark: SparkSession, paths, max_columns: int) -> DataFrame:
     schema = ", ".join(f"_c{i} string" for i in range(max_columns))
@@ -76,7 +79,11 @@ def read_typed_csv(spark: SparkSession, paths, schema: Mapping[str, str],
         F.when(too_wide, F.raise_error(F.lit(f"a header has more than {max_columns} columns"))
                .cast("array<string>")).otherwise(F.col("_header")),
     )
-    headers = headers
+    # The header table has one row per input file, a bound known from the
+    # file listing alone.  Broadcasting it keeps data rows where they were
+    # read; a shuffle join would send each file's rows to one task.
+    if len(rows.inputFiles()) <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     data = rows.join(headers, "_file_path", "inner").where(F.col("_row_id") != F.col("_header_id"))
     out = []
     for name, type_name in schema.items():
