@@ -193,15 +193,20 @@ def _no_nan(col: str) -> str:
     return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
 
 
-COUNTRY_DAY_CASES_SQL = "WITH " + CURRENT_LINES_CTE + """
+def country_day_cases_sql(start: str = PERIOD_START, stop: str = PERIOD_STOP) -> str:
+    """Reference SQL of ``country_day_cases`` for a window of report dates."""
+    return "WITH " + CURRENT_LINES_CTE + """
 SELECT k.code AS country_code, c.report_date,
-       """ + ",\n       ".join(f"coalesce(sum({_no_nan(c)}), 0) AS {c}" for c in CASE_COUNTS) + """,
+       """ + ",\n       ".join(f"coalesce(sum({_no_nan(c)}), 0) AS {c}" for c in CASE_COUNTS) + f""",
        avg(lat::DOUBLE) AS latitude, avg(long_::DOUBLE) AS longitude, count(*) AS lines
 FROM current_lines c JOIN country_lookup k ON c.country_region = k.name
-WHERE c.report_date BETWEEN DATE '2020-06-01' AND DATE '2022-12-31'
+WHERE c.report_date BETWEEN DATE '{start}' AND DATE '{stop}'
 GROUP BY 1, 2
 """
 
+
+COUNTRY_DAY_CASES_SQL = country_day_cases_sql()
+
 REPORT_COUNTRY_RECODE_SQL = "WITH " + CURRENT_LINES_CTE + """
 SELECT c.file_name, c.line_no, c.country_region, k.code AS country_code
 FROM current_lines c LEFT JOIN country_lookup k ON c.country_region = k.name

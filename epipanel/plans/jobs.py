@@ -27,7 +27,7 @@ from .cases import build_country_day_cases
 from .patients import OUTPUT_COLUMNS as ESTIMATE_COLUMNS
 from .patients import build_patient_estimates
 from .policy import build_country_day_policy
-from .population import build_country_population_last, build_state_population_latest
+from .population import STATE_POPULATION_LATEST_SQL, build_country_population_last, build_state_population_latest
 from .reports import current_lines
 
 ILI_TABLE_COLUMNS = tuple(c for c in ILI_COLUMNS if c != "payload_id")
@@ -226,3 +226,37 @@ def named_feed_run(spark: SparkSession, tables_dir: str, name: str = "ili_region
     payloads = read_table(spark, tables_dir, "feed_payloads")
     (as_of,) = payloads.agg(F.to_date(F.max("fetched_at"))).first()
     return run_named_feed(spark, name, tables_dir, as_of=as_of)
+
+_ESTIMATE_ROWS_SQL = "WITH " + FEED_RECORDS_CTE + """
+, hosp AS (
+    SELECT payload_id, issue, fetched_at, 'US-' || location AS location, epiweek, lag, rate_age_0, rate_age_1,
+           rate_age_2, rate_age_3, rate_age_4, rate_overall,
+           strftime(""" + week_start_sql("epiweek") + """, '%Y-%m-%d') AS timestamp
+    FROM flat WHERE endpoint = 'hosp'),
+pop AS (""" + STATE_POPULATION_LATEST_SQL + """),
+joined AS (
+    SELECT coalesce(h.payload_id, 0) AS payload_id, coalesce(h.issue, 0) AS issue, h.fetched_at,
+           coalesce(h.location, p.location, '0') AS location, coalesce(h.epiweek, 0) AS epiweek,
+           coalesce(h.lag, 0) AS lag, coalesce(h.rate_age_0, 0) AS rate_age_0, coalesce(h.rate_age_1, 0) AS rate_age_1,
+           coalesce(h.rate_age_2, 0) AS rate_age_2, coalesce(h.rate_age_3, 0) AS rate_age_3,
+           coalesce(h.rate_age_4, 0) AS rate_age_4, coalesce(h.rate_overall, 0) AS rate_overall,
+           coalesce(h.timestamp, '0') AS timestamp, coalesce(h.location || h.timestamp, '0') AS id_,
+           coalesce(p.population, 0) AS population, coalesce(p.line_no, 0) AS pop_line_no
+    FROM hosp h FULL OUTER JOIN pop p ON h.location = p.location)"""
+
+PATIENT_ESTIMATE_JOB_SQL = _ESTIMATE_ROWS_SQL + """
+SELECT location, epiweek, lag, rate_age_0, rate_age_1, rate_age_2, rate_age_3, rate_age_4, rate_overall,
+       timestamp, id_, population, population * (rate_overall / 100) AS num_patients
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY id_
+          ORDER BY CASE WHEN id_ = '0' THEN location END DESC NULLS LAST, issue DESC NULLS LAST,
+                   fetched_at DESC NULLS LAST, payload_id DESC NULLS LAST, pop_line_no DESC NULLS LAST) AS rn
+      FROM joined)
+WHERE rn = 1
+"""
+
+NATIONAL_PATIENT_TOTALS_SQL = "WITH estimates AS (" + PATIENT_ESTIMATE_JOB_SQL + """)
+SELECT epiweek, count(*) AS places, count(*) FILTER (WHERE population <> 0) AS places_with_population,
+       sum(num_patients) AS num_patients, count(*) FILTER (WHERE rate_overall = 0) AS zero_rate
+FROM estimates WHERE id_ <> '0' GROUP BY 1
+"""

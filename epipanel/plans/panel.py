@@ -21,8 +21,8 @@ from ..functions.text import geo_point_text, record_id
 from ..operators.cleaning import drop_incomplete
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH
 from ..sources.tables import read_table
-from .cases import COUNTRY_DAY_CASES_SQL, build_country_day_cases
-from .policy import COUNTRY_DAY_POLICY_SQL, build_country_day_policy
+from .cases import COUNTRY_DAY_CASES_SQL, build_country_day_cases, country_day_cases_sql
+from .policy import COUNTRY_DAY_POLICY_SQL, build_country_day_policy, country_day_policy_sql
 from .population import COUNTRY_POPULATION_LAST_SQL, build_country_population_last
 from .reports import current_lines
 
@@ -124,9 +124,11 @@ def _point_sql(col: str) -> str:
     return f"coalesce(CAST({col} AS VARCHAR), 'nan')"
 
 
-COUNTRY_DAY_PANEL_SQL = (
-    "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + "), policy AS (" + COUNTRY_DAY_POLICY_SQL
-    + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + """)
+def country_day_panel_sql(start: str = PERIOD_START, stop: str = PERIOD_STOP) -> str:
+    """Reference SQL of ``country_day_panel`` for a window of days."""
+    return (
+        "WITH cases AS (" + country_day_cases_sql(start, stop) + "), policy AS ("
+        + country_day_policy_sql(start, stop) + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + """)
 SELECT c.country_code || strftime(c.report_date, '%Y-%m-%dT%H:%M:%S') AS id_,
        c.active, c.deaths, c.confirmed, c.recovered, c.country_code,
        strftime(c.report_date, '%Y-%m-%dT%H:%M:%S') AS timestamp,
@@ -139,6 +141,9 @@ JOIN population n ON n.country_code = c.country_code
 WHERE """ + " AND ".join(f"p.{m} IS NOT NULL" for m in MEASURE_OUTPUTS) + """
 """)
 
+
+COUNTRY_DAY_PANEL_SQL = country_day_panel_sql()
+
 COUNTRY_WEEK_PANEL_SQL = "WITH panel AS (" + COUNTRY_DAY_PANEL_SQL + """)
 , rows AS (SELECT *, CAST(left(timestamp, 10) AS DATE) AS day FROM panel)
 SELECT country_code, date_trunc('week', day)::DATE AS week_monday, count(*) AS days,

@@ -141,10 +141,12 @@ SELECT line_no,
 FROM policy_records
 """
 
-COUNTRY_DAY_POLICY_SQL = """
+def country_day_policy_sql(start: str = PERIOD_START, stop: str = PERIOD_STOP) -> str:
+    """Reference SQL of ``country_day_policy`` for a window of days."""
+    return f"""
 WITH windowed AS (
     SELECT * REPLACE (strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date) FROM policy_records
-    WHERE strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE BETWEEN DATE '2020-06-01' AND DATE '2022-12-31'),
+    WHERE strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE BETWEEN DATE '{start}' AND DATE '{stop}'),
 filled AS (
     SELECT country_code, date,
            """ + _fill_sql() + """
@@ -155,6 +157,9 @@ FROM filled WHERE country_code IN (SELECT code FROM country_lookup)
 GROUP BY 1, 2
 """
 
+
+COUNTRY_DAY_POLICY_SQL = country_day_policy_sql()
+
 WEEKLY_POLICY_STRINGENCY_SQL = "WITH daily AS (" + COUNTRY_DAY_POLICY_SQL + """)
 SELECT country_code, date_trunc('week', date)::DATE AS week_monday, count(stringency) AS days,
        avg(stringency) AS mean_stringency, max(stringency) AS max_stringency

@@ -11,9 +11,9 @@ from ..sinks.documents import index_documents, to_documents, write_bulk
 from ..sinks.keyed import read_keyed_table, upsert_by_key, write_keyed_table
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
-from .illness import build_illness_rows, newest_first
+from .illness import ILI_REGION_WEEK_SQL, build_illness_rows, newest_first
 from .jobs import country_day_panel_job
-from .panel import country_day_panel
+from .panel import COUNTRY_DAY_PANEL_SQL, country_day_panel, country_day_panel_sql
 
 # The two overlapping windows of the upsert examples: a current table and a
 # later rebuild that overlaps it by six months.
@@ -84,3 +84,25 @@ def bulk_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     return report.select(F.lit(index).alias("index"), "actions", "documents",
                          F.abs(F.col("_ids") - F.col("documents")).cast("long").alias("errors"))
+
+
+# Reference SQL (DuckDB) for the results above, over tables registered as
+# views under their own names.  Used by the tests as an independent check.
+
+KEYED_UPSERT_SQL = (
+    "WITH current_rows AS (" + country_day_panel_sql(*CURRENT_WINDOW) + "), updates AS ("
+    + country_day_panel_sql(*UPDATE_WINDOW) + """)
+SELECT * FROM current_rows WHERE id_ NOT IN (SELECT id_ FROM updates)
+UNION ALL
+SELECT * FROM updates
+""")
+
+KEYED_TABLE_WRITE_SQL = KEYED_UPSERT_SQL
+
+COUNTRY_DAY_PANEL_JOB_SQL = COUNTRY_DAY_PANEL_SQL
+
+PANEL_DOCUMENT_EXPORT_IDS_SQL = "SELECT id_ AS _id FROM (" + COUNTRY_DAY_PANEL_SQL + ")"
+
+BULK_INDEX_WRITE_SQL = "WITH rows AS (" + ILI_REGION_WEEK_SQL + """)
+SELECT 'flu_a' AS index, count(*) AS actions, count(DISTINCT id_) AS documents, 0::BIGINT AS errors FROM rows
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epipanel.plans import cases, illness, jobs, panel, patients, policy, population, quality, reports
+from epipanel.plans import cases, illness, jobs, panel, patients, policy, population, publish, quality, reports
 
 from .compare import assert_same_rows
 
@@ -58,6 +58,12 @@ CHECKS = {
     "refresh_windows": (quality.refresh_windows, quality.REFRESH_WINDOWS_SQL, ()),
     "report_day_year_week": (quality.report_day_year_week, quality.REPORT_DAY_YEAR_WEEK_SQL, ()),
     "report_date_spine": (quality.report_date_spine, quality.REPORT_DATE_SPINE_SQL, ()),
+    "keyed_upsert": (publish.keyed_upsert, publish.KEYED_UPSERT_SQL, ("location",)),
+    "keyed_table_write": (publish.keyed_table_write, publish.KEYED_TABLE_WRITE_SQL, ("location",)),
+    "country_day_panel_job": (publish.country_day_panel_run, publish.COUNTRY_DAY_PANEL_JOB_SQL, ("location",)),
+    "bulk_index_write": (publish.bulk_index_write, publish.BULK_INDEX_WRITE_SQL, ()),
+    "patient_estimate_job": (jobs.patient_estimate_job, jobs.PATIENT_ESTIMATE_JOB_SQL, ()),
+    "national_patient_totals": (jobs.national_patient_totals, jobs.NATIONAL_PATIENT_TOTALS_SQL, ()),
 }
 
 
