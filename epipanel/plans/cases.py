@@ -86,18 +86,32 @@ def code_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("name", "code", F.col("names").cast("long"), F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
 
 
-def approx_areas_per_country_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Lines and an estimate of distinct (province_state, admin2) areas per code and day.
-
-    HyperLogLog sketches merge on the map side, so the largest country costs
-    no more than any other; ``rsd`` is the relative standard deviation.
+def approx_areas_per_country_day(spark: SparkSession, tables_dir: str, method: str = "exact",
+                                 rsd: float = 0.01) -> DataFrame:
+    """Lines and the number of distinct (province_state, admin2) areas per code and day.
+
+    ``method='exact'`` (default) aggregates twice: first per area, then per
+    code and day.  The first level spreads the largest country over its
+    areas and combines on the map side, so no task holds a country's lines,
+    and the count is exact.  ``method='sketch'`` merges HyperLogLog sketches
+    instead (``rsd`` is their relative standard deviation), which keeps the
+    shuffle to one sketch per code and day when areas are very many.
     """
     reports = read_table(spark, tables_dir, "case_reports")
     lookup = read_table(spark, tables_dir, "country_lookup")
     mapped = map_country_codes(current_lines(reports), lookup)
-    return mapped.groupBy("country_code", "report_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(F.struct("province_state", "admin2"), rsd).cast("long").alias("areas_estimate"),
+    if method == "sketch":
+        return mapped.groupBy("country_code", "report_date").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct(F.struct("province_state", "admin2"), rsd).cast("long").alias("areas_estimate"),
+        )
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'sketch'")
+    per_area = mapped.groupBy("country_code", "report_date", "province_state", "admin2").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    return per_area.groupBy("country_code", "report_date").agg(
+        F.sum("_lines").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("areas_estimate"),
     )
 
 
