@@ -81,8 +81,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 
 def test_area_estimates_within_bound(spark, medium_dir):
-    from pyspark.sql import functions as F
-
     con = duckdb_over(medium_dir)
     exact = con.execute("WITH " + reports.CURRENT_LINES_CTE + """
         SELECT k.code AS country_code, c.report_date,
