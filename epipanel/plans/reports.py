@@ -8,7 +8,7 @@ landed copy of each of its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import hours_between, report_date_from_file_name
@@ -44,11 +44,17 @@ def snapshot_as_of(reports: DataFrame, moment) -> DataFrame:
 
 
 def latest_report_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current content of each report file, with how many versions each line had."""
+    """Current content of each report file, with how many versions each line had.
+
+    One shuffle by line: within a line, the dense rank of the landing time
+    counts distinct landings, and the first row is the newest copy.
+    """
     reports = read_table(spark, tables_dir, "case_reports")
-    versions = reports.groupBy(*LINE_KEY).agg(F.countDistinct("landed_at").alias("versions"))
-    latest = latest_per_key(reports, LINE_KEY, [F.col("landed_at").desc()])
-    return latest.join(versions, list(LINE_KEY), "inner")
+    newest_first = Window.partitionBy(*LINE_KEY).orderBy(F.col("landed_at").desc())
+    ranked = reports.select("*", F.row_number().over(newest_first).alias("_rank"),
+                            F.dense_rank().over(newest_first).alias("_landing"))
+    counted = ranked.withColumn("versions", F.max("_landing").over(Window.partitionBy(*LINE_KEY)).cast("long"))
+    return counted.where(F.col("_rank") == 1).drop("_rank", "_landing")
 
 
 def report_snapshot_as_of(spark: SparkSession, tables_dir: str, moment: str = "2022-01-01 00:00:00") -> DataFrame:

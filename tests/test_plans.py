@@ -31,5 +31,14 @@ def test_policy_fill_window_is_bucketed(spark, small_dir):
 
 
 def test_newest_copy_is_limited_before_the_shuffle(spark, small_dir):
-    plan = physical(reports.latest_report_landing(spark, small_dir))
+    plan = physical(cases.country_day_cases(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_latest_landing_shuffles_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(reports.latest_report_landing(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
