@@ -187,6 +187,29 @@ def latest_illness(records: DataFrame, states_only: bool = False) -> DataFrame:
     return latest_records(ili, ["_region", "epiweek"])
 
 
+def ili_issue_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far illness figures issued at each lag sit from the final figure, per region.
+
+    Every record is compared with the latest record of its region-week
+    (highest issue, then later fetch, then higher payload id).  Per region
+    and lag (weeks between the epiweek and the issue): records, records
+    whose wili differs from the final one, and the mean and largest absolute
+    difference.  Shows how long revisions keep arriving and how large they
+    are.
+    """
+    records = _records(spark, tables_dir).where(F.col("endpoint") == "ili").withColumn("_region", F.upper("region"))
+    final = latest_records(records, ["_region", "epiweek"]).select(
+        "_region", "epiweek", F.col("wili").alias("_final_wili"))
+    paired = records.join(final, ["_region", "epiweek"], "inner")
+    gap = F.abs(F.col("wili") - F.col("_final_wili"))
+    return paired.groupBy(subdivision_code("_region").alias("region"), "lag").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(gap > 0, 1)).alias("revised"),
+        F.avg(gap).alias("mean_abs_change"),
+        F.max(gap).alias("max_abs_change"),
+    )
+
+
 def ili_season_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and season: weeks reported and the week of highest latest wili."""
     latest = latest_illness(_records(spark, tables_dir))
@@ -370,3 +393,16 @@ SELECT epiweek, """ + week_start_sql("epiweek") + """ AS iso_monday,
        CAST(yearweek(""" + week_start_sql("epiweek") + """) AS VARCHAR) AS year_week
 FROM weeks
 """
+
+ILI_ISSUE_LAG_PROFILE_SQL = "WITH " + FEED_RECORDS_CTE + """
+, ili AS (SELECT *, upper(region) AS r FROM flat WHERE endpoint = 'ili'),
+final AS (
+    SELECT r, epiweek, wili AS final_wili FROM (
+        SELECT *, row_number() OVER (PARTITION BY r, epiweek """ + _LATEST + """) AS rn FROM ili)
+    WHERE rn = 1)
+SELECT 'US-' || i.r AS region, i.lag, count(*) AS records,
+       count(*) FILTER (WHERE abs(i.wili - f.final_wili) > 0) AS revised,
+       avg(abs(i.wili - f.final_wili)) AS mean_abs_change, max(abs(i.wili - f.final_wili)) AS max_abs_change
+FROM ili i JOIN final f ON i.r = f.r AND i.epiweek = f.epiweek
+GROUP BY 1, 2
+"""

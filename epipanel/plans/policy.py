@@ -43,9 +43,14 @@ def allowed_codes(lookup: DataFrame) -> DataFrame:
 
 
 def build_country_day_policy(policy: DataFrame, lookup: DataFrame, start, stop,
-                             bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Window, fill in file order, keep known codes, then average per code and day."""
-    filled = fill_measures(windowed_policy(policy, start, stop), bucket_width=bucket_width)
+                             bucket_width: int = DEFAULT_BUCKET_WIDTH, by_jurisdiction: bool = False) -> DataFrame:
+    """Window, fill in file order, keep known codes, then average per code and day.
+
+    ``by_jurisdiction`` fills each jurisdiction from its own earlier lines
+    instead of from any earlier line of the file.
+    """
+    filled = fill_measures(windowed_policy(policy, start, stop), by_jurisdiction=by_jurisdiction,
+                           bucket_width=bucket_width)
     kept = filled.join(allowed_codes(lookup), "country_code", "left_semi")
     return kept.groupBy("country_code", "date").agg(
         *[F.avg(F.col(src).cast("double")).alias(dst) for src, dst in POLICY_MEASURES]
@@ -99,6 +104,35 @@ def policy_level_changes(spark: SparkSession, tables_dir: str, bucket_days: int
                           F.col("value_previous").alias("previous_value"), F.col("value").alias("new_value"))
 
 
+def policy_fill_leakage(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
+                        stop: str = PERIOD_STOP, tolerance: float = 1e-9) -> DataFrame:
+    """Country-days whose policy means change when the fill stays inside each jurisdiction.
+
+    The panel fills missing cells from any earlier line of the file, so a
+    value can leak from one country or region into the next.  This report
+    joins the two fills on (code, day) and keeps the days where any measure
+    differs (or is present in only one), with the number of such measures
+    and the stringency under both fills.
+    """
+    policy = read_table(spark, tables_dir, "policy_records")
+    lookup = read_table(spark, tables_dir, "country_lookup")
+    across = build_country_day_policy(policy, lookup, start, stop)
+    within = build_country_day_policy(policy, lookup, start, stop, by_jurisdiction=True)
+    a = across.select("country_code", "date", *[F.col(m).alias(f"a_{m}") for _, m in POLICY_MEASURES])
+    w = within.select("country_code", "date", *[F.col(m).alias(f"w_{m}") for _, m in POLICY_MEASURES])
+    both = a.join(w, ["country_code", "date"], "inner")
+
+    def differs(m: str):
+        x, y = F.col(f"a_{m}"), F.col(f"w_{m}")
+        return F.when(x.isNull() & y.isNull(), F.lit(0)).when(x.isNull() | y.isNull(), F.lit(1)) \
+            .when(F.abs(x - y) > F.lit(tolerance), F.lit(1)).otherwise(F.lit(0))
+
+    changed = sum((differs(m) for _, m in POLICY_MEASURES), F.lit(0))
+    return both.select("country_code", "date", changed.cast("long").alias("measures_changed"),
+                       F.col("a_stringency").alias("stringency_across"),
+                       F.col("w_stringency").alias("stringency_within")).where(F.col("measures_changed") > 0)
+
+
 def weekly_policy_stringency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and maximum of the country-day stringency means over each ISO week."""
     daily = country_day_policy(spark, tables_dir)
@@ -115,6 +149,7 @@ __all__ = [
     "fill_measures",
     "policy_forward_fill",
     "policy_forward_fill_by_jurisdiction",
+    "policy_fill_leakage",
     "policy_level_changes",
     "weekly_policy_stringency",
     "windowed_policy",
@@ -141,15 +176,16 @@ SELECT line_no,
 FROM policy_records
 """
 
-def country_day_policy_sql(start: str = PERIOD_START, stop: str = PERIOD_STOP) -> str:
+def country_day_policy_sql(start: str = PERIOD_START, stop: str = PERIOD_STOP, by_jurisdiction: bool = False) -> str:
     """Reference SQL of ``country_day_policy`` for a window of days."""
+    partition = "PARTITION BY country_code, region_code" if by_jurisdiction else ""
     return f"""
 WITH windowed AS (
     SELECT * REPLACE (strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date) FROM policy_records
     WHERE strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE BETWEEN DATE '{start}' AND DATE '{stop}'),
 filled AS (
     SELECT country_code, date,
-           """ + _fill_sql() + """
+           """ + _fill_sql(partition) + """
     FROM windowed)
 SELECT country_code, date,
        """ + ",\n       ".join(f"avg({src}::DOUBLE) AS {dst}" for src, dst in POLICY_MEASURES) + """
@@ -181,3 +217,14 @@ prev AS (
 SELECT line_no, country_code, date, measure, previous_value, value AS new_value
 FROM prev WHERE value IS NOT NULL AND previous_value IS NOT NULL AND value <> previous_value
 """
+
+POLICY_FILL_LEAKAGE_SQL = (
+    "WITH across AS (" + COUNTRY_DAY_POLICY_SQL + "), within AS ("
+    + country_day_policy_sql(by_jurisdiction=True) + """), pairs AS (
+    SELECT a.country_code, a.date, """ + " + ".join(
+        f"(CASE WHEN a.{m} IS NULL AND w.{m} IS NULL THEN 0 WHEN a.{m} IS NULL OR w.{m} IS NULL THEN 1 "
+        f"WHEN abs(a.{m} - w.{m}) > 1e-9 THEN 1 ELSE 0 END)" for _, m in POLICY_MEASURES) + """ AS measures_changed,
+           a.stringency AS stringency_across, w.stringency AS stringency_within
+    FROM across a JOIN within w ON a.country_code = w.country_code AND a.date = w.date)
+SELECT * FROM pairs WHERE measures_changed > 0
+""")

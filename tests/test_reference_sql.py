@@ -64,6 +64,8 @@ CHECKS = {
     "bulk_index_write": (publish.bulk_index_write, publish.BULK_INDEX_WRITE_SQL, ()),
     "patient_estimate_job": (jobs.patient_estimate_job, jobs.PATIENT_ESTIMATE_JOB_SQL, ()),
     "national_patient_totals": (jobs.national_patient_totals, jobs.NATIONAL_PATIENT_TOTALS_SQL, ()),
+    "policy_fill_leakage": (policy.policy_fill_leakage, policy.POLICY_FILL_LEAKAGE_SQL, ()),
+    "ili_issue_lag_profile": (illness.ili_issue_lag_profile, illness.ILI_ISSUE_LAG_PROFILE_SQL, ()),
 }
 
 
