@@ -48,12 +48,21 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, key="id_",
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (checked through Hadoop's file system)."""
+    """True when ``path`` holds a committed table (checked through Hadoop's file system).
+
+    A committed write leaves ``_SUCCESS``; without it, data files or
+    partition folders count, but the ``_temporary`` leftovers of a failed
+    write do not.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        return True
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return any(not n.startswith(("_", ".")) for n in names)
 
 
 def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

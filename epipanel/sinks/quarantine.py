@@ -6,5 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected rows (with their reasons) to ``path``, replacing an earlier run's."""
-    rejected.write.mode("overwrite").parquet(path)
+    """Add rejected rows (with their reasons) to the quarantine folder at ``path``.
+
+    Rows are appended; nothing already in the folder is removed.
+    """
+    rejected.write.mode("append").parquet(path)

@@ -103,10 +103,10 @@ def panel_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, tar
     policy_dir, pop_dir = f"{work_dir}/policy", f"{work_dir}/population"
     if not table_exists(spark, policy_dir):
         build_country_day_policy(read_table(spark, tables_dir, "policy_records"), lookup, start, stop) \
-            .write.mode("overwrite").parquet(policy_dir)
+            .write.parquet(policy_dir)
     if not table_exists(spark, pop_dir):
         build_country_population_last(read_table(spark, tables_dir, "country_population"), lookup) \
-            .write.mode("overwrite").parquet(pop_dir)
+            .write.parquet(pop_dir)
     landed_dir = f"{work_dir}/landed"
     lo, hi = F.lit(start).cast("date"), F.lit(stop).cast("date")
 
@@ -186,7 +186,7 @@ def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, t
     pop_dir = f"{work_dir}/population"
     if not table_exists(spark, pop_dir):
         build_state_population_latest(read_table(spark, tables_dir, "state_population")) \
-            .write.mode("overwrite").parquet(pop_dir)
+            .write.parquet(pop_dir)
     places_dir, zero_dir = f"{work_dir}/rate_places", f"{work_dir}/zero_row"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
