@@ -80,3 +80,19 @@ def test_index_keeps_one_document_per_id(spark):
     index_documents(docs, path)
     index_documents(docs, path)
     assert read_keyed_table(spark, path).count() == 2
+
+
+def test_post_bulk_batches_actions_per_partition(spark):
+    from epipanel.sinks.documents import post_bulk
+
+    def transport(url, body):
+        # A made-up index response: every batch accepted without errors.
+        lines = body.decode("utf-8").strip().split("\n")
+        assert url == "https://index.example.invalid/_bulk" and len(lines) % 2 == 0
+        return 200, json.dumps({"errors": False, "items": [{}] * (len(lines) // 2)})
+
+    df = spark.createDataFrame([(f"id{i}", i, i, i, "d1") for i in range(25)], SCHEMA).repartition(2)
+    lines = bulk_action_lines(to_documents(df), "panel")
+    stats = post_bulk(lines, "https://index.example.invalid/_bulk", batch_actions=10, transport=transport).collect()
+    assert sum(r["actions"] for r in stats) == 25
+    assert all(r["actions"] <= 10 and r["errors"] == 0 and r["status"] == 200 for r in stats)
