@@ -51,7 +51,7 @@ def report_country_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "case_reports")
     lookup = read_table(spark, tables_dir, "country_lookup")
     lines = current_lines(reports).select("file_name", "line_no", "country_region")
-    return map_country_codes(lines, lookup, "left")
+    return map_country_codes(lines, lookup, "left").select("file_name", "line_no", "country_region", "country_code")
 
 
 def unmapped_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
