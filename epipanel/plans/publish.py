@@ -55,7 +55,7 @@ def panel_document_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out_dir = out_dir or new_run_dir(spark, "panel-export")
     docs = to_documents(country_day_panel(spark, tables_dir))
-    write_bulk(docs, "covid19", f"{out_dir}/bulk")
+    write_bulk(docs, "country_day_panel", f"{out_dir}/bulk")
     index_documents(docs, f"{out_dir}/index")
     return docs
 
