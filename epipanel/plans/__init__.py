@@ -1,0 +1 @@
+"""Pipelines, jobs, replays and reports, each a function of (spark, tables_dir)."""
