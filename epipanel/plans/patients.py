@@ -93,3 +93,42 @@ FROM joined
 
 PATIENT_ESTIMATES_SQL = _estimates_sql("FULL OUTER")
 PATIENT_ESTIMATES_MATCHED_SQL = _estimates_sql("LEFT")
+
+
+def hosp_location_case_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate locations that match a state population only when case is ignored.
+
+    The weekly join compares locations exactly, so a rate row sent as
+    ``ny`` (``US-ny``) finds no population and its estimate becomes 0.  Per
+    such location: its rate rows, the population location it would match,
+    that population (from its latest line) and the patients its rows would
+    have been estimated at.
+    """
+    rates, pop = _inputs(spark, tables_dir)
+    exact = pop.select("location").distinct()
+    unmatched = rates.join(exact, "location", "left_anti")
+    per_location = unmatched.groupBy("location").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.coalesce(F.col("rate_overall"), F.lit(0.0))).alias("_rate_sum"))
+    folded = pop.withColumn("_folded", F.upper("location")).groupBy("_folded").agg(
+        F.max_by("location", "line_no").alias("population_location"),
+        F.max_by("population", "line_no").alias("population"))
+    joined = per_location.withColumn("_folded", F.upper("location")).join(folded, "_folded", "inner")
+    return joined.select(
+        "location", "records", "population_location", "population",
+        rate_to_count(F.coalesce(F.col("population"), F.lit(0.0)), F.col("_rate_sum")).alias("lost_num_patients"))
+
+
+HOSP_LOCATION_CASE_MISMATCH_SQL = ("WITH hosp AS (" + HOSP_LOCATION_WEEK_SQL + "), pop AS ("
+                                   + STATE_POPULATION_LATEST_SQL + """),
+per_location AS (
+    SELECT location, count(*) AS records, sum(coalesce(rate_overall, 0)) AS rate_sum
+    FROM hosp WHERE location NOT IN (SELECT location FROM pop) GROUP BY 1),
+folded AS (
+    SELECT upper(location) AS f, arg_max(location, line_no) AS population_location,
+           arg_max(population, line_no) AS population
+    FROM pop GROUP BY 1)
+SELECT p.location, p.records, f.population_location, f.population,
+       coalesce(f.population, 0) * (p.rate_sum / 100) AS lost_num_patients
+FROM per_location p JOIN folded f ON upper(p.location) = f.f
+""")

@@ -28,6 +28,35 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_by_key(current, updates, "id_")
 
 
+def country_day_panel_diff(spark: SparkSession, tables_dir: str, old_window=CURRENT_WINDOW,
+                           new_window=UPDATE_WINDOW, tolerance: float = 1e-9) -> DataFrame:
+    """Panel ids whose row differs between two runs over overlapping windows.
+
+    Both runs are built from the same tables; a difference comes from where
+    each window starts (the policy fill restarts with it).  One row per id
+    present in both runs with at least one differing column: the number of
+    differing columns and their names, in panel order.
+    """
+    old = country_day_panel(spark, tables_dir, *old_window)
+    new = country_day_panel(spark, tables_dir, *new_window)
+    cols = [c for c in old.columns if c != "id_"]
+    a = old.select("id_", *[F.col(c).alias(f"o_{c}") for c in cols])
+    b = new.select("id_", *[F.col(c).alias(f"n_{c}") for c in cols])
+    both = a.join(b, "id_", "inner")
+    numeric = {f.name for f in old.schema.fields if f.dataType.typeName() in ("double", "long", "integer", "float")}
+
+    def differs(c: str):
+        x, y = F.col(f"o_{c}"), F.col(f"n_{c}")
+        if c in numeric:
+            return (x.isNull() != y.isNull()) | F.coalesce(F.abs(x - y) > F.lit(tolerance), F.lit(False))
+        return ~x.eqNullSafe(y)
+
+    names = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in cols]))
+    return both.select("id_", names.alias("changed")).select(
+        "id_", F.size("changed").cast("long").alias("columns_changed"),
+        F.array_join("changed", ",").alias("changed_columns")).where(F.col("columns_changed") > 0)
+
+
 def with_day(panel: DataFrame) -> DataFrame:
     """Add the ``day`` partition column (the date part of ``timestamp``)."""
     return panel.withColumn("day", F.substring("timestamp", 1, 10))
@@ -106,3 +135,22 @@ PANEL_DOCUMENT_EXPORT_IDS_SQL = "SELECT id_ AS _id FROM (" + COUNTRY_DAY_PANEL_S
 BULK_INDEX_WRITE_SQL = "WITH rows AS (" + ILI_REGION_WEEK_SQL + """)
 SELECT 'flu_a' AS index, count(*) AS actions, count(DISTINCT id_) AS documents, 0::BIGINT AS errors FROM rows
 """
+
+def _panel_diff_sql() -> str:
+    cols = [c for c in PANEL_COLUMNS if c != "id_"]
+    text = {"country_code", "timestamp", "location"}
+
+    def differs(c):
+        if c in text:
+            return f"o.{c} IS DISTINCT FROM n.{c}"
+        return (f"((o.{c} IS NULL) <> (n.{c} IS NULL) OR coalesce(abs(o.{c} - n.{c}) > 1e-9, false))")
+
+    changed = "list_filter([" + ", ".join(f"CASE WHEN {differs(c)} THEN '{c}' END" for c in cols) + "], lambda x: x IS NOT NULL)"
+    return ("WITH o AS (" + country_day_panel_sql(*CURRENT_WINDOW) + "), n AS (" + country_day_panel_sql(*UPDATE_WINDOW)
+            + "), d AS (SELECT o.id_, " + changed + """ AS changed FROM o JOIN n ON o.id_ = n.id_)
+SELECT id_, len(changed)::BIGINT AS columns_changed, array_to_string(changed, ',') AS changed_columns
+FROM d WHERE len(changed) > 0
+""")
+
+
+COUNTRY_DAY_PANEL_DIFF_SQL = _panel_diff_sql()
