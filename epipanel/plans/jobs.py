@@ -48,10 +48,12 @@ def with_period(df: DataFrame, period: str) -> DataFrame:
 
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
+    """The caller's table path, or a new one below the work root."""
     return target or f"{new_run_dir(spark, label)}/table"
 
 
 def _read_or_empty(spark: SparkSession, path: str, written: bool, columns, partition_by, schema_of: DataFrame):
+    """The table's rows after a run, or an empty frame of the same columns when nothing exists yet."""
     if written or table_exists(spark, path):
         return read_keyed_table(spark, path, partition_by).select(*columns)
     return spark.createDataFrame([], schema_of.select(*columns).schema)
