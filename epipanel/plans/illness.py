@@ -211,29 +211,41 @@ def ili_issue_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ili_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requested region-weeks that a valid illness payload came back without.
-
-    Each payload's request names its regions and a ``YYYYWW-YYYYWW`` week
-    range.  For every payload with status 200 and a JSON object body
-    (including empty envelopes), the requested region-week grid is built
-    on the executors and the records that came back are removed; what is
-    left is a gap in the source, not in fetching.  One row per payload,
-    region (``US-`` + upper-cased code) and epiweek.
+def request_gaps(spark: SparkSession, tables_dir: str, endpoint: str = "ili") -> DataFrame:
+    """Requested place-weeks that a valid payload of ``endpoint`` came back without.
+
+    Each payload's request names its places (``regions=`` for illness
+    visits, ``locations=`` for hospitalisation rates) and a
+    ``YYYYWW-YYYYWW`` week range.  For every payload with status 200 and a
+    JSON object body (including empty envelopes), the requested place-week
+    grid is built on the executors and the records that came back are
+    removed; what is left is a gap in the source, not in fetching.  One row
+    per payload, place (``US-`` + upper-cased code) and epiweek.
     """
-    payloads = distinct_payloads(read_table(spark, tables_dir, "feed_payloads")).where(F.col("endpoint") == "ili")
+    param, place, out = ("regions", "region", "region") if endpoint == "ili" else ("locations", "location", "location")
+    payloads = distinct_payloads(read_table(spark, tables_dir, "feed_payloads")).where(F.col("endpoint") == endpoint)
     parsed = parse_payloads(payloads)
     valid = parsed.where(F.col("status").isin("ok", "empty")).select("payload_id", "request_url")
     first_week = week_start_date(F.regexp_extract("request_url", r"epiweeks=(\d{6})-(\d{6})", 1))
     last_week = week_start_date(F.regexp_extract("request_url", r"epiweeks=(\d{6})-(\d{6})", 2))
     mondays = F.when(first_week <= last_week, F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS")))
-    regions = F.split(F.regexp_extract("request_url", r"regions=([^&]+)", 1), ",")
-    grid = (valid.select("payload_id", F.explode(regions).alias("_region"), mondays.alias("_mondays"))
-            .select("payload_id", F.lower("_region").alias("_region"), F.explode("_mondays").alias("_monday"))
-            .select("payload_id", "_region", year_week("_monday").cast("int").alias("epiweek")))
-    got = (unwrap_records(parsed).select("payload_id", F.lower("region").alias("_region"), "epiweek").distinct())
-    gaps = grid.join(got, ["payload_id", "_region", "epiweek"], "left_anti")
-    return gaps.select("payload_id", subdivision_code("_region", case="upper").alias("region"), "epiweek")
+    places = F.split(F.regexp_extract("request_url", param + r"=([^&]+)", 1), ",")
+    grid = (valid.select("payload_id", F.explode(places).alias("_place"), mondays.alias("_mondays"))
+            .select("payload_id", F.lower("_place").alias("_place"), F.explode("_mondays").alias("_monday"))
+            .select("payload_id", "_place", year_week("_monday").cast("int").alias("epiweek")))
+    got = unwrap_records(parsed).select("payload_id", F.lower(place).alias("_place"), "epiweek").distinct()
+    gaps = grid.join(got, ["payload_id", "_place", "epiweek"], "left_anti")
+    return gaps.select("payload_id", subdivision_code("_place", case="upper").alias(out), "epiweek")
+
+
+def ili_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested region-weeks that a valid illness payload came back without."""
+    return request_gaps(spark, tables_dir, "ili")
+
+
+def hosp_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested location-weeks that a valid hospitalisation payload came back without."""
+    return request_gaps(spark, tables_dir, "hosp")
 
 
 def ili_season_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,21 +445,28 @@ FROM ili i JOIN final f ON i.r = f.r AND i.epiweek = f.epiweek
 GROUP BY 1, 2
 """
 
-ILI_REQUEST_GAPS_SQL = "WITH " + FEED_RECORDS_CTE + """
+def request_gaps_sql(endpoint: str = "ili") -> str:
+    """Reference SQL of ``request_gaps`` for one endpoint."""
+    param, place, out = ("regions", "region", "region") if endpoint == "ili" else ("locations", "location", "location")
+    return "WITH " + FEED_RECORDS_CTE + f"""
 , requests AS (
     SELECT payload_id, request_url FROM payloads
-    WHERE endpoint = 'ili' AND http_status = 200 AND json_valid(body) AND regexp_matches(body, '^\\s*\\{')),
-regions AS (
-    SELECT payload_id, lower(unnest(string_split(regexp_extract(request_url, 'regions=([^&]+)', 1), ','))) AS region,
+    WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body) AND regexp_matches(body, '^\\s*\\{{')),
+places AS (
+    SELECT payload_id, lower(unnest(string_split(regexp_extract(request_url, '{param}=([^&]+)', 1), ','))) AS place,
            """ + week_start_sql("regexp_extract(request_url, 'epiweeks=([0-9]{6})-([0-9]{6})', 1)") + """ AS first_week,
-           """ + week_start_sql("regexp_extract(request_url, 'epiweeks=([0-9]{6})-([0-9]{6})', 2)") + """ AS last_week
+           """ + week_start_sql("regexp_extract(request_url, 'epiweeks=([0-9]{6})-([0-9]{6})', 2)") + f""" AS last_week
     FROM requests),
 grid AS (
-    SELECT payload_id, region, CAST(yearweek(unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE) AS INTEGER)
+    SELECT payload_id, place, CAST(yearweek(unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE) AS INTEGER)
            AS epiweek
-    FROM regions WHERE first_week <= last_week)
-SELECT g.payload_id, 'US-' || upper(g.region) AS region, g.epiweek
+    FROM places WHERE first_week <= last_week)
+SELECT g.payload_id, 'US-' || upper(g.place) AS {out}, g.epiweek
 FROM grid g
-WHERE NOT EXISTS (SELECT 1 FROM flat f WHERE f.endpoint = 'ili' AND f.payload_id = g.payload_id
-                  AND lower(f.region) = g.region AND f.epiweek = g.epiweek)
+WHERE NOT EXISTS (SELECT 1 FROM flat f WHERE f.endpoint = '{endpoint}' AND f.payload_id = g.payload_id
+                  AND lower(f.{place}) = g.place AND f.epiweek = g.epiweek)
 """
+
+
+ILI_REQUEST_GAPS_SQL = request_gaps_sql("ili")
+HOSP_REQUEST_GAPS_SQL = request_gaps_sql("hosp")
