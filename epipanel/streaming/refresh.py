@@ -70,7 +70,7 @@ def land_batch(batch: DataFrame, folder: str, period_cols: list[str], batch_id:
 
 
 def landed_for(spark: SparkSession, folder: str, touched: DataFrame, keys: list[str],
-               partition_col: str) -> DataFrame:
+               partition_col: str, periods: list | None = None) -> DataFrame:
     """All landed rows whose ``keys`` occur in ``touched``, without the batch column.
 
     Landing folders are partitioned by a coarse period (``partition_col``);
@@ -79,7 +79,8 @@ def landed_for(spark: SparkSession, folder: str, touched: DataFrame, keys: list[
     ``touched`` holds the distinct keys of one micro-batch, a set bounded by
     the calendar (or the batch's file count), so it is broadcast.
     """
-    periods = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    if periods is None:
+        periods = [r[0] for r in touched.select(partition_col).distinct().collect()]
     landed = spark.read.parquet(folder).withColumn(partition_col, F.col(partition_col).cast("string"))
     landed = landed.where(F.col(partition_col).isin(periods))
     return landed.join(F.broadcast(touched.select(*keys).distinct()), keys, "left_semi").drop("_batch")
@@ -115,9 +116,10 @@ def panel_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, tar
         touched = (batch.select("file_name").distinct()
                    .withColumn("report_month", report_month())
                    .where(report_date_from_file_name("file_name").between(lo, hi)))
-        if touched.isEmpty():
+        months = [r[0] for r in touched.select("report_month").distinct().collect()]
+        if not months:
             return
-        landed = landed_for(spark, landed_dir, touched, ["file_name"], "report_month").drop("report_month")
+        landed = landed_for(spark, landed_dir, touched, ["file_name"], "report_month", months).drop("report_month")
         cases = build_country_day_cases(current_lines(landed), lookup)
         panel = build_country_day_panel(cases, spark.read.parquet(policy_dir), spark.read.parquet(pop_dir))
         write_keyed_table(with_period(panel, MONTH), target, "id_", [MONTH])
