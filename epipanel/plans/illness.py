@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import STATE_CODES
 from ..functions.calendar import iso_text, season_of, week_start_date, week_start_sunday, year_week
-from ..functions.numeric import per_capita
+from ..functions.numeric import per_capita, rate_to_count
 from ..functions.text import record_id, subdivision_code
 from ..operators.ordered import latest_per_key
 from ..sources.feeds import (
@@ -248,6 +248,33 @@ def hosp_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_gaps(spark, tables_dir, "hosp")
 
 
+def state_week_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest illness visits and hospitalisation rate side by side per state and week.
+
+    Places are the 51 state and dc codes, compared without case on both
+    feeds.  One row per state-week with a record on either feed (a full
+    outer join of two tables that hold one row per key, so no key is hot).
+    ``est_patients`` applies the hospitalisation rate (per 100) to the
+    state's newest population; ``missing`` names the feed without a record
+    (``ili`` or ``hosp``), null when both have one.
+    """
+    records = _records(spark, tables_dir)
+    ili = latest_illness(records, states_only=True).select(
+        F.col("_region").alias("_place"), "epiweek", "wili", "num_ili", F.lit(True).alias("_has_ili"))
+    hosp = _latest_by_place(records.where(_state_filter(F.col("location"))), "hosp",
+                            [F.col("rate_overall"), F.lit(True).alias("_has_hosp")])
+    both = ili.join(hosp, ["_place", "epiweek"], "full")
+    pop = build_state_population_newest(read_table(spark, tables_dir, "state_population")).select(
+        F.col("location").alias("region"), "population")
+    rows = both.select(
+        subdivision_code("_place").alias("region"), "epiweek", "wili", "num_ili", "rate_overall",
+        F.when(F.col("_has_ili").isNull(), F.lit("ili")).when(F.col("_has_hosp").isNull(), F.lit("hosp"))
+        .alias("missing"))
+    joined = rows.join(pop, "region", "left")
+    return joined.select("region", "epiweek", "wili", "num_ili", "rate_overall", "population",
+                         rate_to_count("population", "rate_overall").alias("est_patients"), "missing")
+
+
 def ili_season_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and season: weeks reported and the week of highest latest wili."""
     latest = latest_illness(_records(spark, tables_dir))
@@ -470,3 +497,16 @@ WHERE NOT EXISTS (SELECT 1 FROM flat f WHERE f.endpoint = '{endpoint}' AND f.pay
 
 ILI_REQUEST_GAPS_SQL = request_gaps_sql("ili")
 HOSP_REQUEST_GAPS_SQL = request_gaps_sql("hosp")
+
+STATE_WEEK_PANEL_SQL = _LATEST_BY_PLACE + """
+, ili AS (SELECT place, epiweek, wili, num_ili FROM latest WHERE endpoint = 'ili' AND lower(place) IN (""" + _STATES + """)),
+hosp AS (SELECT place, epiweek, rate_overall FROM latest WHERE endpoint = 'hosp' AND lower(place) IN (""" + _STATES + """)),
+pop AS (""" + STATE_POPULATION_NEWEST_PER_STATE_SQL + """),
+both_feeds AS (
+    SELECT coalesce(i.place, h.place) AS place, coalesce(i.epiweek, h.epiweek) AS epiweek, i.wili, i.num_ili,
+           h.rate_overall, CASE WHEN i.place IS NULL THEN 'ili' WHEN h.place IS NULL THEN 'hosp' END AS missing
+    FROM ili i FULL OUTER JOIN hosp h ON i.place = h.place AND i.epiweek = h.epiweek)
+SELECT 'US-' || b.place AS region, b.epiweek, b.wili, b.num_ili, b.rate_overall, p.population,
+       p.population * (b.rate_overall / 100) AS est_patients, b.missing
+FROM both_feeds b LEFT JOIN pop p ON p.location = 'US-' || b.place
+"""

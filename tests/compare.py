@@ -20,12 +20,11 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
+        # pandas holds a null in a numeric column as NaN on either side.
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         # DuckDB returns DATE columns as midnight timestamps.
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
@@ -41,8 +40,7 @@ def _norm(v):
 def _rows(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(None if (isinstance(x, float) and pd.isna(x) and not math.isnan(x)) else _norm(x)
-                         for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 

@@ -69,6 +69,7 @@ CHECKS = {
     "country_day_panel_diff": (publish.country_day_panel_diff, publish.COUNTRY_DAY_PANEL_DIFF_SQL, ()),
     "ili_request_gaps": (illness.ili_request_gaps, illness.ILI_REQUEST_GAPS_SQL, ()),
     "hosp_request_gaps": (illness.hosp_request_gaps, illness.HOSP_REQUEST_GAPS_SQL, ()),
+    "state_week_panel": (illness.state_week_panel, illness.STATE_WEEK_PANEL_SQL, ()),
     "hosp_location_case_mismatch": (patients.hosp_location_case_mismatch,
                                     patients.HOSP_LOCATION_CASE_MISMATCH_SQL, ()),
 }
