@@ -53,3 +53,15 @@ def test_named_run_rejects_unknown_feeds(spark, small_dir):
 
     with pytest.raises(ValueError):
         jobs.run_named_feed(spark, "no_such_feed", small_dir)
+
+
+def test_jobs_reject_bad_windows_before_reading(spark):
+    import pytest
+
+    missing = "/nonexistent/tables"
+    for start, stop in [("2021-02-01", "2021-01-01"), ("2021-1-3", "2021-01-04"), (None, "2021-01-04"),
+                        ("2021-02-30", "2021-03-01")]:
+        with pytest.raises(ValueError):
+            jobs.country_day_panel_job(spark, missing, start, stop)
+        with pytest.raises(ValueError):
+            jobs.ili_region_week_job(spark, missing, start, stop)
