@@ -65,3 +65,21 @@ def test_jobs_reject_bad_windows_before_reading(spark):
             jobs.country_day_panel_job(spark, missing, start, stop)
         with pytest.raises(ValueError):
             jobs.ili_region_week_job(spark, missing, start, stop)
+
+
+def test_refresh_window_keeps_older_rows_and_is_idempotent(spark, medium_dir):
+    target = f"{new_run_dir(spark, 'refresh-test')}/table"
+
+    def build(start, stop):
+        return jobs.with_period(panel.country_day_panel(spark, medium_dir, start, stop), jobs.MONTH)
+
+    assert jobs.refresh_window(build, target, dt.date(2021, 3, 31), days=30, partition_by=[jobs.MONTH])
+    first = {r["id_"] for r in read_keyed_table(spark, target, [jobs.MONTH]).collect()}
+    assert jobs.refresh_window(build, target, dt.date(2021, 4, 30), days=30, partition_by=[jobs.MONTH])
+    second = read_keyed_table(spark, target, [jobs.MONTH]).select(*PANEL_COLUMNS)
+    ids = {r["id_"] for r in second.collect()}
+    assert first <= ids
+    assert all("2021-03-01" <= i[3:13] <= "2021-04-30" for i in ids)
+    before = sorted(map(str, second.collect()))
+    jobs.refresh_window(build, target, dt.date(2021, 4, 30), days=30, partition_by=[jobs.MONTH])
+    assert sorted(map(str, read_keyed_table(spark, target, [jobs.MONTH]).select(*PANEL_COLUMNS).collect())) == before
