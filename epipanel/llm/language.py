@@ -116,14 +116,15 @@ def classify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     return result
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """All columns of ``docs`` but ``text``, with ``lang_pred`` and ``score`` of the whole text.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """All columns of ``docs``, with ``lang_pred`` and ``score`` of the whole text.
 
     A null text, or one without any letter, is ``und`` with score 0; so is
     every text if the model knows no language.  Ties go to the language that
-    sorts first.  Columns named like the two results are replaced.
+    sorts first.  Columns named like the two results are replaced, and
+    ``keep_text=False`` leaves the text out.
     """
-    kept = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in (text, "lang_pred", "score")] + [text] * keep_text
     schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     arrow_schema = to_arrow_schema(schema)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -132,8 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         known = LanguageModel(*shared.value)
         for batch in batches:
             for part in slices(batch, BATCH_BYTES):
-                found = classify(part.column(len(kept)).to_pylist(), known)
+                found = classify(part.column(part.num_columns - 1).to_pylist(), known)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(kept)], pa.array([f[0] for f in found]), pa.array([f[1] for f in found], pa.float64())], schema=arrow_schema)
 
-    return map_batches(docs.select(*kept, text), run, schema)
+    return map_batches(docs.select(*kept, *[text] * (not keep_text)), run, schema)

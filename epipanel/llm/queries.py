@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, contamination, fingerprints, language, near_copies, private_data, token_store, url_screen, web_archive
+from . import bpe, contamination, fingerprints, language, near_copies, private_data, shared_passages, token_store, url_screen, web_archive
 from .url_screen import Rule
 
 HOST_RULES = (
@@ -37,6 +37,12 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), private_data.spans_text("spans").alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with another document."""
+    found = shared_passages.find_shared_passages(spark, read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("source", "source_doc_id")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to an archive and read back."""
     manifest = web_archive.write_archives(spark, read_table(spark, tables_dir, "pages"))
@@ -68,7 +74,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = language.train(docs.where(~held_out))
-    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    found = language.identify_languages(docs.select("doc_id", "text"), model, keep_text=False)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
