@@ -26,6 +26,7 @@ ALL_LANES = sum(LANE_MASK << s for s in SHIFTS)
 LOWEST_BITS = sum(1 << s for s in SHIFTS)
 SEEDS = (1, 2)
 ALL_BITS = range(STRIDE)
+NO_KEY = -(1 << 63)
 
 
 def vector_of(paragraph: Column) -> Column:
@@ -106,20 +107,21 @@ def compare_with_edits(spark: SparkSession, docs: DataFrame, key: str = "doc_id"
     ``edited_fingerprint`` and ``next_fingerprint`` (packed).  A null text is
     an empty one, and a null key comes first.  Rows that share a key all take
     the same next document; of several rows with the next key, the one whose
-    text has the smallest hash (then the smallest text) is taken.
+    text has the smallest hash is taken.
     """
-    rows = docs.select(F.col(key).cast("long").alias("own_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.select("own_key", F.coalesce("own_key", F.lit(-(1 << 63))).alias("key"), "text")
+    # Both joins below take the texts by key, so they are shuffled once.
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     sizes = rows.groupBy("key").agg(F.max(half).alias("most"))
     pairs = successors(spark, sizes.select("key")).join(sizes, "key").select(F.col("key").alias("receiver"), F.col("next").alias("key"), "most")
-    order = Window.partitionBy("key").orderBy(F.xxhash64("text"), "text")
-    givers = rows.withColumn("copy", F.row_number().over(order)).where("copy = 1").join(pairs, "key")
-    heads = givers.select(F.col("receiver").alias("key"), F.substring("text", F.lit(1), F.col("most")).alias("head"),
-                          fingerprint(F.col("text")).alias("next_fingerprint"))
+    givers = rows.join(pairs, "key").select(
+        F.col("receiver").alias("key"), F.substring("text", F.lit(1), F.col("most")).alias("head"), F.xxhash64("text").alias("order"),
+        fingerprint(F.col("text")).alias("next_fingerprint"))
+    first = Window.partitionBy("key").orderBy("order")
+    heads = givers.withColumn("copy", F.row_number().over(first)).where("copy = 1").select("key", "head", "next_fingerprint")
     kept = F.substring("text", F.lit(1), F.length("text") - half)
     edited = rows.join(heads, "key").select(
-        "own_key", "text", F.length("text").cast("long").alias("n_chars"),
+        F.nullif("key", F.lit(NO_KEY)).alias(key), "text", F.length("text").cast("long").alias("n_chars"),
         F.concat(kept, F.substring("head", F.lit(1), half)).alias("edited"), "next_fingerprint")
-    return edited.select(F.col("own_key").alias(key), "n_chars", "edited", fingerprint(F.col("text")).alias("fingerprint"),
+    return edited.select(key, "n_chars", "edited", fingerprint(F.col("text")).alias("fingerprint"),
                          fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
