@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import work_table
+from .columns import broadcast_if_small
 
 
-def _star(edges: DataFrame) -> DataFrame:
+def _star(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Join each node's neighbours to the smallest of them.
 
-    ``edges`` has ``node`` and ``other``.  The minimum is taken before the
-    shuffle, and the join can split the rows of a node with very many edges.
+    ``edges`` has ``node`` and ``other``.  Minima are taken before the
+    shuffle and stored, so that the join can split the rows of a node with
+    very many edges.
     """
     smallest = edges.groupBy("node").agg(F.min("other").alias("least"))
     smallest = smallest.select("node", F.least("node", "least").alias("least"))
+    smallest = broadcast_if_small(work_table(spark, smallest, "smallest-links"))
     return edges.join(smallest, "node").select("node", "other", "least")
 
 
@@ -37,8 +40,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             break
         before = now
         both = links.union(links.select("other", "node"))
-        larger = _star(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        smaller = _star(larger.distinct())
+        larger = _star(spark, both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        smaller = _star(spark, larger.distinct())
         links = smaller.select(F.col("other").alias("node"), F.col("least").alias("other")).union(smaller.select("node", "least"))
         links = work_table(spark, links.where("node != other").distinct(), "links")
     roots = links.select(F.col("other").alias("node"), F.col("other").alias("root")).distinct()
