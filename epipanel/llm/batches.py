@@ -95,6 +95,11 @@ def work_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_per_task(files: DataFrame) -> DataFrame:
+    """Deal out the rows of a stored manifest; each stands for a large file, so each gets a task, up to 10,000 tasks."""
+    return files.repartition(max(1, min(files.count(), 10_000)))
+
+
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI, and the path inside it."""
     if "://" in path or path.startswith("file:"):

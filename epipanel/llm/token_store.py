@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .batches import map_batches, read_file, slices, work_table, write_file
+from .batches import map_batches, one_per_task, read_file, slices, work_table, write_file
 from .bpe import Remembered, byte_letters
 
 SHARD_TOKENS = 8_000_000
@@ -158,25 +159,34 @@ class PieceEncoder:
         with open(path, encoding="utf-8") as source:
             spec = json.load(source)
         cutter = spec["pre_tokenizer"] or {}
-        self.marks = {mark: self.whole(mark) for mark in ".,"}
         self.divisible = (
             cutter.get("type") == "ByteLevel" and cutter["use_regex"] and not cutter["add_prefix_space"] and not spec["normalizer"]
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]))
-        self.pieces = Remembered(self.encode_piece)
+        self.pieces = Remembered(self.encode_piece, 400_000)
+        self.first_words = Remembered(self.word, 50_000)
+        self.marks = Remembered(self.whole, 50_000)
 
     def whole(self, text: str) -> bytes:
         """Packed ids of a text, by the library alone."""
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_piece(self, piece: str) -> bytes:
-        """Packed ids of a piece and the space before it; letters and the mark after them are separate words."""
+        """Packed ids of a piece and the space before it, put together from smaller pieces where words end."""
         if piece.isalpha():
-            ids = [token.id for token in self.library.model.tokenize(byte_letters(" " + piece))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            return self.pieces[piece[:-1]] + self.marks[piece[-1]]
+            return self.word(" " + piece)
+        letters = piece.rstrip(string.punctuation)
+        if letters.isalpha():
+            return self.pieces[letters] + self.marks[piece[len(letters):]]
+        before, line_end, after = piece.partition("\n")
+        if before and after.isalpha() and not before[-1].isspace():
+            return self.pieces[before] + self.marks[line_end] + self.first_words[after]
         return self.whole(" " + piece)
 
+    def word(self, word: str) -> bytes:
+        """Packed ids of letters with or without a space before them, which are never cut."""
+        ids = [token.id for token in self.library.model.tokenize(byte_letters(word))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text; null counts as empty."""
         if not text:
@@ -276,8 +286,7 @@ def read_shards(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
                         key: pa.array(keys[low:low + 1000], pa.int64()), "start": [start + a for a, _ in spans],
                         "n_tokens": [b - a for a, b in spans], "ids": pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary())})
 
-    # A path stands for up to a shard's worth of ids, so few go to a task.
-    files = manifest.select("path", "start").repartition("path")
+    files = one_per_task(manifest.select("path", "start"))
     return map_batches(files, read, f"`{key}` bigint, start bigint, n_tokens bigint, ids binary")
 
 

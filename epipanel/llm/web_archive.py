@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .batches import map_batches, read_file, slices, work_table, write_file
+from .batches import map_batches, one_per_task, read_file, slices, work_table, write_file
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -205,4 +205,4 @@ def read_archives(manifest: DataFrame, key: str = "page_id", payloads: bool = Fa
                 if rows:
                     yield batch_of(rows)
 
-    return map_batches(manifest.select("path").repartition("path"), read, f"`{key}` {ARCHIVED}" + ", payload binary" * payloads)
+    return map_batches(one_per_task(manifest.select("path")), read, f"`{key}` {ARCHIVED}" + ", payload binary" * payloads)
