@@ -21,9 +21,18 @@ from pyspark.sql.types import StructType
 
 from ..session import new_run_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 SHIPPED_TO: set[str] = set()
+LOADED: dict = {}
+
+
+def loaded(load: Callable, *arguments):
+    """``load(*arguments)``, kept in this Python process for later tasks until something else is loaded."""
+    if (load, arguments) not in LOADED:
+        LOADED.clear()
+        LOADED[load, arguments] = load(*arguments)
+    return LOADED[load, arguments]
 
 
 def ship_package(spark: SparkSession) -> None:

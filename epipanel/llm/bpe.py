@@ -16,13 +16,14 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from .batches import map_rows
+from .batches import loaded, map_rows
 
 # Unicode white space; str.split also cuts at the separators U+001C to U+001F.
 NOT_WHITE = re.compile("[^\t-\r \u0085   -     　]+")
@@ -60,6 +61,11 @@ def plain_word_pattern(spec: dict):
     return regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Remembered(dict):
     """A dictionary that computes missing values and keeps those in recent use.
 
@@ -67,7 +73,7 @@ class Remembered(dict):
     come back, and the others go when it is full once more.
     """
 
-    def __init__(self, compute, limit: int = 250_000):
+    def __init__(self, compute, limit: int = 100_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -100,19 +106,17 @@ class WordBpe:
         self.plain_words = plain_word_pattern(spec)
         self.suffix = model.get("end_of_word_suffix") or ""
         self.vocabulary = model["vocab"]
-        self.strings = {i: text for text, i in self.vocabulary.items()}
         self.merges = {}
         for rank, (left, right) in enumerate(model["merges"]):
             self.merges[self.vocabulary[left], self.vocabulary[right]] = (rank, self.vocabulary[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings.update({i: text for text, i in self.special.items()})
         ordered = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, ordered)) + ")") if ordered else None
         self.words = Remembered(self.encode_word)
         self.pieces = Remembered(self.encode_piece)
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Merge one word's symbols by rank until no known pair is left."""
+    def encode_word(self, word: str) -> bytes:
+        """Merge one word's symbols by rank until no known pair is left; returns packed ids."""
         symbols = [*word[:-1], word[-1] + self.suffix]
         ids = [self.vocabulary[s] for s in symbols if s in self.vocabulary]
         size = len(ids)
@@ -138,22 +142,22 @@ class WordBpe:
             offer(left)
             if before[left] >= 0:
                 offer(before[left])
-        return tuple(i for i in ids if i >= 0)
+        return packed([i for i in ids if i >= 0])
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of a piece without white space, as little-endian unsigned 32-bit integers."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(packed([self.special[part]]))
             elif part and self.plain_words and max(part) < FIRST_UNCOMMON:
                 for word in self.plain_words.findall(part.lower()):
-                    ids.extend(self.words[word if word.isascii() and word.isprintable() else byte_letters(word)])
+                    ids.append(self.words[word if word.isascii() and word.isprintable() else byte_letters(word)])
             elif part:
                 text = self.normalizer.normalize_str(part) if self.normalizer else part
                 for word, _ in self.cutter.pre_tokenize_str(text):
-                    ids.extend(self.words[word])
-        return np.array(ids, "<u4").tobytes()
+                    ids.append(self.words[word])
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a whole text; null and empty texts have none."""
@@ -162,15 +166,17 @@ class WordBpe:
         pieces = NOT_WHITE.findall(text) if CONTROL_SEPARATORS.search(text) else text.split()
         return b"".join(map(self.pieces.__getitem__, pieces))
 
-    def decode(self, ids: bytes | None) -> str:
-        """The ids' strings joined by spaces, special tokens included."""
-        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+def token_strings(path: str) -> dict[int, str]:
+    """The string of each id of a tokenizer file, special tokens included."""
+    with open(path, encoding="utf-8") as source:
+        spec = json.load(source)
+    return {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
-@lru_cache(maxsize=2)
-def load_bpe(path: str) -> WordBpe:
-    """The encoder of a file, loaded once in each Python process."""
-    return WordBpe(path)
+def decode(ids: bytes | None, strings: dict[int, str]) -> str:
+    """The strings of packed ids, joined by spaces as for files without a decoder."""
+    return " ".join(map(strings.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
 
 
 def _encoder(path: str):
-    encode = load_bpe(path).encode
+    encode = loaded(WordBpe, path).encode
     return lambda key, text: (key, encode(text))
 
 
@@ -196,5 +202,5 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, key: str = "doc_id") ->
 
 
 def _decoder(path: str):
-    decode = load_bpe(path).decode
-    return lambda key, ids: (key, ids, decode(ids))
+    strings = loaded(token_strings, path)
+    return lambda key, ids: (key, ids, decode(ids, strings))

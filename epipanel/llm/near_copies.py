@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import groups, map_batches, map_rows, work_table
+from .batches import groups, loaded, map_batches, map_rows, work_table
 from .bpe import Remembered
 from .columns import broadcast_if_small
 from .components import connected_components
@@ -35,7 +35,6 @@ COORDINATES = 128
 BAND_ROWS = 4
 BLOCK_NODES = 256
 
-WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest)
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 2 * COORDINATES, np.uint64)
 FACTORS = SEEDS | np.uint64(1)
 
@@ -50,7 +49,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words between ASCII white space, A-Z lower-cased."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(loaded(Remembered, xxhash.xxh3_64_intdigest).__getitem__, words), np.uint64, len(words))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -15,10 +15,8 @@ from __future__ import annotations
 import json
 import re
 import string
-import struct
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .batches import map_batches, one_per_task, read_file, slices, work_table, write_file
-from .bpe import Remembered, byte_letters
+from .batches import loaded, map_batches, one_per_task, read_file, slices, work_table, write_file
+from .bpe import Remembered, byte_letters, packed
 
 SHARD_TOKENS = 8_000_000
 MAGIC = "token-shard-1"
+SPACE_LETTER = byte_letters(" ")
 
 
 class WaveletMatrix:
@@ -47,9 +46,10 @@ class WaveletMatrix:
     def planes_of(values: np.ndarray, bits: int) -> Iterator[np.ndarray]:
         """Packed bits of each plane, highest digit first."""
         for level in range(bits - 1, -1, -1):
-            digit = (values >> level) & 1 == 1
+            digit = values & values.dtype.type(1 << level) != 0
             yield np.packbits(digit, bitorder="little")
-            values = np.concatenate((values[~digit], values[digit]))
+            if level:
+                values = np.concatenate((values[~digit], values[digit]))
 
     def ones(self, level: int, end: int) -> int:
         """Set bits of a plane before position ``end``."""
@@ -162,7 +162,7 @@ class PieceEncoder:
         self.divisible = (
             cutter.get("type") == "ByteLevel" and cutter["use_regex"] and not cutter["add_prefix_space"] and not spec["normalizer"]
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]))
-        self.pieces = Remembered(self.encode_piece, 400_000)
+        self.pieces = Remembered(self.encode_piece, 200_000)
         self.first_words = Remembered(self.word, 50_000)
         self.marks = Remembered(self.whole, 50_000)
 
@@ -184,8 +184,8 @@ class PieceEncoder:
 
     def word(self, word: str) -> bytes:
         """Packed ids of letters with or without a space before them, which are never cut."""
-        ids = [token.id for token in self.library.model.tokenize(byte_letters(word))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        written = word if word.isascii() else byte_letters(word)
+        return packed([token.id for token in self.library.model.tokenize(written.replace(" ", SPACE_LETTER))])
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text; null counts as empty."""
@@ -209,12 +209,6 @@ class PieceEncoder:
         return self.whole(head) + b"".join(map(self.pieces.__getitem__, runs[1:]))
 
 
-@lru_cache(maxsize=2)
-def load_encoder(path: str) -> PieceEncoder:
-    """The encoder of a file, loaded once in each Python process."""
-    return PieceEncoder(path)
-
-
 MANIFEST = "part int, shard int, path string, documents bigint, tokens bigint"
 
 
@@ -234,7 +228,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, tokenizer_path: str, end_
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, part, shard = load_encoder(tokenizer_path).encode, TaskContext.get().partitionId(), 0
+        encode, part, shard = loaded(PieceEncoder, tokenizer_path).encode, TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         keys, packed, size = [], [], 0
 
