@@ -58,8 +58,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (packed), their number, and the text they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    decoded = bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"), with_decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 

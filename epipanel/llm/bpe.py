@@ -73,7 +73,7 @@ class Remembered(dict):
     come back, and the others go when it is full once more.
     """
 
-    def __init__(self, compute, limit: int = 100_000):
+    def __init__(self, compute, limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -101,6 +101,7 @@ class WordBpe:
         model = spec["model"]
         if model["type"] != "BPE" or model.get("continuing_subword_prefix") or model.get("byte_fallback") or spec["decoder"]:
             raise ValueError("only BPE files without prefixes, byte fallback and decoder are supported")
+        self.strings = token_strings(path)
         library = Tokenizer.from_file(path)
         self.normalizer, self.cutter = library.normalizer, library.pre_tokenizer
         self.plain_words = plain_word_pattern(spec)
@@ -179,19 +180,23 @@ def decode(ids: bytes | None, strings: dict[int, str]) -> str:
     return " ".join(map(strings.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids`` of every whole text.
+def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", with_decoded: bool = False) -> DataFrame:
+    """``key`` and ``ids`` of every whole text, and with ``with_decoded`` the text that the ids decode to.
 
     ``ids`` is binary: little-endian unsigned 32-bit token ids.  A null, empty
     or blank text has no ids (an empty value).  Every input row gives one
     row, repeated keys included; other columns are ignored.
     """
     key_type = docs.schema[key].dataType.simpleString()
-    return map_rows(docs.select(key, text), lambda: _encoder(tokenizer_path), f"`{key}` {key_type}, ids binary")
+    schema = f"`{key}` {key_type}, ids binary" + ", decoded string" * with_decoded
+    return map_rows(docs.select(key, text), lambda: _encoder(tokenizer_path, with_decoded), schema)
 
 
-def _encoder(path: str):
-    encode = loaded(WordBpe, path).encode
+def _encoder(path: str, with_decoded: bool):
+    tokenizer = loaded(WordBpe, path)
+    encode, strings = tokenizer.encode, tokenizer.strings
+    if with_decoded:
+        return lambda key, text: (key, ids := encode(text), decode(ids, strings))
     return lambda key, text: (key, encode(text))
 
 

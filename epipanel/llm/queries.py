@@ -96,6 +96,6 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded: number of ids, and digests of ids and decoded text."""
     path = tokenizer_path or tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, tables_dir, "documents"), path), path)
+    decoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), path, with_decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
