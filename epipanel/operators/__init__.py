@@ -25,7 +25,6 @@ from .cleaning import (
     window_reason,
 )
 from .combine import (
-    broadcast_small,
     complete_case_join,
     natural_outer_join,
     outer_enrich,
@@ -36,7 +35,6 @@ from .ordered import date_spine, forward_fill, last_k, latest_per_key, order_buc
 
 __all__ = [
     "aggregate_by_spec",
-    "broadcast_small",
     "check_window",
     "complete_case_join",
     "date_spine",

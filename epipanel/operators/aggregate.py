@@ -63,8 +63,12 @@ def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str
     """One grouping driven by a ``{column: 'sum' | 'mean' | 'last'}`` spec.
 
     ``last`` needs ``order``, an explicit order column, because a table has
-    no row order of its own.
+    no row order of its own.  Unknown columns and aggregates are rejected
+    before anything is read.
     """
+    unknown = [c for c in (*keys, *spec) if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {', '.join(unknown)}")
     exprs = []
     for col, how in spec.items():
         if how == "last":

@@ -47,8 +47,8 @@ def filter_in(df: DataFrame, col, allowed) -> DataFrame:
     """
     if isinstance(allowed, DataFrame):
         (key,) = allowed.columns
-        values = allowed.where(F.col(key).isNotNull()).distinct()
-        return df.join(values, as_column(col) == values[key], "left_semi")
+        values = allowed.select(F.col(key).alias("_allowed")).where("_allowed is not null").distinct()
+        return df.join(values, as_column(col) == F.col("_allowed"), "left_semi")
     return df.where(as_column(col).isin(list(allowed)))
 
 

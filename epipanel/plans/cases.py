@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from ..catalog import CASE_COUNTS, PERIOD_START, PERIOD_STOP
 from ..functions.numeric import nan_to_null, safe_ratio
-from ..operators.aggregate import mean_skipping_missing, sum_or_zero
+from ..operators.aggregate import aggregate_by_spec, mean_skipping_missing, sum_or_zero
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, current_lines
 
+ROLLUP_KEYS = ("country_region", "province_state", "report_date")
+ROLLUP_AGGREGATES = {**dict.fromkeys(("active", "deaths", "confirmed", "recovered"), "sum"), "lat": "mean", "long_": "mean", "last_update": "last"}
+
 
 def map_country_codes(lines: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``country_code`` by exact name; ``how='inner'`` drops unmapped lines.
@@ -46,6 +49,17 @@ def country_day_cases(spark: SparkSession, tables_dir: str, start: str = PERIOD_
     return build_country_day_cases(current_lines(reports, start, stop), lookup)
 
 
+def province_day_rollup(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP,
+                        keys=ROLLUP_KEYS, aggregates=ROLLUP_AGGREGATES) -> DataFrame:
+    """Current report lines grouped by declared keys, each declared column by its own aggregate.
+
+    ``aggregates`` maps columns to ``sum``, ``mean`` or ``last`` (the present
+    value with the greatest line number).
+    """
+    lines = current_lines(read_table(spark, tables_dir, "case_reports"), start, stop)
+    return aggregate_by_spec(lines, keys, aggregates, order="line_no")
+
+
 def report_country_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current report line with the code its country name maps to, or null."""
     reports = read_table(spark, tables_dir, "case_reports")
@@ -283,3 +297,15 @@ ordered AS (
 SELECT country_region, province_state, admin2, report_date, previous_date, previous_confirmed, confirmed
 FROM ordered WHERE confirmed < previous_confirmed
 """
+
+PROVINCE_DAY_ROLLUP_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT country_region, province_state, report_date,
+       coalesce(sum(active) FILTER (NOT isnan(active)), 0) AS active, coalesce(sum(deaths) FILTER (NOT isnan(deaths)), 0) AS deaths,
+       coalesce(sum(confirmed) FILTER (NOT isnan(confirmed)), 0) AS confirmed,
+       coalesce(sum(recovered) FILTER (NOT isnan(recovered)), 0) AS recovered,
+       avg(lat::DOUBLE) FILTER (NOT isnan(lat)) AS lat, avg(long_::DOUBLE) FILTER (NOT isnan(long_)) AS long_,
+       arg_max(last_update, line_no) FILTER (last_update IS NOT NULL) AS last_update
+FROM current_lines WHERE report_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_STOP}'
+GROUP BY ALL
+"""

@@ -53,8 +53,7 @@ def build_forecast(series: DataFrame, holdout_from: str = HOLDOUT_FROM) -> DataF
     train = features.transform(examples.where((F.col("target_week") < cut) & F.col("actual").isNotNull()))
     test = examples.where(F.col("target_week") >= cut)
     if train.isEmpty():
-        # Nothing to learn from: predict that next week repeats this week.
-        return test.select("region", "target_week", F.col("lag0").alias("predicted_wili"))
+        raise ValueError(f"no weeks before {holdout_from} to learn from")
     model = LinearRegression(featuresCol="features", labelCol="actual", predictionCol="predicted_wili",
                              regParam=1e-6, elasticNetParam=0.0).fit(train)
     return model.transform(features.transform(test)).select("region", "target_week", "predicted_wili")

@@ -75,23 +75,23 @@ def build_hosp_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
     return out.select(*HOSP_COLUMNS, *(["issue", "fetched_at"] if keep_order else []))
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usable_records(read_table(spark, tables_dir, "feed_payloads"))
+def _records(spark: SparkSession, tables_dir: str, endpoint: str | None = None) -> DataFrame:
+    return usable_records(read_table(spark, tables_dir, "feed_payloads"), endpoint)
 
 
 def ili_region_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every illness-visit record as a region-week row, revisions included."""
-    return build_illness_rows(_records(spark, tables_dir))
+    return build_illness_rows(_records(spark, tables_dir, "ili"))
 
 
 def ili_region_week_sunday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Illness rows dated by the Sunday that starts each epidemiological week."""
-    return build_illness_rows(_records(spark, tables_dir), week_start=week_start_sunday)
+    return build_illness_rows(_records(spark, tables_dir, "ili"), week_start=week_start_sunday)
 
 
 def hosp_location_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hospitalisation-rate record as a location-week row, revisions included."""
-    return build_hosp_rows(_records(spark, tables_dir))
+    return build_hosp_rows(_records(spark, tables_dir, "hosp"))
 
 
 def feed_record_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _state_filter(col: Column) -> Column:
 
 def ili_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and epiweek: records, distinct issues, first/last issue and wili."""
-    rows = build_illness_rows(_records(spark, tables_dir), keep_order=True)
+    rows = build_illness_rows(_records(spark, tables_dir, "ili"), keep_order=True)
     # Records without an issue take part in counts but never in first/last.
     first_key = F.when(F.col("issue").isNotNull(), F.struct(*[F.col(c) for c in ORDER_FIELDS]))
     return rows.groupBy("region", "epiweek").agg(

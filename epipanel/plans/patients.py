@@ -48,7 +48,7 @@ def build_patient_estimates(rates: DataFrame, pop: DataFrame, matched_only: bool
 
 
 def _inputs(spark: SparkSession, tables_dir: str, keep_order: bool = False):
-    rates = build_hosp_rows(usable_records(read_table(spark, tables_dir, "feed_payloads")), keep_order=keep_order)
+    rates = build_hosp_rows(usable_records(read_table(spark, tables_dir, "feed_payloads"), "hosp"), keep_order=keep_order)
     pop = build_state_population_latest(read_table(spark, tables_dir, "state_population"))
     return rates, pop
 

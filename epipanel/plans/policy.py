@@ -19,9 +19,12 @@ from ..sources.tables import read_table
 
 
 def windowed_policy(policy: DataFrame, start, stop) -> DataFrame:
-    """Policy lines whose ``yyyyMMdd`` day lies in the window; ``date`` becomes a date."""
-    rows = policy.withColumn("date", compact_date("date"))
-    return rows.where(F.col("date").between(F.lit(start).cast("date"), F.lit(stop).cast("date")))
+    """Policy lines whose ``yyyyMMdd`` day lies in the window; ``date`` becomes a date.
+
+    The stored number is compared, so the scan itself skips other days.
+    """
+    first, last = (int(str(day)[:10].replace("-", "")) for day in (start, stop))
+    return policy.where(F.col("date").between(first, last)).withColumn("date", compact_date("date"))
 
 
 def fill_measures(policy: DataFrame, by_jurisdiction: bool = False,

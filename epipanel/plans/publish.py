@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import PANEL_COLUMNS, PERIOD_START, PERIOD_STOP
@@ -89,19 +89,30 @@ def panel_document_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     return docs
 
 
+def record_version() -> Column:
+    """A document version that ranks records of an id by issue, then fetch time, then payload.
+
+    Issue and fetch second fill the upper digits, so versions stay valid when
+    later payloads are added; the last 14 bits number what is left equal.
+    """
+    second = F.unix_seconds(F.col("fetched_at").cast("timestamp"))
+    equal = Window.partitionBy("_id", "issue", second).orderBy("fetched_at", "payload_id")
+    return F.coalesce("issue", F.lit(0)).cast("long") * (1 << 45) + second * (1 << 14) + F.row_number().over(equal)
+
+
 def bulk_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      index: str = "flu_a") -> DataFrame:
     """Send every illness row to the index in bulk and report actions, documents and errors.
 
-    Each row becomes an action keyed by ``id_`` (versioned by issue); the
+    Each row becomes an action keyed by ``id_`` (versioned by its place in the issue order); the
     stored document of an id is its latest record under the issue order,
     whatever order the actions were written in.
     """
     out_dir = out_dir or new_run_dir(spark, f"bulk-{index}")
-    rows = build_illness_rows(usable_records(read_table(spark, tables_dir, "feed_payloads")), keep_order=True)
+    rows = build_illness_rows(usable_records(read_table(spark, tables_dir, "feed_payloads"), "ili"), keep_order=True)
     order_cols = ["issue", "fetched_at", "payload_id"]
     docs = to_documents(rows, drop=order_cols, keep=order_cols)
-    write_bulk(docs, index, f"{out_dir}/bulk", version=F.col("issue"))
+    write_bulk(docs, index, f"{out_dir}/bulk", version=record_version())
     index_documents(docs, f"{out_dir}/index", order=newest_first())
     stored = read_keyed_table(spark, f"{out_dir}/index")
     counts = (rows.select(F.lit(1).alias("_action"), F.col("id_").alias("_id"), F.lit(0).alias("_doc"))

@@ -59,7 +59,7 @@ def last_covering_run(period: Column, first_run: str, last_run: str, step_days:
 def weekly_refresh_replay(spark: SparkSession, tables_dir: str, first_run: str = "2020-06-08",
                           last_run: str = "2023-03-27", lookback_weeks: int = WEEKLY_LOOKBACK_WEEKS) -> DataFrame:
     """Final illness table after weekly runs from ``first_run`` to ``last_run`` (Mondays)."""
-    rows = build_illness_rows(usable_records(read_table(spark, tables_dir, "feed_payloads")), keep_order=True)
+    rows = build_illness_rows(usable_records(read_table(spark, tables_dir, "feed_payloads"), "ili"), keep_order=True)
     run = last_covering_run(F.to_date("timestamp"), first_run, last_run, 7, 7 * lookback_weeks)
     visible = rows.withColumn("_run", run).where(
         F.col("_run").isNotNull() & (F.col("fetched_at") < F.col("_run").cast("timestamp_ntz"))

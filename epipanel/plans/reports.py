@@ -8,12 +8,15 @@ landed copy of each of its lines.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import hours_between, report_date_from_file_name
 from ..operators.ordered import latest_per_key
 from ..sources.tables import read_table
+from ..sources.text_files import snapshot_file_name
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -29,6 +32,11 @@ def current_lines(reports: DataFrame, start=None, stop=None) -> DataFrame:
     Exact repeats are one row.  With ``start``/``stop`` only report files
     dated inside the window are kept, before anything is shuffled.
     """
+    if start is not None and stop is not None:
+        # The same window as file names, which the scan can compare.
+        first, last = (_dt.date.fromisoformat(str(day)[:10]) for day in (start, stop))
+        days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        reports = reports.where(F.col("file_name").isin([snapshot_file_name(day) for day in days]))
     lines = with_report_date(reports)
     if start is not None:
         lines = lines.where(F.col("report_date") >= F.lit(start).cast("date"))

@@ -47,7 +47,8 @@ RECORD_FIELDS = (
     ("rate_age_4", "double"),
     ("rate_overall", "double"),
 )
-RECORDS_TYPE = "array<struct<" + ",".join(f"{n}:{t}" for n, t in RECORD_FIELDS) + ">>"
+# Read as text and cast one by one, so an odd number never costs more than its own field.
+RECORDS_TYPE = "array<struct<" + ",".join(f"{n}:string" for n, _ in RECORD_FIELDS) + ">>"
 
 ILI_FIELDS = ("epiweek", "lag", "num_ili", "num_patients", "num_providers", "wili", "ili")
 HOSP_FIELDS = ("epiweek", "lag", "rate_age_0", "rate_age_1", "rate_age_2", "rate_age_3", "rate_age_4", "rate_overall")
@@ -73,7 +74,18 @@ def payload_status(http_status: Column, is_object: Column, records: Column) -> C
     )
 
 
-ENVELOPE_TYPE = "struct<epidata:" + RECORDS_TYPE + ", _corrupt_body:string>"
+ENVELOPE_TYPE = "struct<body:struct<epidata:" + RECORDS_TYPE + ">, _corrupt_body:string>"
+
+
+def record_value(text: Column, type_name: str) -> Column:
+    """A record field as its type; ``12.0`` is the whole number 12, and text that is no such value is null."""
+    if type_name == "string":
+        return text
+    number = text.try_cast("double")
+    if type_name == "double":
+        return number
+    whole = F.when(number == F.floor(number), number.try_cast(type_name))
+    return F.coalesce(text.try_cast(type_name), whole)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -84,18 +96,20 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     JSON object when it parses as one: HTML error pages, bodies cut short,
     and top-level arrays or scalars land in the corrupt-record field.
     """
-    envelope = F.from_json("body", ENVELOPE_TYPE, {"columnNameOfCorruptRecord": "_corrupt_body"})
+    # Inside another object, text after the body is a syntax error.
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
+    envelope = F.from_json(wrapped, ENVELOPE_TYPE, {"columnNameOfCorruptRecord": "_corrupt_body"})
     parsed = payloads.withColumn("_env", envelope)
-    is_object = F.col("_env").isNotNull() & F.col("_env._corrupt_body").isNull()
-    records = F.when(is_object, F.col("_env.epidata"))
+    is_object = F.col("_env.body").isNotNull() & F.col("_env._corrupt_body").isNull()
+    records = F.when(is_object, F.col("_env.body.epidata"))
     status = payload_status(F.col("http_status"), is_object, records)
     out = parsed.withColumn("status", status)
     ok = F.col("status") == "ok"
     return out.select(
         *payloads.columns,
         "status",
-        F.when(ok, F.col("_env.epidata")).alias("records"),
-        F.when(ok, F.size("_env.epidata")).otherwise(F.lit(0)).cast("long").alias("record_count"),
+        F.when(ok, F.col("_env.body.epidata")).alias("records"),
+        F.when(ok, F.size("_env.body.epidata")).otherwise(F.lit(0)).cast("long").alias("record_count"),
     )
 
 
@@ -104,17 +118,24 @@ def unwrap_records(parsed: DataFrame) -> DataFrame:
 
     Keeps the payload's id, endpoint and fetch time and adds ``position``,
     the 0-based index in the array; record fields become top-level columns.
-    ``records`` is null for every payload that is not usable, and exploding
-    null gives no rows, so no filter is needed (a filter on the status would
-    be pushed below the parse and repeat it).
+    The outer explode keeps Spark from filtering on the parsed array, which
+    would parse every body again.
     """
-    exploded = parsed.select("payload_id", "endpoint", "fetched_at", F.posexplode("records").alias("position", "rec"))
-    return exploded.select("payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), "rec.*")
+    exploded = parsed.select("payload_id", "endpoint", "fetched_at", F.posexplode_outer("records").alias("position", "rec"))
+    fields = [record_value(F.col(f"rec.{name}"), kind).alias(name) for name, kind in RECORD_FIELDS]
+    return exploded.where("position is not null").select(
+        "payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), *fields)
 
 
-def usable_records(payloads: DataFrame) -> DataFrame:
-    """Records of every usable payload, each stored payload counted once."""
-    return unwrap_records(parse_payloads(distinct_payloads(payloads)))
+def usable_records(payloads: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """Records of every usable payload (of one endpoint), each stored payload counted once.
+
+    Failed responses and other endpoints are left out at the scan.
+    """
+    wanted = payloads.where("http_status = 200")
+    if endpoint is not None:
+        wanted = wanted.where(F.col("endpoint") == endpoint)
+    return unwrap_records(parse_payloads(distinct_payloads(wanted)))
 
 
 def record_place(endpoint="endpoint") -> Column:

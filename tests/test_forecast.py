@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from epipanel.plans.forecast import build_forecast, forecast_examples, weekly_series
 from epipanel.plans.jobs import ili_region_week_job
 
@@ -23,10 +25,10 @@ def test_forecast_beats_persistence_on_held_out_weeks(spark, medium_dir):
     assert predicted.count() == predicted.select("region", "target_week").distinct().count()
 
 
-def test_forecast_without_training_rows_repeats_the_last_week(spark):
+def test_forecast_without_training_rows_is_an_error(spark):
     import datetime as dt
 
     rows = [("US-CA", dt.date(2022, 7, 4) + dt.timedelta(weeks=i), float(i)) for i in range(4)]
     series = spark.createDataFrame(rows, "region string, week date, wili double")
-    got = {r["target_week"]: r["predicted_wili"] for r in build_forecast(series).collect()}
-    assert got == {dt.date(2022, 7, 25): 2.0, dt.date(2022, 8, 1): 3.0}
+    with pytest.raises(ValueError, match="to learn from"):
+        build_forecast(series)
