@@ -34,6 +34,7 @@ SIMILARITY_PERCENT = 80
 COORDINATES = 128
 BAND_ROWS = 4
 BLOCK_NODES = 256
+HASHED_WORDS = 50_000
 
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 2 * COORDINATES, np.uint64)
 FACTORS = SEEDS | np.uint64(1)
@@ -49,7 +50,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words between ASCII white space, A-Z lower-cased."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(loaded(Remembered, xxhash.xxh3_64_intdigest).__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(loaded(Remembered, xxhash.xxh3_64_intdigest, HASHED_WORDS).__getitem__, words), np.uint64, len(words))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
