@@ -73,7 +73,7 @@ class Remembered(dict):
     come back, and the others go when it is full once more.
     """
 
-    def __init__(self, compute, limit: int = 200_000):
+    def __init__(self, compute, limit: int = 150_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
