@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -80,3 +80,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if is_local(path):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def work_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the work root and read it back.
+
+    Later steps read the stored rows instead of computing them again, also
+    after an executor is lost.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

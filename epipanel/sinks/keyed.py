@@ -3,8 +3,9 @@
 A repeated id replaces the whole row, new ids are added and nothing is ever
 deleted.  The table is partitioned by a column the key determines (the day
 of a place-day id), so an upsert only rewrites the partitions its batch
-touches: the batch is merged with those partitions' current rows, staged in
-the shared work folder, and written back with dynamic partition overwrite.
+touches: the batch is merged with those partitions' current rows and written
+back with dynamic partition overwrite, which replaces the old files only when
+all new ones are complete.
 One writer per table is assumed; there is no transaction log.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import latest_per_key
-from ..session import new_run_dir
+from ..session import work_table
 
 
 def _keys(key) -> list[str]:
@@ -72,8 +73,8 @@ def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str]
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of one partition value together, so each table partition gets one file per write."""
-    return df.repartition(*partition_by) if partition_by else df
+    """Rows of one partition value together, so a table partition gets few files; large ones are split over tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequence[str] = (),
@@ -95,11 +96,8 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
     batch = reject_null_keys(df.withColumns({p: F.col(p).cast("string") for p in partition_by}), keys)
     if order is not None:
         batch = latest_per_key(batch, keys, list(order))
-    # Materialise the batch once: the emptiness check and the merge then read
-    # files instead of recomputing the batch's lineage.
-    batch_dir = new_run_dir(spark, "batch")
-    batch.write.mode("overwrite").parquet(batch_dir)
-    batch = read_keyed_table(spark, batch_dir, partition_by).select(*batch.columns)
+    # The emptiness check and the merge read the stored batch instead of computing it again.
+    batch = work_table(batch, "batch")
     if batch.isEmpty():
         return False
     if not table_exists(spark, path):
@@ -113,14 +111,9 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
         merged = latest_per_key(current.unionByName(batch.select(*current.columns)), keys, list(order))
     else:
         merged = upsert_by_key(current, batch.select(*current.columns), keys)
-    staging = new_run_dir(spark, "staging")
-    # Stage the merged rows (a path cannot be overwritten while it is read),
-    # then replace only the touched partitions.
-    merged.write.mode("overwrite").parquet(staging)
-    staged = _clustered(spark.read.parquet(staging).select(*current.columns), partition_by)
-    with_mode = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        with_mode.partitionBy(*partition_by).parquet(path)
-    else:
-        with_mode.parquet(path)
+    if not partition_by:
+        # Overwriting a table without partitions removes its files first, so they must not be read any more.
+        merged = work_table(merged, "staging")
+    (_clustered(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
     return True

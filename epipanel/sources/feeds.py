@@ -53,7 +53,8 @@ RECORDS_TYPE = "array<struct<" + ",".join(f"{n}:string" for n, _ in RECORD_FIELD
 ILI_FIELDS = ("epiweek", "lag", "num_ili", "num_patients", "num_providers", "wili", "ili")
 HOSP_FIELDS = ("epiweek", "lag", "rate_age_0", "rate_age_1", "rate_age_2", "rate_age_3", "rate_age_4", "rate_overall")
 
-PAYLOAD_COLUMNS = ("payload_id", "endpoint", "request_url", "fetched_at", "http_status", "body")
+PAYLOAD_TYPE = ("payload_id bigint, endpoint string, request_url string, fetched_at timestamp_ntz, "
+                "http_status int, body string")
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -209,6 +210,4 @@ def fetch_payloads(requests: DataFrame, transport: Callable[[str], tuple[int, st
                 "body": bodies,
             })
 
-    schema = ("payload_id bigint, endpoint string, request_url string, fetched_at timestamp_ntz, "
-              "http_status int, body string")
-    return requests.select("payload_id", "endpoint", "request_url").mapInPandas(fetch, schema)
+    return requests.select("payload_id", "endpoint", "request_url").mapInPandas(fetch, PAYLOAD_TYPE)

@@ -2,54 +2,59 @@
 
 Report files drift: the same columns arrive in different orders on
 different days.  Spark's CSV reader binds a schema by position and applies
-one header to every file, which would silently swap values.  Instead every
-file is read in one scan as wide rows of text, each file's first line is
-found (the smallest row id in the file's first split), and each declared
-column is taken from the position its name has in *that file's* header.
-One plan covers any number of layouts, and nothing but a per-file header
-table (one row per file) is joined back.
+one header to every file, which would silently swap values.  Instead the
+first line of every file is read up front, files with the same header are
+scanned together under that header, and the scans are united by column
+name.  A missing column is found before any row is read, and Spark still
+prunes the columns nobody asked for.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as _dt
 import warnings
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.calendar import report_date_from_file_name
+from ..operators.combine import union_snapshots
 
 # Text that reads as a missing value, as in the feeds' CSV files.
 NULL_TOKENS = ("", "NaN", "NA", "nan")
 
-# Widest header a file may have.
-MAX_COLUMNS = 64
+# Headers read at the same time; each costs one short request to the file system.
+HEADER_READERS = 32
 
-# Most files whose headers are broadcast to every task (one short row each).
-MAX_BROADCAST_FILES = 200_000
 
-
-def _scan_text_rows(spark: SparkSession, paths, max_columns: int) -> DataFrame:
-    schema = ", ".join(f"_c{i} string" for i in range(max_columns))
-    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True)
-           .option("escape", '"').option("mode", "PERMISSIVE").csv(paths))
-    return raw.select(
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"),
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.file_name").alias("_file_name"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
-
-
-def _headers(rows: DataFrame) -> DataFrame:
-    first_split = rows.where(F.col("_block_start") == 0)
-    return first_split.groupBy("_file_path").agg(
-        F.min("_row_id").alias("_header_id"),
-        F.min_by("_cells", "_row_id").alias("_header"),
-    )
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names on the first line of a CSV file, compressed or not (none if the file is empty)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    stream = location.getFileSystem(conf).open(location)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(location)
+        content = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), ()))
+
+
+def header_layouts(spark: SparkSession, paths) -> dict[tuple[str, ...], list[str]]:
+    """The files behind ``paths`` (files, folders or patterns), grouped by header."""
+    files = sorted(unquote(path) for path in spark.read.text(paths).inputFiles())
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for path, header in zip(files, pool.map(lambda path: read_header(spark, path), files)):
+            layouts.setdefault(header, []).append(path)
+    return layouts
 
 
 def typed_value(text: Column, type_name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -63,37 +68,34 @@ def typed_value(text: Column, type_name: str, null_tokens: Sequence[str] = NULL_
 
 
 def read_typed_csv(spark: SparkSession, paths, schema: Mapping[str, str],
-                   null_tokens: Sequence[str] = NULL_TOKENS, max_columns: int = MAX_COLUMNS,
-                   keep_file: bool = False) -> DataFrame:
+                   null_tokens: Sequence[str] = NULL_TOKENS, keep_file: bool = False,
+                   source_order: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read the declared columns of CSV files with headers, bound by header name.
 
     ``schema`` maps column names to Spark type names.  Undeclared columns
     are ignored and file column order never matters.  A declared column
-    missing from a file's header fails the job.  With ``keep_file`` the
-    source file name and path stay as ``_file_name`` and ``_file_path``.
+    missing from a file's header is an error, raised before rows are read.
+    With ``keep_file`` the source file name and path stay as ``_file_name``
+    and ``_file_path``; ``source_order`` names a column to hold each row's
+    place (see ``with_source_order``).  Turn ``multi_line`` off for files
+    whose quoted fields hold no line breaks: large files are then split.
     """
-    rows = _scan_text_rows(spark, paths, max_columns)
-    too_wide = F.element_at(F.col("_header"), max_columns).isNotNull()
-    headers = _headers(rows).withColumn(
-        "_header",
-        F.when(too_wide, F.raise_error(F.lit(f"a header has more than {max_columns} columns"))
-               .cast("array<string>")).otherwise(F.col("_header")),
-    )
-    # The header table has one row per input file, a bound known from the
-    # file listing alone.  Broadcasting it keeps data rows where they were
-    # read; a shuffle join would send each file's rows to one task.
-    if len(rows.inputFiles()) <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    data = rows.join(headers, "_file_path", "inner").where(F.col("_row_id") != F.col("_header_id"))
-    out = []
-    for name, type_name in schema.items():
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        cell = F.when(pos > 0, F.element_at(F.col("_cells"), pos.cast("int"))).otherwise(
-            F.raise_error(F.concat(F.lit(f"declared column {name} missing from header of "), F.col("_file_path")))
-        )
-        out.append(typed_value(cell, type_name, null_tokens).alias(name))
-    extra = [F.col("_file_name"), F.col("_file_path")] if keep_file else []
-    return data.select(*out, *extra)
+    scans = []
+    for header, files in header_layouts(spark, paths).items():
+        missing = [name for name in schema if name not in header]
+        if missing:
+            raise ValueError(f"declared column {', '.join(missing)} missing from header of {files[0]}")
+        # Positions stand in for names that are blank or differ only by case.
+        folded = [name.lower() for name in header]
+        names = [n if n and folded.count(n.lower()) == 1 else f"_column_{i}" for i, n in enumerate(header)]
+        rows = (spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+                .option("header", True).option("multiLine", multi_line).option("escape", '"').csv(files))
+        values = [typed_value(F.col(f"`{names[header.index(name)]}`"), kind, null_tokens).alias(name)
+                  for name, kind in schema.items()]
+        origin = [F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.file_path").alias("_file_path")]
+        scans.append(rows.select(*values, *(origin if keep_file else []), *(scan_position() if source_order else [])))
+    rows = union_snapshots(scans)
+    return number_rows(rows, source_order) if source_order else rows
 
 
 def read_inferred_csv(spark: SparkSession, path) -> DataFrame:
@@ -153,26 +155,34 @@ def read_daily_snapshots(spark: SparkSession, folder: str, start, stop, schema:
     return rows.select(report_date_from_file_name("_file_name").alias("report_date"), *schema.keys())
 
 
-def with_source_order(df: DataFrame) -> DataFrame:
-    """Add ``source_order``: a bigint that sorts rows in file-name order, then file position.
-
-    ``df`` must come straight from a file scan (no shuffle before this
-    call), because the order is taken from the scan: each split's rows keep
-    their position, and splits are ranked by (file name, byte offset).  The
-    per-split table is small (one row per split) and is joined back.
-    """
-    scanned = df.select(
-        "*",
+def scan_position() -> list[Column]:
+    """Columns that tell where a file scan found a row: file, split, and a number that grows within the split."""
+    return [
         F.col("_metadata.file_path").alias("_order_path"),
         F.col("_metadata.file_block_start").alias("_order_block"),
         F.monotonically_increasing_id().alias("_order_row"),
-    )
+    ]
+
+
+def number_rows(scanned: DataFrame, name: str = "source_order") -> DataFrame:
+    """Replace the columns of ``scan_position`` by the row's place among all rows, in file order."""
     splits = scanned.groupBy("_order_path", "_order_block").agg(
         F.min("_order_row").alias("_order_first"), F.count(F.lit(1)).alias("_order_rows"))
+    # One row for each split, so a single task can add up the sizes.
     w = Window.orderBy("_order_path", "_order_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_order_path", "_order_block", "_order_first",
                             F.coalesce(F.sum("_order_rows").over(w), F.lit(0)).alias("_order_offset"))
     joined = scanned.join(offsets, ["_order_path", "_order_block"], "inner")
     order = (F.col("_order_offset") + F.col("_order_row") - F.col("_order_first")).cast("long")
-    return joined.withColumn("source_order", order).drop(
+    return joined.withColumn(name, order).drop(
         "_order_path", "_order_block", "_order_row", "_order_first", "_order_offset")
+
+
+def with_source_order(df: DataFrame) -> DataFrame:
+    """Add ``source_order``: a bigint that sorts rows in file-name order, then file position.
+
+    ``df`` must come straight from a file scan (no shuffle before this
+    call), because the order is taken from the scan: each split's rows keep
+    their position, and splits are ranked by (file name, byte offset).
+    """
+    return number_rows(df.select("*", *scan_position()))

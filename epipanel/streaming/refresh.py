@@ -38,9 +38,11 @@ from ..plans.population import build_country_population_last, build_state_popula
 from ..plans.reports import current_lines
 from ..sinks.keyed import read_keyed_table, table_exists, write_keyed_table
 from ..sinks.quarantine import write_quarantine
-from ..sources.feeds import distinct_payloads, feed_record_rows, parse_payloads, unwrap_records
+from ..sources.feeds import PAYLOAD_TYPE, distinct_payloads, feed_record_rows, parse_payloads, unwrap_records
 from ..sources.tables import read_table
 
+STATE_POPULATION_TYPE = "line_no bigint, state_region string, ages string, year bigint, population double"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -134,10 +136,24 @@ def read_panel(spark: SparkSession, target: str) -> DataFrame:
 
 # Weekly feeds ----------------------------------------------------------------
 
+FETCHED_DAY = "fetched_day"
+
+
+def _no_records(spark: SparkSession) -> DataFrame:
+    """The record columns without any row."""
+    payloads = spark.createDataFrame([], PAYLOAD_TYPE)
+    return unwrap_records(parse_payloads(payloads))
+
+
+def _kept_rows(spark: SparkSession, target: str, partition: str, empty: DataFrame) -> DataFrame:
+    """The rows a stream has written, or ``empty`` while no usable record has arrived."""
+    return read_keyed_table(spark, target, [partition]) if table_exists(spark, target) else empty
+
+
 def _parsed_batch(batch: DataFrame, quarantine_dir: str, batch_id: int) -> DataFrame:
     parsed = parse_payloads(distinct_payloads(batch))
     bad = parsed.where(F.col("status").isin("http_error", "malformed")).drop("records", "record_count")
-    write_quarantine(bad, f"{quarantine_dir}/batch={batch_id}")
+    write_quarantine(bad, f"{quarantine_dir}/batch={batch_id}", replay=True)
     return parsed
 
 
@@ -158,14 +174,16 @@ def illness_batch_handler(spark: SparkSession, work_dir: str, target: str) -> Ba
 
 def read_illness(spark: SparkSession, target: str) -> DataFrame:
     """The illness rows kept by an illness stream."""
-    return read_keyed_table(spark, target, [YEAR]).select(*ILI_TABLE_COLUMNS)
+    return _kept_rows(spark, target, YEAR, build_illness_rows(_no_records(spark))).select(*ILI_TABLE_COLUMNS)
 
 
 def record_batch_handler(spark: SparkSession, work_dir: str, target: str) -> BatchHandler:
     """Handler that unwraps landing payloads into one row per record, each payload once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = feed_record_rows(unwrap_records(_parsed_batch(batch, f"{work_dir}/quarantine", batch_id)))
-        write_keyed_table(records, target, ["payload_id", "position"], ["endpoint"])
+        # Copies of a payload share its fetch time, so a batch rewrites only the days it brings.
+        write_keyed_table(records.withColumn(FETCHED_DAY, F.to_date("fetched_at")), target,
+                          ["payload_id", "position"], [FETCHED_DAY])
 
     return handle
 
@@ -173,7 +191,7 @@ def record_batch_handler(spark: SparkSession, work_dir: str, target: str) -> Bat
 def read_records(spark: SparkSession, target: str) -> DataFrame:
     """The record rows kept by a record stream."""
     cols = ["payload_id", "endpoint", "fetched_at", "position", "place", "epiweek", "issue", "lag", "release_date"]
-    return read_keyed_table(spark, target, ["endpoint"]).select(*cols)
+    return _kept_rows(spark, target, FETCHED_DAY, feed_record_rows(_no_records(spark))).select(*cols)
 
 
 def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, target: str) -> BatchHandler:
@@ -204,6 +222,8 @@ def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, t
         zero_rates.write.mode("overwrite").parquet(f"{work_dir}/zero_rates/batch={batch_id}")
         rates.select("location").distinct().write.mode("overwrite").parquet(f"{places_dir}/batch={batch_id}")
         seen = spark.read.parquet(places_dir).select("location").distinct()
+        if seen.isEmpty():
+            return  # without any rate there are no estimates, zero-filled or not
         unmatched_pop = pop.join(seen, "location", "left_anti")
         from_pop = build_patient_estimates(rates.limit(0), unmatched_pop)
         earlier = spark.read.parquet(f"{work_dir}/zero_rates").drop("batch")
@@ -215,7 +235,9 @@ def patient_batch_handler(spark: SparkSession, tables_dir: str, work_dir: str, t
 
 def read_patient_estimates(spark: SparkSession, target: str, work_dir: str) -> DataFrame:
     """The estimate rows kept by a patient stream, including the zero-filled row."""
-    rows = read_keyed_table(spark, target, [YEAR]).select(*ESTIMATE_TABLE_COLUMNS)
+    pop = build_state_population_latest(spark.createDataFrame([], STATE_POPULATION_TYPE))
+    none = build_patient_estimates(build_hosp_rows(_no_records(spark)), pop)
+    rows = _kept_rows(spark, target, YEAR, none).select(*ESTIMATE_TABLE_COLUMNS)
     zero_dir = f"{work_dir}/zero_row"
     if table_exists(spark, zero_dir):
         rows = rows.unionByName(spark.read.parquet(zero_dir).select(*ESTIMATE_TABLE_COLUMNS))
