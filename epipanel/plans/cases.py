@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..catalog import CASE_COUNTS, PERIOD_START, PERIOD_STOP
+from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, PERIOD_START, PERIOD_STOP
 from ..functions.numeric import nan_to_null, safe_ratio
 from ..operators.aggregate import aggregate_by_spec, mean_skipping_missing, sum_or_zero
 from ..sources.tables import read_table
-from .reports import CURRENT_LINES_CTE, current_lines
+from .reports import CURRENT_LINES_CTE, LINE_KEY, current_lines, windowed_lines
 
 ROLLUP_KEYS = ("country_region", "province_state", "report_date")
 ROLLUP_AGGREGATES = {**dict.fromkeys(("active", "deaths", "confirmed", "recovered"), "sum"), "lat": "mean", "long_": "mean", "last_update": "last"}
@@ -60,6 +60,39 @@ def province_day_rollup(spark: SparkSession, tables_dir: str, start: str = PERIO
     return aggregate_by_spec(lines, keys, aggregates, order="line_no")
 
 
+def case_totals_by_run_lag(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP,
+                           last_lag: int = DAILY_LOOKBACK_DAYS) -> DataFrame:
+    """What the daily run knows of each country's final totals, 0 to ``last_lag`` days after the report date.
+
+    A copy of a line is the known one from the first midnight after it landed
+    until the next copy replaces it.  Counts are first summed over copies
+    known for the same days, so only those sums are repeated for each day.
+    """
+    lines = windowed_lines(read_table(spark, tables_dir, "case_reports"), start, stop)
+    first_lag = F.greatest(F.date_diff(F.col("landed_at").cast("date"), F.col("report_date")) + 1, F.lit(0))
+    next_lag = F.lead("first_lag").over(Window.partitionBy(*LINE_KEY).orderBy("landed_at"))
+    copies = (lines.select(*LINE_KEY, "landed_at", "country_region", "confirmed", "deaths", first_lag.alias("first_lag"))
+              .withColumn("next_lag", next_lag))
+    counts = ("lines", "confirmed", "deaths")
+    alike = (map_country_codes(copies, read_table(spark, tables_dir, "country_lookup"))
+             .groupBy("country_code", "first_lag", "next_lag")
+             .agg(F.count(F.lit(1)).alias("lines"), *[sum_or_zero(c).alias(c) for c in counts[1:]]))
+    # -1 stands for the final totals, which take the copies that nothing replaces.
+    lags = F.filter(F.sequence(F.lit(-1), F.lit(last_lag)), lambda k: F.when(k < 0, F.col("next_lag").isNull()).otherwise(
+        (k >= F.col("first_lag")) & (k < F.coalesce("next_lag", F.lit(last_lag + 1)))))
+    sums = (alike.withColumn("lag_days", F.explode(lags)).groupBy("country_code", "lag_days")
+            .agg(*[F.sum(c).alias(c) for c in counts]))
+    by_lag = F.map_from_entries(F.collect_list(F.struct("lag_days", F.struct(*counts))))  # last_lag + 2 entries at most
+    countries = sums.groupBy("country_code").agg(by_lag.alias("sums")).where(F.map_contains_key("sums", F.lit(-1)))
+    known = countries.select("country_code", "sums", F.explode(F.sequence(F.lit(0), F.lit(last_lag))).alias("lag_days"))
+
+    def at(lag, count):
+        return F.coalesce(F.try_element_at("sums", lag)[count], F.lit(0)).cast("long" if count == "lines" else "double")
+
+    return known.select("country_code", "lag_days", *[at(F.col("lag_days"), c).alias(f"{c}_known") for c in counts],
+                        *[at(F.lit(-1), c).alias(f"{c}_final") for c in counts])
+
+
 def report_country_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current report line with the code its country name maps to, or null."""
     reports = read_table(spark, tables_dir, "case_reports")
@@ -309,3 +342,26 @@ SELECT country_region, province_state, report_date,
 FROM current_lines WHERE report_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_STOP}'
 GROUP BY ALL
 """
+
+CASE_TOTALS_BY_RUN_LAG_SQL = f"""
+WITH copies AS (
+    SELECT DISTINCT file_name, line_no, landed_at, country_region, strptime(left(file_name, 10), '%m-%d-%Y') AS day,
+           CASE WHEN isnan(confirmed) THEN NULL ELSE confirmed END AS confirmed,
+           CASE WHEN isnan(deaths) THEN NULL ELSE deaths END AS deaths
+    FROM case_reports
+    WHERE strptime(left(file_name, 10), '%m-%d-%Y') BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_STOP}'),
+lags AS (SELECT unnest(range({DAILY_LOOKBACK_DAYS + 1}))::INT AS lag_days),
+known AS (
+    SELECT code, lag_days, count(*) AS lines, sum(confirmed) AS confirmed, sum(deaths) AS deaths
+    FROM (SELECT *, row_number() OVER (PARTITION BY lag_days, file_name, line_no ORDER BY landed_at DESC) AS rn
+          FROM copies, lags WHERE landed_at < day + to_days(lag_days)) c
+    JOIN country_lookup ON country_region = name WHERE rn = 1 GROUP BY ALL),
+final AS (
+    SELECT code, count(*) AS lines, sum(confirmed) AS confirmed, sum(deaths) AS deaths
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at DESC) AS rn FROM copies) c
+    JOIN country_lookup ON country_region = name WHERE rn = 1 GROUP BY ALL)
+SELECT f.code AS country_code, l.lag_days, coalesce(k.lines, 0) AS lines_known,
+       coalesce(k.confirmed, 0) AS confirmed_known, coalesce(k.deaths, 0) AS deaths_known,
+       f.lines AS lines_final, coalesce(f.confirmed, 0) AS confirmed_final, coalesce(f.deaths, 0) AS deaths_final
+FROM final f CROSS JOIN lags l LEFT JOIN known k ON k.code = f.code AND k.lag_days = l.lag_days
+"""

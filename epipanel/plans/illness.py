@@ -9,6 +9,8 @@ the higher payload id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from ..sources.feeds import (
     unwrap_records,
     usable_records,
 )
-from ..session import new_run_dir
+from ..session import new_run_dir, work_table
 from ..sinks.quarantine import write_quarantine
 from ..sources.tables import read_table
 from .population import STATE_POPULATION_NEWEST_PER_STATE_SQL, build_state_population_newest
@@ -50,19 +52,21 @@ def oldest_first() -> list[Column]:
             F.col("payload_id").asc_nulls_last()]
 
 
-def build_illness_rows(records: DataFrame, week_start=week_start_date, keep_order: bool = False) -> DataFrame:
+def build_illness_rows(records: DataFrame, week_start=week_start_date, keep_order: bool = False,
+                       more_fields: Sequence[str] = ()) -> DataFrame:
     """Illness-visit rows: ``US-`` + upper-cased region, week start date, region-week id.
 
     ``week_start`` maps an epiweek to its first day (ISO Monday by default,
-    or ``week_start_sunday``).  With ``keep_order`` the ordering fields stay.
+    or ``week_start_sunday``).  With ``keep_order`` the ordering fields stay,
+    and so do the record fields named in ``more_fields``.
     """
     ili = records.where(F.col("endpoint") == "ili")
     region = subdivision_code("region", case="upper")
     ts = iso_text(week_start(F.col("epiweek")))
-    out = ili.select("payload_id", region.alias("region"), *ILI_FIELDS, ts.alias("timestamp"),
-                     *(["issue", "fetched_at"] if keep_order else []))
+    more = [*(["issue", "fetched_at"] if keep_order else []), *[f"`{name}`" for name in more_fields]]
+    out = ili.select("payload_id", region.alias("region"), *ILI_FIELDS, ts.alias("timestamp"), *more)
     out = out.withColumn("id_", record_id("region", "timestamp"))
-    return out.select(*ILI_COLUMNS, *(["issue", "fetched_at"] if keep_order else []))
+    return out.select(*ILI_COLUMNS, *more)
 
 
 def build_hosp_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
@@ -115,7 +119,7 @@ def feed_payload_audit(spark: SparkSession, tables_dir: str, quarantine_dir: str
     The folder is ``quarantine_dir``, or a fresh folder below the work root.
     """
     payloads = read_table(spark, tables_dir, "feed_payloads")
-    audit = build_payload_audit(payloads)
+    audit = work_table(build_payload_audit(payloads), "payload-audit")
     bad = distinct_payloads(payloads).join(audit.where(F.col("status") != "ok").select("payload_id", "status"),
                                            "payload_id", "inner")
     write_quarantine(bad, quarantine_dir or new_run_dir(spark, "payload-quarantine"))

@@ -11,7 +11,7 @@ planner to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import CASE_COUNTS, MEASURE_OUTPUTS, PANEL_COLUMNS, PERIOD_START, PERIOD_STOP
@@ -80,6 +80,33 @@ def country_week_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stringency_growth_lag(spark: SparkSession, tables_dir: str, last_lag: int = 8) -> DataFrame:
+    """Per country, the correlation of weekly stringency with case growth 0 to ``last_lag`` weeks later.
+
+    Growth compares a week's last count with that of the calendar week before.
+    Null with fewer than two pairs, or where either side hardly varies.
+    """
+    weeks = country_week_panel(spark, tables_dir).withColumn("week", F.unix_date("week_monday") / 7)
+    calendar = Window.partitionBy("country_code").orderBy("week")
+    before = F.max("confirmed_end").over(calendar.rangeBetween(-1, -1))
+    grown = weeks.withColumn("growth", F.when(before != 0, F.col("confirmed_end") / before - 1))
+    later = [F.struct(F.lit(k).alias("lag_weeks"), F.max("growth").over(calendar.rangeBetween(k, k)).alias("growth"))
+             for k in range(last_lag + 1)]
+    pairs = (grown.select("country_code", "mean_stringency", F.array(*later).alias("later"))
+             .select("country_code", "mean_stringency", F.inline("later")).where("mean_stringency is not null and growth is not null"))
+
+    def varies(col: str):
+        low, high = F.min(col), F.max(col)
+        return high - low > 1e-6 * F.greatest(F.abs(low), F.abs(high))
+
+    spread = F.stddev_pop("mean_stringency") * F.stddev_pop("growth")
+    correlation = F.try_divide(F.covar_pop("mean_stringency", "growth"), spread)
+    return pairs.groupBy("country_code", "lag_weeks").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.when(varies("mean_stringency") & varies("growth"),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))
+
+
 def panel_completeness(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                        stop: str = PERIOD_STOP) -> DataFrame:
     """Per lookup code: days with cases, with policy, whether population exists, panel days."""
@@ -170,3 +197,18 @@ SELECT c.country_code, c.report_date, n.population,
        CASE WHEN n.population = 0 THEN NULL ELSE c.deaths / n.population * 100000 END AS deaths_per_100k
 FROM cases c JOIN population n USING (country_code)
 """)
+
+STRINGENCY_GROWTH_LAG_SQL = "WITH weeks AS (" + COUNTRY_WEEK_PANEL_SQL + """),
+grown AS (
+    SELECT w.country_code, w.week_monday, w.confirmed_end / nullif(p.confirmed_end, 0) - 1 AS growth
+    FROM weeks w JOIN weeks p ON p.country_code = w.country_code AND p.week_monday + 7 = w.week_monday),
+pairs AS (
+    SELECT w.country_code, k::INT AS lag_weeks, w.mean_stringency AS s, g.growth AS g
+    FROM weeks w CROSS JOIN range(9) lags(k)
+    JOIN grown g ON g.country_code = w.country_code AND g.week_monday = w.week_monday + 7 * k::INT
+    WHERE w.mean_stringency IS NOT NULL AND g.growth IS NOT NULL)
+SELECT country_code, lag_weeks, count(*) AS pairs,
+       CASE WHEN max(s) - min(s) > 1e-6 * greatest(abs(min(s)), abs(max(s)))
+             AND max(g) - min(g) > 1e-6 * greatest(abs(min(g)), abs(max(g))) THEN corr(s, g) END AS correlation
+FROM pairs GROUP BY ALL
+"""

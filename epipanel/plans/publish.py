@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import PANEL_COLUMNS, PERIOD_START, PERIOD_STOP
-from ..session import new_run_dir
+from ..session import new_run_dir, work_table
 from ..sinks.documents import index_documents, to_documents, write_bulk
 from ..sinks.keyed import read_keyed_table, upsert_by_key, write_keyed_table
 from ..sources.feeds import usable_records
@@ -83,7 +83,7 @@ def panel_document_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     one document per id.
     """
     out_dir = out_dir or new_run_dir(spark, "panel-export")
-    docs = to_documents(country_day_panel(spark, tables_dir))
+    docs = work_table(to_documents(country_day_panel(spark, tables_dir)), "panel-documents")
     write_bulk(docs, "country_day_panel", f"{out_dir}/bulk")
     index_documents(docs, f"{out_dir}/index")
     return docs
@@ -109,7 +109,8 @@ def bulk_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     whatever order the actions were written in.
     """
     out_dir = out_dir or new_run_dir(spark, f"bulk-{index}")
-    rows = build_illness_rows(usable_records(read_table(spark, tables_dir, "feed_payloads"), "ili"), keep_order=True)
+    records = usable_records(read_table(spark, tables_dir, "feed_payloads"), "ili")
+    rows = work_table(build_illness_rows(records, keep_order=True), "illness-rows")
     order_cols = ["issue", "fetched_at", "payload_id"]
     docs = to_documents(rows, drop=order_cols, keep=order_cols)
     write_bulk(docs, index, f"{out_dir}/bulk", version=record_version())

@@ -14,7 +14,7 @@ from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import iso_text, lookback_start, report_date_from_file_name, week_monday, week_range, year_week
 from ..functions.text import is_blank
 from ..operators.cleaning import window_reason
-from ..session import new_run_dir
+from ..session import new_run_dir, work_table
 from ..sinks.quarantine import write_quarantine
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, current_lines
@@ -57,29 +57,24 @@ def line_failures(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     return checked.withColumn("reasons", F.when(reasons != "", reasons)).drop("_known")
 
 
-def report_line_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def report_line_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None,
+                           passed_dir: str | None = None) -> DataFrame:
     """Current report lines that fail validation, with every failed rule named.
 
-    The failing lines (all columns and reasons) are written to
-    ``quarantine_dir``, or a fresh folder below the work root;
-    ``passing_lines`` gives the others unchanged.
+    The failing lines (all columns and reasons) are added to
+    ``quarantine_dir``; the others go on unchanged to ``passed_dir``, which
+    they replace.  Both default to fresh folders below the work root.
     """
     reports = read_table(spark, tables_dir, "case_reports")
     lookup = read_table(spark, tables_dir, "country_lookup")
-    checked = line_failures(current_lines(reports), lookup)
+    checked = work_table(line_failures(current_lines(reports), lookup), "checked-lines")
     failing = checked.where(F.col("reasons").isNotNull())
     write_quarantine(failing, quarantine_dir or new_run_dir(spark, "line-quarantine"))
+    passed = checked.where(F.col("reasons").isNull()).drop("reasons")
+    passed.write.mode("overwrite").parquet(passed_dir or f"{new_run_dir(spark, 'passed-lines')}/table")
     return failing.select("file_name", "line_no", "reasons")
 
 
-def passing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current report lines that pass every rule, unchanged."""
-    reports = read_table(spark, tables_dir, "case_reports")
-    lookup = read_table(spark, tables_dir, "country_lookup")
-    lines = current_lines(reports)
-    return line_failures(lines, lookup).where(F.col("reasons").isNull()).select(*lines.columns)
-
-
 def window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct (start, stop) candidate from report rows, checked as a date window.
 

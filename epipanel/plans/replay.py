@@ -36,7 +36,7 @@ from ..sources.tables import read_table
 from .cases import build_country_day_cases
 from .illness import build_illness_rows, newest_first
 from .jobs import ILI_TABLE_COLUMNS
-from .panel import build_country_day_panel
+from .panel import build_country_day_panel, country_day_panel
 from .policy import allowed_codes
 from .population import build_country_population_last
 from .reports import current_lines
@@ -94,3 +94,19 @@ def country_day_refresh_replay(spark: SparkSession, tables_dir: str, first_run:
     cases = build_country_day_cases(lines, lookup)
     pop = build_country_population_last(read_table(spark, tables_dir, "country_population"), lookup)
     return build_country_day_panel(cases, last_complete, pop)
+
+
+def country_day_replay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy measures that differ between the replayed daily refresh and one rebuild over the whole period.
+
+    One row per panel id and measure; an id that only one side has gives a
+    row for each measure.  Differences within rounding do not count.
+    """
+    sides = {"replay": country_day_refresh_replay(spark, tables_dir), "rebuild": country_day_panel(spark, tables_dir)}
+    replayed, rebuilt = (rows.select("id_", F.struct(*MEASURE_OUTPUTS).alias(side)) for side, rows in sides.items())
+    measures = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"replay.{m}").alias("replay_value"), F.col(f"rebuild.{m}").alias("rebuild_value"))
+        for m in MEASURE_OUTPUTS])
+    a, b = F.col("replay_value"), F.col("rebuild_value")
+    same = F.abs(a - b) <= 1e-12 * F.greatest(F.abs(a), F.abs(b))
+    return replayed.join(rebuilt, "id_", "full").select("id_", F.inline(measures)).where(~F.coalesce(same, F.lit(False)))

@@ -26,12 +26,8 @@ def with_report_date(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report_date", report_date_from_file_name("file_name"))
 
 
-def current_lines(reports: DataFrame, start=None, stop=None) -> DataFrame:
-    """One row per (file_name, line_no): the copy with the latest landed_at.
-
-    Exact repeats are one row.  With ``start``/``stop`` only report files
-    dated inside the window are kept, before anything is shuffled.
-    """
+def windowed_lines(reports: DataFrame, start=None, stop=None) -> DataFrame:
+    """Every landed copy of the lines of report files dated in the window, with ``report_date``."""
     if start is not None and stop is not None:
         # The same window as file names, which the scan can compare.
         first, last = (_dt.date.fromisoformat(str(day)[:10]) for day in (start, stop))
@@ -42,7 +38,16 @@ def current_lines(reports: DataFrame, start=None, stop=None) -> DataFrame:
         lines = lines.where(F.col("report_date") >= F.lit(start).cast("date"))
     if stop is not None:
         lines = lines.where(F.col("report_date") <= F.lit(stop).cast("date"))
-    return latest_per_key(lines, LINE_KEY, [F.col("landed_at").desc()])
+    return lines
+
+
+def current_lines(reports: DataFrame, start=None, stop=None) -> DataFrame:
+    """One row per (file_name, line_no): the copy with the latest landed_at.
+
+    Exact repeats are one row.  With ``start``/``stop`` only report files
+    dated inside the window are kept, before anything is shuffled.
+    """
+    return latest_per_key(windowed_lines(reports, start, stop), LINE_KEY, [F.col("landed_at").desc()])
 
 
 def snapshot_as_of(reports: DataFrame, moment) -> DataFrame:

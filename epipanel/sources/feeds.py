@@ -48,7 +48,11 @@ RECORD_FIELDS = (
     ("rate_overall", "double"),
 )
 # Read as text and cast one by one, so an odd number never costs more than its own field.
-RECORDS_TYPE = "array<struct<" + ",".join(f"{n}:string" for n, _ in RECORD_FIELDS) + ">>"
+def envelope_type(fields: Sequence[tuple[str, str]]) -> str:
+    """Type of a payload body inside another object, its record fields as text."""
+    record = ",".join(f"`{name}`:string" for name, _ in fields)
+    return f"struct<body:struct<epidata:array<struct<{record}>>>, _corrupt_body:string>"
+
 
 ILI_FIELDS = ("epiweek", "lag", "num_ili", "num_patients", "num_providers", "wili", "ili")
 HOSP_FIELDS = ("epiweek", "lag", "rate_age_0", "rate_age_1", "rate_age_2", "rate_age_3", "rate_age_4", "rate_overall")
@@ -75,7 +79,22 @@ def payload_status(http_status: Column, is_object: Column, records: Column) -> C
     )
 
 
-ENVELOPE_TYPE = "struct<body:struct<epidata:" + RECORDS_TYPE + ">, _corrupt_body:string>"
+
+def served_fields(payloads: DataFrame) -> tuple[tuple[str, str], ...]:
+    """``RECORD_FIELDS`` and every other field that the payloads' records carry.
+
+    A new field is a whole number or a number if all its values are, else text.
+    """
+    body = F.from_json("body", "struct<epidata:array<map<string,string>>>")
+    records = payloads.where("http_status = 200").select(F.explode(body["epidata"]).alias("record"))
+    fields = records.select(F.explode("record").alias("name", "value")).where(~F.col("name").isin([n for n, _ in RECORD_FIELDS]))
+    known = F.col("value").isNotNull()
+    kinds = fields.groupBy("name").agg(*[
+        F.coalesce(F.every(F.when(known, F.col("value").try_cast(kind).isNotNull())), F.lit(False)).alias(kind)
+        for kind in ("bigint", "double")])
+    found = [(row["name"], "bigint" if row["bigint"] else "double" if row["double"] else "string")
+             for row in kinds.orderBy("name").collect()]  # one row for each field name
+    return (*RECORD_FIELDS, *found)
 
 
 def record_value(text: Column, type_name: str) -> Column:
@@ -89,7 +108,7 @@ def record_value(text: Column, type_name: str) -> Column:
     return F.coalesce(text.try_cast(type_name), whole)
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, fields: Sequence[tuple[str, str]] = RECORD_FIELDS) -> DataFrame:
     """Classify payloads and extract their record arrays in one JSON pass.
 
     Adds ``status`` (see ``payload_status``), ``records`` (the epidata array
@@ -99,7 +118,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     # Inside another object, text after the body is a syntax error.
     wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
-    envelope = F.from_json(wrapped, ENVELOPE_TYPE, {"columnNameOfCorruptRecord": "_corrupt_body"})
+    envelope = F.from_json(wrapped, envelope_type(fields), {"columnNameOfCorruptRecord": "_corrupt_body"})
     parsed = payloads.withColumn("_env", envelope)
     is_object = F.col("_env.body").isNotNull() & F.col("_env._corrupt_body").isNull()
     records = F.when(is_object, F.col("_env.body.epidata"))
@@ -114,7 +133,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_records(parsed: DataFrame) -> DataFrame:
+def unwrap_records(parsed: DataFrame, fields: Sequence[tuple[str, str]] = RECORD_FIELDS) -> DataFrame:
     """One row per element of each usable payload's epidata array.
 
     Keeps the payload's id, endpoint and fetch time and adds ``position``,
@@ -123,9 +142,9 @@ def unwrap_records(parsed: DataFrame) -> DataFrame:
     would parse every body again.
     """
     exploded = parsed.select("payload_id", "endpoint", "fetched_at", F.posexplode_outer("records").alias("position", "rec"))
-    fields = [record_value(F.col(f"rec.{name}"), kind).alias(name) for name, kind in RECORD_FIELDS]
+    values = [record_value(F.col(f"rec.`{name}`"), kind).alias(name) for name, kind in fields]
     return exploded.where("position is not null").select(
-        "payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), *fields)
+        "payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), *values)
 
 
 def usable_records(payloads: DataFrame, endpoint: str | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ def read_typed_csv(spark: SparkSession, paths, schema: Mapping[str, str],
 
 def read_inferred_csv(spark: SparkSession, path) -> DataFrame:
     """Read every column of CSV files with a header, inferring types."""
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+    return spark.read.option("header", True).option("multiLine", True).option("inferSchema", True).option("escape", '"').csv(path)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

@@ -37,6 +37,8 @@ CHECKS = {
                                           population.STATE_POPULATION_NEWEST_PER_STATE_SQL, ()),
     "country_day_panel": (panel.country_day_panel, panel.COUNTRY_DAY_PANEL_SQL, ("location",)),
     "country_week_panel": (panel.country_week_panel, panel.COUNTRY_WEEK_PANEL_SQL, ()),
+    "case_totals_by_run_lag": (cases.case_totals_by_run_lag, cases.CASE_TOTALS_BY_RUN_LAG_SQL, ()),
+    "stringency_growth_lag": (panel.stringency_growth_lag, panel.STRINGENCY_GROWTH_LAG_SQL, ()),
     "panel_completeness": (panel.panel_completeness, panel.PANEL_COMPLETENESS_SQL, ()),
     "cases_per_100k": (panel.cases_per_100k, panel.CASES_PER_100K_SQL, ()),
     "ili_region_week": (illness.ili_region_week, illness.ILI_REGION_WEEK_SQL, ()),

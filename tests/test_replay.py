@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pytest
+
+from epipanel.catalog import MEASURE_OUTPUTS
 from epipanel.plans.illness import build_illness_rows
 from epipanel.plans.jobs import ILI_TABLE_COLUMNS
 from epipanel.plans.panel import country_day_panel
-from epipanel.plans.replay import country_day_refresh_replay, weekly_refresh_replay
+from epipanel.plans.replay import country_day_refresh_replay, country_day_replay_drift, weekly_refresh_replay
 from epipanel.sinks.keyed import upsert_by_key
 from epipanel.sources.feeds import usable_records
 from epipanel.sources.tables import read_table
@@ -46,3 +50,18 @@ def test_daily_replay_equals_run_by_run(spark, small_dir):
     got = country_day_refresh_replay(spark, small_dir, first_run=first, last_run=last)
     cols = got.columns
     assert as_set(got, cols) == as_set(table, cols)
+
+
+def test_replay_drift_holds_the_values_that_differ(spark, small_dir):
+    sides = [{r["id_"]: r for r in df.collect()}
+             for df in (country_day_refresh_replay(spark, small_dir), country_day_panel(spark, small_dir))]
+    want = {}
+    for one in sides[0].keys() | sides[1].keys():
+        for measure in MEASURE_OUTPUTS:
+            a, b = (side[one][measure] if one in side else None for side in sides)
+            if a is None or b is None or not math.isclose(a, b, rel_tol=1e-12):
+                want[one, measure] = (a, b)
+    got = {(r["id_"], r["measure"]): (r["replay_value"], r["rebuild_value"])
+           for r in country_day_replay_drift(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key]) for key in want if None not in want[key])

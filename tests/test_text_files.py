@@ -68,3 +68,24 @@ def test_source_order_follows_file_names_then_lines(spark):
     df = spark.read.option("header", True).csv(f"{folder}/*.csv")
     got = [int(r["line_no"]) for r in with_source_order(df).orderBy("source_order").collect()]
     assert got == list(range(1, 101))
+
+
+def test_wide_and_split_files(spark):
+    folder = new_run_dir(spark, "csv-wide")
+    extra = ",".join(f"x{i}" for i in range(80))
+    rows = "".join(f"{i},{','.join('0' * 80)},Alba\n" for i in range(5000))
+    write(folder, "a.csv", f"line_no,{extra},country_region\n{rows}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        got = read_typed_csv(spark, folder, {"line_no": "bigint", "country_region": "string"}, multi_line=False, source_order="at")
+        assert got.rdd.getNumPartitions() > 1
+        assert [tuple(r) for r in got.orderBy("at").collect()] == [(i, "Alba", i) for i in range(5000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_missing_column_fails_without_rows_or_use(spark):
+    folder = new_run_dir(spark, "csv-header-only")
+    write(folder, "a.csv", "country_region,lat\n")
+    with pytest.raises(ValueError, match="line_no"):
+        read_typed_csv(spark, folder, DECLARED)
