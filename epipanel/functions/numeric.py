@@ -28,3 +28,9 @@ def safe_ratio(numerator, denominator, scale: float = 1.0) -> Column:
     """``numerator / denominator * scale``; null when the denominator is 0."""
     den = as_column(denominator)
     return F.when(den != 0, as_column(numerator) / den * F.lit(float(scale)))
+
+
+def differs(a: Column, b: Column, tolerance: float) -> Column:
+    """True when only one number is present, or they are further apart than ``tolerance`` times the larger one."""
+    apart = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+    return ~a.eqNullSafe(b) & F.coalesce(apart, F.lit(True))

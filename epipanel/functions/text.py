@@ -44,6 +44,11 @@ def geo_point_text(lat, lon) -> Column:
     return F.concat_ws(",", part(lat), part(lon))
 
 
+def stripped(col) -> Column:
+    """Text without white space at its ends, tabs and no-break spaces included."""
+    return F.regexp_replace(as_column(col), r"(?U)^\s+|\s+$", "")
+
+
 def is_blank(col) -> Column:
-    """True when text is empty after trimming white space (Unicode aware)."""
-    return F.regexp_replace(as_column(col), r"(?U)^\s+|\s+$", "") == F.lit("")
+    """True when text is empty or all white space."""
+    return stripped(col) == F.lit("")

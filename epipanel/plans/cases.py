@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, PERIOD_START, PERIOD_STOP
 from ..functions.numeric import nan_to_null, safe_ratio
+from ..functions.text import stripped
 from ..operators.aggregate import aggregate_by_spec, mean_skipping_missing, sum_or_zero
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, LINE_KEY, current_lines, windowed_lines
@@ -117,8 +118,8 @@ def unmapped_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("report_date").alias("first_date"),
         F.max("report_date").alias("last_date"),
     )
-    folded = lookup.groupBy(F.lower(F.trim(F.col("name"))).alias("_folded")).agg(F.min("code").alias("near_code"))
-    return (per_name.withColumn("_folded", F.lower(F.trim(F.col("country_region"))))
+    folded = lookup.groupBy(F.lower(stripped("name")).alias("_folded")).agg(F.min("code").alias("near_code"))
+    return (per_name.withColumn("_folded", F.lower(stripped("country_region")))
             .join(folded, "_folded", "left").drop("_folded"))
 
 
@@ -276,7 +277,8 @@ FROM current_lines c LEFT JOIN country_lookup k ON c.country_region = k.name
 UNMAPPED_COUNTRY_NAMES_SQL = "WITH " + CURRENT_LINES_CTE + """
 SELECT c.country_region, count(*) AS lines, min(report_date) AS first_date, max(report_date) AS last_date,
        (SELECT min(k.code) FROM country_lookup k
-        WHERE lower(trim(k.name)) = lower(trim(c.country_region))) AS near_code
+        WHERE lower(regexp_replace(k.name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+            = lower(regexp_replace(c.country_region, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))) AS near_code
 FROM current_lines c
 WHERE c.country_region NOT IN (SELECT name FROM country_lookup)
 GROUP BY 1

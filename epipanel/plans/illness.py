@@ -209,7 +209,7 @@ def ili_issue_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     gap = F.abs(F.col("wili") - F.col("_final_wili"))
     return paired.groupBy(subdivision_code("_region").alias("region"), "lag").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(gap > 0, 1)).alias("revised"),
+        F.count(F.when(~F.col("wili").eqNullSafe(F.col("_final_wili")), 1)).alias("revised"),
         F.avg(gap).alias("mean_abs_change"),
         F.max(gap).alias("max_abs_change"),
     )
@@ -470,7 +470,7 @@ final AS (
         SELECT *, row_number() OVER (PARTITION BY r, epiweek """ + _LATEST + """) AS rn FROM ili)
     WHERE rn = 1)
 SELECT 'US-' || i.r AS region, i.lag, count(*) AS records,
-       count(*) FILTER (WHERE abs(i.wili - f.final_wili) > 0) AS revised,
+       count(*) FILTER (WHERE i.wili IS DISTINCT FROM f.final_wili) AS revised,
        avg(abs(i.wili - f.final_wili)) AS mean_abs_change, max(abs(i.wili - f.final_wili)) AS max_abs_change
 FROM ili i JOIN final f ON i.r = f.r AND i.epiweek = f.epiweek
 GROUP BY 1, 2

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import MEASURE_INPUTS, PERIOD_START, PERIOD_STOP, POLICY_MEASURES
 from ..functions.calendar import compact_date, week_monday
+from ..functions.numeric import differs
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH, forward_fill, order_bucket
 from ..sources.tables import read_table
 
@@ -125,12 +126,7 @@ def policy_fill_leakage(spark: SparkSession, tables_dir: str, start: str = PERIO
     w = within.select("country_code", "date", *[F.col(m).alias(f"w_{m}") for _, m in POLICY_MEASURES])
     both = a.join(w, ["country_code", "date"], "inner")
 
-    def differs(m: str):
-        x, y = F.col(f"a_{m}"), F.col(f"w_{m}")
-        return F.when(x.isNull() & y.isNull(), F.lit(0)).when(x.isNull() | y.isNull(), F.lit(1)) \
-            .when(F.abs(x - y) > F.lit(tolerance), F.lit(1)).otherwise(F.lit(0))
-
-    changed = sum((differs(m) for _, m in POLICY_MEASURES), F.lit(0))
+    changed = sum((differs(F.col(f"a_{m}"), F.col(f"w_{m}"), tolerance).cast("int") for _, m in POLICY_MEASURES), F.lit(0))
     return both.select("country_code", "date", changed.cast("long").alias("measures_changed"),
                        F.col("a_stringency").alias("stringency_across"),
                        F.col("w_stringency").alias("stringency_within")).where(F.col("measures_changed") > 0)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import PANEL_COLUMNS, PERIOD_START, PERIOD_STOP
+from ..functions.numeric import differs
 from ..session import new_run_dir, work_table
 from ..sinks.documents import index_documents, to_documents, write_bulk
 from ..sinks.keyed import read_keyed_table, upsert_by_key, write_keyed_table
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
 from .illness import ILI_REGION_WEEK_SQL, build_illness_rows, newest_first
-from .jobs import country_day_panel_job
+from .jobs import MONTH, YEAR, country_day_panel_job, with_period
 from .panel import COUNTRY_DAY_PANEL_SQL, country_day_panel, country_day_panel_sql
 
 # The two overlapping windows of the upsert examples: a current table and a
@@ -45,13 +46,17 @@ def country_day_panel_diff(spark: SparkSession, tables_dir: str, old_window=CURR
     both = a.join(b, "id_", "inner")
     numeric = {f.name for f in old.schema.fields if f.dataType.typeName() in ("double", "long", "integer", "float")}
 
-    def differs(c: str):
+    def changed(c: str) -> Column:
         x, y = F.col(f"o_{c}"), F.col(f"n_{c}")
         if c in numeric:
-            return (x.isNull() != y.isNull()) | F.coalesce(F.abs(x - y) > F.lit(tolerance), F.lit(False))
+            return differs(x, y, tolerance)
+        if c == "location":
+            # Averaged coordinates can end in other digits from run to run.
+            parts = [[F.split_part(side, F.lit(","), F.lit(i)).cast("double") for side in (x, y)] for i in (1, 2)]
+            return differs(*parts[0], tolerance) | differs(*parts[1], tolerance)
         return ~x.eqNullSafe(y)
 
-    names = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in cols]))
+    names = F.array_compact(F.array(*[F.when(changed(c), F.lit(c)) for c in cols]))
     return both.select("id_", names.alias("changed")).select(
         "id_", F.size("changed").cast("long").alias("columns_changed"),
         F.array_join("changed", ",").alias("changed_columns")).where(F.col("columns_changed") > 0)
@@ -83,10 +88,11 @@ def panel_document_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     one document per id.
     """
     out_dir = out_dir or new_run_dir(spark, "panel-export")
-    docs = work_table(to_documents(country_day_panel(spark, tables_dir)), "panel-documents")
+    panel = with_period(country_day_panel(spark, tables_dir), MONTH)
+    docs = work_table(to_documents(panel, drop=[MONTH], keep=[MONTH]), "panel-documents")
     write_bulk(docs, "country_day_panel", f"{out_dir}/bulk")
-    index_documents(docs, f"{out_dir}/index")
-    return docs
+    index_documents(docs, f"{out_dir}/index", partition_by=[MONTH])
+    return docs.select("_id", "_source")
 
 
 def record_version() -> Column:
@@ -112,9 +118,9 @@ def bulk_index_write(spark: SparkSession, tables_dir: str, out_dir: str | None =
     records = usable_records(read_table(spark, tables_dir, "feed_payloads"), "ili")
     rows = work_table(build_illness_rows(records, keep_order=True), "illness-rows")
     order_cols = ["issue", "fetched_at", "payload_id"]
-    docs = to_documents(rows, drop=order_cols, keep=order_cols)
+    docs = to_documents(with_period(rows, YEAR), drop=[*order_cols, YEAR], keep=[*order_cols, YEAR])
     write_bulk(docs, index, f"{out_dir}/bulk", version=record_version())
-    index_documents(docs, f"{out_dir}/index", order=newest_first())
+    index_documents(docs, f"{out_dir}/index", order=newest_first(), partition_by=[YEAR])
     stored = read_keyed_table(spark, f"{out_dir}/index")
     counts = (rows.select(F.lit(1).alias("_action"), F.col("id_").alias("_id"), F.lit(0).alias("_doc"))
               .unionByName(stored.select(F.lit(0).alias("_action"), "_id", F.lit(1).alias("_doc"))))
@@ -153,9 +159,12 @@ def _panel_diff_sql() -> str:
     text = {"country_code", "timestamp", "location"}
 
     def differs(c):
+        if c == "location":
+            parts = [[f"split_part({side}.location, ',', {i})::DOUBLE" for side in "on"] for i in (1, 2)]
+            return " OR ".join(f"({a} <> {b} AND abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b})))" for a, b in parts)
         if c in text:
             return f"o.{c} IS DISTINCT FROM n.{c}"
-        return (f"((o.{c} IS NULL) <> (n.{c} IS NULL) OR coalesce(abs(o.{c} - n.{c}) > 1e-9, false))")
+        return (f"((o.{c} IS NULL) <> (n.{c} IS NULL) OR coalesce(abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c})), false))")
 
     changed = "list_filter([" + ", ".join(f"CASE WHEN {differs(c)} THEN '{c}' END" for c in cols) + "], lambda x: x IS NOT NULL)"
     return ("WITH o AS (" + country_day_panel_sql(*CURRENT_WINDOW) + "), n AS (" + country_day_panel_sql(*UPDATE_WINDOW)
