@@ -33,6 +33,20 @@ MAGIC = "token-shard-1"
 SPACE_LETTER = byte_letters(" ")
 
 
+def digit_moves(digit: np.ndarray, block: int = 1 << 16) -> Iterator[tuple[slice, np.ndarray, slice, np.ndarray, slice]]:
+    """How a stable sort by one digit moves values, in blocks that fit the processor's cache.
+
+    Each block comes with the places of its zeros inside it, where they lie
+    after the sort, and the same for its ones.
+    """
+    zero, one = 0, len(digit) - int(np.count_nonzero(digit))
+    for start in range(0, len(digit), block):
+        part = digit[start:start + block]
+        zeros, ones = np.flatnonzero(~part), np.flatnonzero(part)
+        yield slice(start, start + block), zeros, slice(zero, zero + len(zeros)), ones, slice(one, one + len(ones))
+        zero, one = zero + len(zeros), one + len(ones)
+
+
 class WaveletMatrix:
     """A sequence of non-negative integers as planes of bits with rank and select."""
 
@@ -49,7 +63,10 @@ class WaveletMatrix:
             digit = values & values.dtype.type(1 << level) != 0
             yield np.packbits(digit, bitorder="little")
             if level:
-                values = np.concatenate((values[~digit], values[digit]))
+                ordered = np.empty_like(values)
+                for block, zeros, to_zeros, ones, to_ones in digit_moves(digit):
+                    ordered[to_zeros], ordered[to_ones] = values[block].take(zeros), values[block].take(ones)
+                values = ordered
 
     def ones(self, level: int, end: int) -> int:
         """Set bits of a plane before position ``end``."""
@@ -104,12 +121,13 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane up."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
             digit = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
+            values[self.zeros[level]:] |= values.dtype.type(1 << (len(self.planes) - 1 - level))
             above = np.empty_like(values)
-            above[~digit] = values[: self.zeros[level]]
-            above[digit] = values[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            for block, zeros, from_zeros, ones, from_ones in digit_moves(digit):
+                above[block][zeros], above[block][ones] = values[from_zeros], values[from_ones]
             values = above
         return values
 
