@@ -84,7 +84,8 @@ def test_matches_reference_sql(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", ["country_day_panel", "patient_estimates", "ili_region_week_job", "report_line_validation",
-                                  "duplicate_report_lines", "feed_payload_audit", "policy_forward_fill"])
+                                  "duplicate_report_lines", "feed_payload_audit", "policy_forward_fill",
+                                  "case_totals_by_run_lag", "stringency_growth_lag"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql, ignore = CHECKS[name]
     assert_same_rows(fn(spark, odd_dir), sql, odd_dir, ignore=ignore)
