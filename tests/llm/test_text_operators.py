@@ -246,6 +246,27 @@ def test_shared_passages_are_found(spark, odd_docs, no_docs):
     assert {r.doc_id for r in shared_passages.find_shared_passages(spark, odd_docs).collect()} <= {7}
 
 
+def test_passages_of_stock_sentences_are_found(spark):
+    rng = random.Random(16)
+    stock = [words(rng, 15) for _ in range(50)]
+    texts = []
+    for _ in range(150):
+        passage = sum(rng.sample(stock, 4), [])
+        for _ in range(2):
+            around = [sum(rng.sample(stock, 3), []) for _ in range(2)]
+            texts.append(around[0] + words(rng, 3) + passage + words(rng, 3) + around[1])
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], SCHEMA)
+    found = shared_passages.find_shared_passages(spark, docs).collect()
+    assert all(r.source < r.doc_id and r.n_words >= 50 and r.similarity >= 0.8 - 1e-9 for r in found)
+    spans = {}
+    for r in found:
+        spans.setdefault(r.doc_id, []).append((r.start, r.stop))
+        spans.setdefault(r.source, []).append((r.source_start, r.source_stop))
+    for i, text in enumerate(texts):
+        start, stop = len(" ".join(text[:48])) + 1, len(" ".join(text[:108]))
+        assert any(a < stop and b > start for a, b in spans.get(i, [])), i
+
+
 def test_pipeline_keeps_one_clean_copy(spark, medium_dir):
     import corpus_pipeline
 
