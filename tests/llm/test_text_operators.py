@@ -267,6 +267,21 @@ def test_passages_of_stock_sentences_are_found(spark):
         assert any(a < stop and b > start for a, b in spans.get(i, [])), i
 
 
+@pytest.mark.parametrize("size", [6, 40, 300])
+def test_passages_of_long_words_are_found(spark, size):
+    rng = random.Random(17)
+
+    def long_words(count: int) -> list[str]:
+        return [f"{rng.getrandbits(4 * size):0{size}x}" for _ in range(count)]
+
+    passage = long_words(90)
+    fuzzy = [w if i % 12 else "changed" for i, w in enumerate(passage)]
+    texts = [long_words(30) + passage + long_words(30), long_words(50) + fuzzy + long_words(10)]
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], SCHEMA)
+    found = shared_passages.find_shared_passages(spark, docs).collect()
+    assert [(r.doc_id, r.source) for r in found] == [(1, 0)] and found[0].n_words >= 85
+
+
 def test_pipeline_keeps_one_clean_copy(spark, medium_dir):
     import corpus_pipeline
 
