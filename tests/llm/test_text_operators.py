@@ -155,6 +155,13 @@ def test_language_of_odd_texts(spark, odd_docs, no_docs):
     assert language.train(no_docs, label="Lang").languages == []
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"the house and the garden {i}", "en") for i in range(600)] + [(1000 + i, f"das haus und der garten {i}", "de") for i in range(2)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA), label="Lang", max_texts=10)
+    assert model.languages == ["de", "en"]
+    assert np.allclose(np.exp(model.log_prior), [2 / 602, 600 / 602])
+
+
 def test_fingerprints_add_up(spark):
     docs = spark.createDataFrame([("a\nb\nc\nc", "c\na", "b\nc")], "whole string, part string, rest string")
     whole, part, rest = (fingerprints.fingerprint(F.col(c)) for c in docs.columns)
