@@ -162,6 +162,19 @@ def test_rare_languages_are_learned(spark):
     assert np.allclose(np.exp(model.log_prior), [2 / 602, 600 / 602])
 
 
+def test_texts_of_unknown_languages_go(spark, medium_dir):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах. " * 3, "人人生而自由,在尊严和权利上一律平等。" * 5,
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 3]
+    more = spark.createDataFrame([(-1 - i, text, None, None, None) for i, text in enumerate(foreign)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs.union(more), medium_dir).select("doc_id").collect()}
+    labelled = {r.doc_id for r in docs.where("text rlike '[a-z]{3}'").select("doc_id").collect()}
+    assert not kept & {-1, -2, -3}
+    assert len(labelled - kept) <= len(labelled) / 200
+
+
 def test_fingerprints_add_up(spark):
     docs = spark.createDataFrame([("a\nb\nc\nc", "c\na", "b\nc")], "whole string, part string, rest string")
     whole, part, rest = (fingerprints.fingerprint(F.col(c)) for c in docs.columns)
