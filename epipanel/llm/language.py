@@ -27,7 +27,7 @@ from .batches import map_batches, slices
 BUCKETS = 1 << 15
 TRAINING_TEXTS = 2000  # of each language
 FITTED_TEXTS = 30  # fewer don't show how much the texts of a language differ
-FIT_WIDTH = 2  # times the distance within which 99 % of the labelled texts lie
+FIT_WIDTH = 1.5  # times the distance within which 99 % of the labelled texts lie
 SHORT_TEXT = 200  # n-grams
 UNKNOWN = "und"
 STEPS = 16
