@@ -12,7 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, contamination, fingerprints, language, near_copies, private_data, shared_passages, token_store, url_screen, web_archive
+from . import (
+    bpe,
+    contamination,
+    fill_in_middle,
+    fingerprints,
+    language,
+    licence_scan,
+    merkle_manifest,
+    near_copies,
+    private_data,
+    shared_passages,
+    token_store,
+    url_screen,
+    web_archive,
+)
 from .url_screen import Rule
 
 HOST_RULES = (
@@ -99,3 +113,39 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str
     decoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), path, with_decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document states: places of the phrases, labels, and the largest share of a notice.
+
+    A phrase is a notice that stands there in full, so its score is 1.
+    """
+    found = licence_scan.scan_licences(read_table(spark, tables_dir, "documents"))
+    starts, stated = F.col("phrases.start"), F.array_distinct("phrases.label")
+    labels = F.array_union(stated, "notices.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(F.array_sort(stated), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: cuts, and digests of the output and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document under one root, checked against a copy in which every other text lost its line breaks."""
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    records = docs.select("doc_id", "source", merkle_manifest.record_digest(*fields, "text").alias("leaf"),
+                          merkle_manifest.record_digest(*fields, altered).alias("altered_leaf"))
+    proven = merkle_manifest.build_manifest(spark, records, "source", ["doc_id"])
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = proven.withColumn("folded_root", merkle_manifest.fold("altered_leaf", "witness"))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
