@@ -14,6 +14,8 @@ from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, PERIOD_START, PERIOD_STO
 from ..functions.numeric import nan_to_null, safe_ratio
 from ..functions.text import stripped
 from ..operators.aggregate import aggregate_by_spec, mean_skipping_missing, sum_or_zero
+from ..session import new_run_dir
+from ..sources.line_store import LineStore, months_between, shuffle_buckets, table_columns
 from ..sources.tables import read_table
 from .reports import CURRENT_LINES_CTE, LINE_KEY, current_lines, windowed_lines
 
@@ -50,6 +52,20 @@ def country_day_cases(spark: SparkSession, tables_dir: str, start: str = PERIOD_
     return build_country_day_cases(current_lines(reports, start, stop), lookup)
 
 
+def country_day_cases_stored(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP) -> DataFrame:
+    """Country-day totals from a table that stores landed lines by line, so that no line moves to find its current copy.
+
+    Lines are stored as they land, one run for each year of landing times.
+    """
+    reports = read_table(spark, tables_dir, "case_reports")
+    store = LineStore(spark, f"{new_run_dir(spark, 'landed-lines')}/table", table_columns(reports), shuffle_buckets(spark))
+    landing_year = F.year("landed_at")
+    for (year,) in reports.select(landing_year).distinct().orderBy(landing_year).collect():  # one row for each year
+        store.land(reports.where(landing_year == year), str(year))
+    lines = store.lines(months_between(start, stop))
+    return build_country_day_cases(current_lines(lines, start, stop), read_table(spark, tables_dir, "country_lookup"))
+
+
 def province_day_rollup(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP,
                         keys=ROLLUP_KEYS, aggregates=ROLLUP_AGGREGATES) -> DataFrame:
     """Current report lines grouped by declared keys, each declared column by its own aggregate.

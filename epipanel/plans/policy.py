@@ -9,6 +9,8 @@ whole windowed file, so values can flow from one jurisdiction into the next.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,36 @@ def policy_forward_fill_by_jurisdiction(spark: SparkSession, tables_dir: str,
     return fill_measures(policy, by_jurisdiction=True, bucket_width=bucket_width).select("line_no", *MEASURE_INPUTS)
 
 
+def fill_with_origin(policy: DataFrame, about: Sequence[str], bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Each measure as a struct: the value after the fill, and the columns ``about`` of the line it stands in.
+
+    The fill is that of ``fill_measures``, in ``line_no`` order; a measure
+    without any earlier value is null.
+    """
+    told = policy.withColumns({
+        m: F.when(F.col(m).isNotNull(), F.struct(F.col(m).alias("value"), *about)) for m in MEASURE_INPUTS})
+    return forward_fill(told, MEASURE_INPUTS, "line_no", bucket=order_bucket("line_no", bucket_width))
+
+
+def policy_fill_origin(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP,
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Every measure that the panel's fill supplies, with the line the value was copied from.
+
+    Shows how old a filled value is, and whether it comes from another
+    country or region.
+    """
+    about = ("line_no", "country_code", "region_code", "date")
+    policy = windowed_policy(read_table(spark, tables_dir, "policy_records"), start, stop)
+    lines = policy.select(*about[:3], F.date_format("date", "yyyyMMdd").cast("long").alias("date"), *MEASURE_INPUTS)
+    filled = fill_with_origin(lines, about, bucket_width)
+    cells = F.array_compact(F.array(*[
+        F.when(F.col(f"{m}.line_no") != F.col("line_no"), F.struct(F.lit(m).alias("measure"), F.struct(
+            F.col(f"{m}.value").cast("double").alias("value"), *[f"{m}.{name}" for name in about]).alias("origin")))
+        for m in MEASURE_INPUTS]))
+    return filled.select("line_no", F.inline(cells)).select(
+        "line_no", "measure", "origin.value", *[F.col(f"origin.{name}").alias(f"source_{name}") for name in about])
+
+
 def policy_level_changes(spark: SparkSession, tables_dir: str, bucket_days: int = 1024) -> DataFrame:
     """Every change of a national measure: which, when, from what level to what level.
 
@@ -146,9 +178,11 @@ __all__ = [
     "build_country_day_policy",
     "country_day_policy",
     "fill_measures",
+    "fill_with_origin",
     "policy_forward_fill",
     "policy_forward_fill_by_jurisdiction",
     "policy_fill_leakage",
+    "policy_fill_origin",
     "policy_level_changes",
     "weekly_policy_stringency",
     "windowed_policy",
@@ -227,3 +261,20 @@ POLICY_FILL_LEAKAGE_SQL = (
     FROM across a JOIN within w ON a.country_code = w.country_code AND a.date = w.date)
 SELECT * FROM pairs WHERE measures_changed > 0
 """)
+
+POLICY_FILL_ORIGIN_SQL = f"""
+WITH windowed AS (
+    SELECT * FROM policy_records
+    WHERE date BETWEEN {PERIOD_START.replace("-", "")} AND {PERIOD_STOP.replace("-", "")}),
+cells AS (
+    """ + "\n    UNION ALL ".join(
+    f"SELECT line_no, '{m}' AS measure, last_value(CASE WHEN {m} IS NOT NULL THEN line_no END IGNORE NULLS) OVER ("
+    f"ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source_line_no FROM windowed" for m in MEASURE_INPUTS) + """),
+own AS (
+    """ + "\n    UNION ALL ".join(
+    f"SELECT line_no, '{m}' AS measure, {m}::DOUBLE AS value, country_code, region_code, date FROM windowed" for m in MEASURE_INPUTS) + """)
+SELECT c.line_no, c.measure, o.value, c.source_line_no, o.country_code AS source_country_code,
+       o.region_code AS source_region_code, o.date AS source_date
+FROM cells c JOIN own o ON o.line_no = c.source_line_no AND o.measure = c.measure
+WHERE c.source_line_no <> c.line_no
+"""

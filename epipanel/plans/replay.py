@@ -14,23 +14,26 @@ directly:
   its row is the latest record fetched before that Monday.
 * Daily panel refresh: the policy forward fill restarts at each window's
   start, so one policy line can get different values in different runs.
-  Each policy line is expanded to the (at most 31) runs whose window holds
-  its day, filled per run (bucketed by line number, so no run becomes a
-  single huge task), and each (code, day) keeps the values of the last run
-  in which its row is complete.
+  Within a stretch of the file whose dates only rise, the fill is the same
+  for every run, up to the age of the value: one fill that remembers each
+  value's date serves them all.  Only what a stretch takes over from the lines
+  before it depends on the run, and that is one row for each stretch and
+  run.  Each (code, day) keeps the values of the last run in which its row is
+  complete; earlier runs are worked out only for days incomplete in the last.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import DAILY_LOOKBACK_DAYS, MEASURE_INPUTS, MEASURE_OUTPUTS, POLICY_MEASURES, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import compact_date
 from ..operators.cleaning import drop_incomplete
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH, forward_fill, latest_per_key, order_bucket
+from ..session import work_table
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
 from .cases import build_country_day_cases
@@ -67,33 +70,72 @@ def weekly_refresh_replay(spark: SparkSession, tables_dir: str, first_run: str =
     return latest_per_key(visible, ["id_"], newest_first()).select(*ILI_TABLE_COLUMNS)
 
 
+def _stretches(policy: DataFrame, bucket_width: int) -> DataFrame:
+    """Policy lines with measures filled inside their stretch, each with the date of the line its value stands in.
+
+    A stretch is a run of lines whose dates never fall, cut at buckets of
+    ``bucket_width`` lines; ``stretch`` is its first line number.  ``next``
+    is the date of the stretch's next line.
+    """
+    lines = policy.select("line_no", "country_code", "date", order_bucket("line_no", bucket_width).alias("bucket"), *MEASURE_INPUTS)
+    file_order = Window.partitionBy("bucket").orderBy("line_no")
+    falls = F.coalesce(F.col("date") < F.lag("date").over(file_order), F.lit(True))
+    lines = lines.withColumn("start", F.when(falls, F.col("line_no"))).withColumn(
+        "stretch", F.max("start").over(file_order.rowsBetween(Window.unboundedPreceding, 0)))
+    over = "OVER (PARTITION BY bucket, stretch ORDER BY line_no"
+    # Dates never fall here, so the latest date with a value is that of the last value.
+    filled = [f"last({m}, true) {over} ROWS UNBOUNDED PRECEDING) AS {m}" for m in MEASURE_INPUTS]
+    dated = [f"max(IF({m} IS NULL, NULL, date)) {over} ROWS UNBOUNDED PRECEDING) AS {m}_day" for m in MEASURE_INPUTS]
+    return lines.selectExpr("line_no", "country_code", "date", "stretch", f"lead(date) {over}) AS next", *filled, *dated)
+
+
+def _replayed_means(lines: DataFrame, carried: DataFrame, lookback_days: int) -> DataFrame:
+    """Mean measures per run, code and day, for lines with the run that fills them in ``as_of``."""
+    known = lines.join(carried, ["stretch", "as_of"], "left")
+    return known.groupBy("as_of", "country_code", "date").agg(*[
+        F.expr(f"avg(CAST(IF({src}_day >= date_sub(as_of, {lookback_days}), {src}, {src}_before) AS DOUBLE))").alias(dst)
+        for src, dst in POLICY_MEASURES])
+
+
+def last_complete_policy(policy: DataFrame, lookup: DataFrame, first_run: str, last_run: str, lookback_days: int,
+                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Mean measures per code and day from the last daily run in which all of them have a value."""
+    first, last = F.lit(first_run).cast("date"), F.lit(last_run).cast("date")
+    policy = policy.withColumn("date", compact_date("date")).where(F.col("date").between(F.date_sub(first, lookback_days), last))
+    lines = work_table(_stretches(policy, bucket_width), "policy-stretches")
+
+    # What a run finds at the end of each stretch: the last line up to its date, as far as its values are not too old.
+    last_seen = F.least(F.date_add("date", lookback_days), last, F.date_sub("next", 1))
+    first_seen = F.greatest("date", first)
+    ends = (lines.where("next IS NULL OR next > date").withColumn("until", last_seen).where(F.col("until") >= first_seen)
+            .select("stretch", F.explode(F.sequence(first_seen, F.col("until"))).alias("as_of"), *MEASURE_INPUTS, *[f"{m}_day" for m in MEASURE_INPUTS]))
+    ends = ends.selectExpr("stretch", "as_of", *[f"IF({m}_day >= date_sub(as_of, {lookback_days}), {m}, NULL) AS {m}" for m in MEASURE_INPUTS])
+    carried = forward_fill(ends, MEASURE_INPUTS, "stretch", partition_by=("as_of",), bucket=order_bucket("stretch", bucket_width),
+                           include_current=False, suffix="_before").select("stretch", "as_of", *[f"{m}_before" for m in MEASURE_INPUTS])
+    carried = work_table(carried, "carried-measures")
+
+    kept = lines.join(allowed_codes(lookup), "country_code", "left_semi")
+    final_run = F.least(F.date_add("date", lookback_days), last)
+    final = work_table(_replayed_means(kept.withColumn("as_of", final_run), carried, lookback_days), "final-measures")
+    complete = drop_incomplete(final, MEASURE_OUTPUTS)
+    open_days = final.join(complete, ["country_code", "date"], "left_anti").select("country_code", "date")
+    runs = F.explode(F.filter(F.sequence(first_seen, final_run), lambda run: run < final_run))
+    retried = kept.join(open_days, ["country_code", "date"], "left_semi").withColumn("as_of", runs)
+    earlier = drop_incomplete(_replayed_means(retried, carried, lookback_days), MEASURE_OUTPUTS)
+    found = complete.unionByName(latest_per_key(earlier, ["country_code", "date"], [F.col("as_of").desc()]))
+    return found.drop("as_of")
+
+
 def country_day_refresh_replay(spark: SparkSession, tables_dir: str, first_run: str = "2020-07-01",
                                last_run: str = "2022-12-31", lookback_days: int = DAILY_LOOKBACK_DAYS,
                                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Final panel table after one lookback rebuild per day from ``first_run`` to ``last_run``."""
-    first = F.lit(first_run).cast("date")
-    last = F.lit(last_run).cast("date")
     lookup = read_table(spark, tables_dir, "country_lookup")
-
-    policy = read_table(spark, tables_dir, "policy_records").withColumn("date", compact_date("date"))
-    runs = F.sequence(F.greatest(F.col("date"), first), F.least(F.date_add("date", lookback_days), last))
-    per_run = (policy.where(F.col("date").between(F.date_sub(first, lookback_days), last))
-               .select("line_no", "country_code", "date", *MEASURE_INPUTS, F.explode(runs).alias("as_of")))
-    filled = forward_fill(per_run, MEASURE_INPUTS, "line_no", partition_by=("as_of",),
-                          bucket=order_bucket("line_no", bucket_width))
-    kept = filled.join(allowed_codes(lookup), "country_code", "left_semi")
-    means = kept.groupBy("as_of", "country_code", "date").agg(
-        *[F.avg(F.col(src).cast("double")).alias(dst) for src, dst in POLICY_MEASURES]
-    )
-    complete = drop_incomplete(means, MEASURE_OUTPUTS)
-    last_complete = latest_per_key(complete, ["country_code", "date"], [F.col("as_of").desc()]).drop("as_of")
-
-    reports = read_table(spark, tables_dir, "case_reports")
+    policy = last_complete_policy(read_table(spark, tables_dir, "policy_records"), lookup, first_run, last_run, lookback_days, bucket_width)
     window_start = _dt.date.fromisoformat(first_run) - _dt.timedelta(days=lookback_days)
-    lines = current_lines(reports, window_start.isoformat(), last_run)
-    cases = build_country_day_cases(lines, lookup)
+    lines = current_lines(read_table(spark, tables_dir, "case_reports"), window_start.isoformat(), last_run)
     pop = build_country_population_last(read_table(spark, tables_dir, "country_population"), lookup)
-    return build_country_day_panel(cases, last_complete, pop)
+    return build_country_day_panel(build_country_day_cases(lines, lookup), policy, pop)
 
 
 def country_day_replay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from epipanel.plans import cases, illness, jobs, panel, patients, policy, population, publish, quality, reports
+from epipanel.plans import cases, change_feed, illness, jobs, panel, patients, policy, population, publish, quality, reports
 
 from .compare import assert_same_rows, duckdb_over
 
 CHECKS = {
+    "country_day_cases_stored": (cases.country_day_cases_stored, cases.COUNTRY_DAY_CASES_SQL, ()),
+    "country_day_change_feed": (change_feed.country_day_change_feed, change_feed.COUNTRY_DAY_CHANGE_FEED_SQL, ()),
+    "policy_fill_origin": (policy.policy_fill_origin, policy.POLICY_FILL_ORIGIN_SQL, ()),
     "country_day_cases": (cases.country_day_cases, cases.COUNTRY_DAY_CASES_SQL, ()),
     "report_country_recode": (cases.report_country_recode, cases.REPORT_COUNTRY_RECODE_SQL, ()),
     "unmapped_country_names": (cases.unmapped_country_names, cases.UNMAPPED_COUNTRY_NAMES_SQL, ()),
@@ -85,7 +88,8 @@ def test_matches_reference_sql(spark, medium_dir, name):
 
 @pytest.mark.parametrize("name", ["country_day_panel", "patient_estimates", "ili_region_week_job", "report_line_validation",
                                   "duplicate_report_lines", "feed_payload_audit", "policy_forward_fill",
-                                  "case_totals_by_run_lag", "stringency_growth_lag"])
+                                  "case_totals_by_run_lag", "stringency_growth_lag", "country_day_change_feed",
+                                  "policy_fill_origin"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql, ignore = CHECKS[name]
     assert_same_rows(fn(spark, odd_dir), sql, odd_dir, ignore=ignore)
