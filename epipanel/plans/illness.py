@@ -99,8 +99,8 @@ def hosp_location_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_record_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per record of every usable payload, for both endpoints."""
-    return feed_record_rows(_records(spark, tables_dir))
+    """One row per element of every usable payload's record array, for both endpoints."""
+    return feed_record_rows(usable_records(read_table(spark, tables_dir, "feed_payloads"), odd_elements=True))
 
 
 def build_payload_audit(payloads: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def ili_week_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     Weeks are those seen in any illness record.  The 51 states are a
     literal array exploded per week, so no cross join is planned.
     """
-    ili = _records(spark, tables_dir).where(F.col("endpoint") == "ili")
+    ili = _records(spark, tables_dir, "ili")
     weeks = ili.select("epiweek").where(F.col("epiweek").isNotNull()).distinct()
     grid = weeks.select("epiweek", F.explode(F.array(*[F.lit(s) for s in STATE_CODES])).alias("_state"))
     seen = ili.select(F.lower("region").alias("_state"), "epiweek").distinct()
@@ -202,7 +202,7 @@ def ili_issue_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     difference.  Shows how long revisions keep arriving and how large they
     are.
     """
-    records = _records(spark, tables_dir).where(F.col("endpoint") == "ili").withColumn("_region", F.upper("region"))
+    records = _records(spark, tables_dir, "ili").withColumn("_region", F.upper("region"))
     final = latest_records(records, ["_region", "epiweek"]).select(
         "_region", "epiweek", F.col("wili").alias("_final_wili"))
     paired = records.join(final, ["_region", "epiweek"], "inner")
@@ -281,7 +281,7 @@ def state_week_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ili_season_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and season: weeks reported and the week of highest latest wili."""
-    latest = latest_illness(_records(spark, tables_dir))
+    latest = latest_illness(_records(spark, tables_dir, "ili"))
     rows = latest.select(subdivision_code("_region").alias("region"), season_of("epiweek").alias("season"),
                          "epiweek", "wili")
     # Greatest wili first, ties to the earliest week; null wili never wins.
@@ -295,7 +295,7 @@ def ili_season_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ili_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest illness visits per 100,000 residents per state and week."""
-    latest = latest_illness(_records(spark, tables_dir), states_only=True)
+    latest = latest_illness(_records(spark, tables_dir, "ili"), states_only=True)
     pop = build_state_population_newest(read_table(spark, tables_dir, "state_population"))
     rows = latest.select(subdivision_code("_region").alias("region"), "epiweek", "num_ili")
     joined = rows.join(pop.select(F.col("location").alias("region"), "population"), "region", "left")
@@ -305,7 +305,7 @@ def ili_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_weekly_ili_median(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median of the latest state wili per week."""
-    latest = latest_illness(_records(spark, tables_dir), states_only=True).where(F.col("wili").isNotNull())
+    latest = latest_illness(_records(spark, tables_dir, "ili"), states_only=True).where(F.col("wili").isNotNull())
     return latest.groupBy("epiweek").agg(
         F.count(F.lit(1)).alias("states"),
         F.percentile_approx("wili", 0.5, accuracy).alias("median_wili"),

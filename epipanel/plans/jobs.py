@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 from ..catalog import DAILY_LOOKBACK_DAYS, PANEL_COLUMNS, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import year_week
 from ..operators.cleaning import check_window
-from ..session import new_run_dir
+from ..operators.ordered import latest_per_key
+from ..session import new_run_dir, work_table
 from ..sinks.keyed import read_keyed_table, table_exists, write_keyed_table
 from ..sinks.quarantine import write_quarantine
-from ..sources.feeds import distinct_payloads, parse_payloads, unwrap_records
+from ..sources.feeds import (
+    RECORD_FIELDS,
+    distinct_payloads,
+    open_records,
+    parse_payloads,
+    served_fields,
+    typed_records,
+    unwrap_records,
+)
 from ..sources.tables import read_table
 from .illness import FEED_RECORDS_CTE, ILI_COLUMNS, week_start_sql, build_hosp_rows, build_illness_rows, newest_first
 from .panel import build_country_day_panel
@@ -116,6 +125,36 @@ def ili_region_week_job(spark: SparkSession, tables_dir: str, start: str | None
     return _read_or_empty(spark, path, written, ILI_TABLE_COLUMNS, [YEAR], rows)
 
 
+def served_illness_job(payloads: DataFrame, target: str, quarantine: str) -> tuple[list[str], list[str]]:
+    """Load illness payloads with whatever fields their records carry, and report how these changed.
+
+    New fields join the table at ``target``; fields that no record carries
+    any more are null in the rows of this run.  Payloads that can't be read
+    and elements that are no records go to ``quarantine``.  Returns the
+    fields that the table did not have before, and those of the table that
+    were not served.
+    """
+    spark = payloads.sparkSession
+    records = work_table(open_records(distinct_payloads(payloads.where("endpoint = 'ili'"))), "illness-records")
+    write_quarantine(records.where("odd_element is not null or status in ('http_error', 'malformed')").drop("record"), quarantine)
+    served = served_fields(records)
+    known = {name for name, _ in RECORD_FIELDS}
+    new = [(name, kind) for name, kind in served if name not in known]
+    rows = build_illness_rows(typed_records(records, (*RECORD_FIELDS, *new)), keep_order=True, more_fields=[name for name, _ in new])
+    latest = latest_per_key(rows, ["id_"], newest_first()).drop("payload_id", "issue", "fetched_at")
+    before = read_keyed_table(spark, target, [YEAR], all_columns=True).columns if table_exists(spark, target) else []
+    write_keyed_table(with_period(latest, YEAR), target, "id_", [YEAR], new_columns=True)
+    names = {name for name, _ in served} - {"issue", "release_date"}
+    return sorted(names - set(before)), sorted(set(before) - names - {"timestamp", "id_", YEAR})
+
+
+def read_served_illness(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of ``served_illness_job``, the fields added later after the usual ones."""
+    table = read_keyed_table(spark, target, [YEAR], all_columns=True).drop(YEAR)
+    more = [f"`{name}`" for name in table.columns if name not in ILI_TABLE_COLUMNS]
+    return table.select(*ILI_TABLE_COLUMNS[:-2], *more, *ILI_TABLE_COLUMNS[-2:])
+
+
 def estimate_order() -> list[Column]:
     """Winner among estimate rows of one id.
 

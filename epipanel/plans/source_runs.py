@@ -25,6 +25,7 @@ from ..sources.feeds import (
     RECORD_FIELDS,
     fetch_payloads,
     http_get,
+    open_records,
     parse_payloads,
     region_week_requests,
     served_fields,
@@ -111,9 +112,10 @@ def weekly_illness_run(spark: SparkSession, base_url: str, start: str, stop: str
     ``request`` holds further settings of ``fetch_answers``.
     """
     answers = fetch_answers(spark, "ili", base_url, start, stop, **request)
-    fields = served_fields(answers)
-    more = [name for name, _ in fields[len(RECORD_FIELDS):]]
-    rows = build_illness_rows(answered_records(answers, fields), keep_order=True, more_fields=more)
+    known = dict(RECORD_FIELDS)
+    new = [(name, kind) for name, kind in served_fields(open_records(answers)) if name not in known]
+    more = [name for name, _ in new]
+    rows = build_illness_rows(answered_records(answers, (*RECORD_FIELDS, *new)), keep_order=True, more_fields=more)
     columns = [*ILI_TABLE_COLUMNS[:-2], *more, *ILI_TABLE_COLUMNS[-2:]]
     latest = latest_per_key(rows, ["id_"], newest_first())
     return load_rows(latest, columns, YEAR, index, target, bulk_dir)

@@ -66,9 +66,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in names)
 
 
-def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Read a keyed table; partition columns come back as text, as written."""
-    df = spark.read.parquet(path)
+def read_keyed_table(spark: SparkSession, path: str, partition_by: Sequence[str] = (), all_columns: bool = False) -> DataFrame:
+    """Read a keyed table; partition columns come back as text, as written.
+
+    ``all_columns`` looks into every file for columns that were added later.
+    """
+    df = spark.read.option("mergeSchema", all_columns).parquet(path)
     return df.withColumns({p: F.col(p).cast("string") for p in partition_by})
 
 
@@ -77,8 +80,18 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def _same_columns(current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the columns of either, null where one lacks them; a column keeps the type it is stored with."""
+    for field in batch.schema:
+        if field.name not in current.columns:
+            current = current.withColumn(field.name, F.lit(None).cast(field.dataType))
+    stored = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in current.schema]
+    return current, batch.select(*stored)
+
+
 def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequence[str] = (),
-                      order: Sequence[Column] | None = None, keep_best: bool = False) -> bool:
+                      order: Sequence[Column] | None = None, keep_best: bool = False, new_columns: bool = False) -> bool:
     """Upsert ``df`` into the keyed table at ``path``; returns whether anything was written.
 
     An empty batch is a no-op.  Partitions the batch does not touch keep
@@ -86,7 +99,8 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
     key must determine the partition values.  ``order`` picks one row per
     key within the batch; with ``keep_best`` a stored row also competes
     under that order (a newer batch does not win by arriving later), which
-    makes replays and out-of-order arrivals converge.
+    makes replays and out-of-order arrivals converge.  With ``new_columns``
+    the batch may bring columns that the table lacks, and lack some of its own.
     """
     spark = df.sparkSession
     keys = _keys(key)
@@ -103,7 +117,9 @@ def write_keyed_table(df: DataFrame, path: str, key="id_", partition_by: Sequenc
     if not table_exists(spark, path):
         _clustered(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return True
-    current = read_keyed_table(spark, path, partition_by)
+    current = read_keyed_table(spark, path, partition_by, new_columns)
+    if new_columns:
+        current, batch = _same_columns(current, batch)
     if partition_by:
         touched = batch.select(*partition_by).distinct()
         current = current.join(touched, partition_by, "left_semi")

@@ -3,9 +3,9 @@
 The weekly feed service answers a request for some regions and a range of
 epidemiological weeks with a JSON envelope ``{"result", "epidata": [...],
 "message"}``.  Responses are landed as stored rows (one per fetch) and parsed
-here on the executors: each body is parsed once against a fixed envelope
-schema, with unparsable bodies caught in a corrupt-record field, so no
-Python touches a row.
+here on the executors: each body is parsed once to a variant, which holds
+whatever JSON came, and the records are read from it.  An element of an
+unexpected kind costs only itself.
 """
 
 from __future__ import annotations
@@ -47,12 +47,6 @@ RECORD_FIELDS = (
     ("rate_age_4", "double"),
     ("rate_overall", "double"),
 )
-# Read as text and cast one by one, so an odd number never costs more than its own field.
-def envelope_type(fields: Sequence[tuple[str, str]]) -> str:
-    """Type of a payload body inside another object, its record fields as text."""
-    record = ",".join(f"`{name}`:string" for name, _ in fields)
-    return f"struct<body:struct<epidata:array<struct<{record}>>>, _corrupt_body:string>"
-
 
 ILI_FIELDS = ("epiweek", "lag", "num_ili", "num_patients", "num_providers", "wili", "ili")
 HOSP_FIELDS = ("epiweek", "lag", "rate_age_0", "rate_age_1", "rate_age_2", "rate_age_3", "rate_age_4", "rate_overall")
@@ -66,35 +60,66 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def payload_status(http_status: Column, is_object: Column, records: Column) -> Column:
+def parsed_body() -> Column:
+    """The body as a variant inside an object, where text after the body is a syntax error; null if it is no JSON."""
+    return F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
+
+
+def payload_status(http_status: Column, document: Column, elements: Column) -> Column:
     """``http_error``, ``malformed``, ``empty`` or ``ok`` for a stored payload.
 
-    ``records`` is the extracted epidata array, null when it is absent.
+    ``document`` is the parsed body, and ``elements`` its epidata array, null
+    when that is absent or no array.
     """
+    is_object = F.try_variant_get(document, "$.body", "map<string,variant>").isNotNull()
+    epidata = F.try_variant_get(document, "$.body.epidata", "variant")
     return (
         F.when(http_status != 200, F.lit("http_error"))
-        .when(~is_object, F.lit("malformed"))
-        .when(records.isNull() | (F.size(records) == 0), F.lit("empty"))
+        .when(~is_object | (elements.isNull() & epidata.isNotNull() & ~F.is_variant_null(epidata)), F.lit("malformed"))
+        .when(elements.isNull() | (F.size(elements) == 0), F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
 
 
+def open_records(payloads: DataFrame) -> DataFrame:
+    """One row per epidata element of the payloads, with every field it carries.
+
+    ``record`` maps field names to their text; it is null for an element that
+    is no object, whose JSON text is in ``odd_element``.  ``status`` is that of
+    the payload; one without elements gives a row with a null ``position``.
+    """
+    parsed = payloads.withColumn("_document", parsed_body())
+    elements = F.try_variant_get("_document", "$.body.epidata", "array<variant>")
+    parsed = parsed.withColumn("_elements", elements).withColumn("status", payload_status(F.col("http_status"), F.col("_document"), F.col("_elements")))
+    rows = parsed.select("payload_id", "endpoint", "fetched_at", "status",
+                         F.posexplode_outer(F.when(F.col("status") == "ok", F.col("_elements"))).alias("position", "_element"))
+    record = F.try_variant_get("_element", "$", "map<string,string>")
+    return rows.withColumn("record", record).withColumn(
+        "odd_element", F.when(F.col("position").isNotNull() & F.col("record").isNull(), F.coalesce(F.to_json("_element"), F.lit("null")))).drop("_element")
+
 
-def served_fields(payloads: DataFrame) -> tuple[tuple[str, str], ...]:
-    """``RECORD_FIELDS`` and every other field that the payloads' records carry.
+def served_fields(records: DataFrame) -> tuple[tuple[str, str], ...]:
+    """The fields that the records of ``open_records`` carry, with their types.
 
-    A new field is a whole number or a number if all its values are, else text.
+    Known fields have the types of ``RECORD_FIELDS``; a new one is a whole
+    number or a number if all its values are, else text.
     """
-    body = F.from_json("body", "struct<epidata:array<map<string,string>>>")
-    records = payloads.where("http_status = 200").select(F.explode(body["epidata"]).alias("record"))
-    fields = records.select(F.explode("record").alias("name", "value")).where(~F.col("name").isin([n for n, _ in RECORD_FIELDS]))
+    fields = records.select(F.explode("record").alias("name", "value"))
     known = F.col("value").isNotNull()
     kinds = fields.groupBy("name").agg(*[
         F.coalesce(F.every(F.when(known, F.col("value").try_cast(kind).isNotNull())), F.lit(False)).alias(kind)
         for kind in ("bigint", "double")])
-    found = [(row["name"], "bigint" if row["bigint"] else "double" if row["double"] else "string")
-             for row in kinds.orderBy("name").collect()]  # one row for each field name
-    return (*RECORD_FIELDS, *found)
+    served = {row["name"]: "bigint" if row["bigint"] else "double" if row["double"] else "string"
+              for row in kinds.orderBy("name").collect()}  # one row for each field name
+    known_types = dict(RECORD_FIELDS)
+    return (*[(name, kind) for name, kind in RECORD_FIELDS if name in served],
+            *[(name, kind) for name, kind in served.items() if name not in known_types])
+
+
+def typed_records(records: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """The records of ``open_records`` with some fields as typed columns; elements that are no objects are left out."""
+    values = [record_value(F.col("record")[name], kind).alias(name) for name, kind in fields]
+    return records.where("record is not null").select("payload_id", "endpoint", "fetched_at", "position", *values)
 
 
 def record_value(text: Column, type_name: str) -> Column:
@@ -112,42 +137,40 @@ def parse_payloads(payloads: DataFrame, fields: Sequence[tuple[str, str]] = RECO
     """Classify payloads and extract their record arrays in one JSON pass.
 
     Adds ``status`` (see ``payload_status``), ``records`` (the epidata array
-    for ``ok`` payloads, else null) and ``record_count``.  A body counts as a
-    JSON object when it parses as one: HTML error pages, bodies cut short,
-    and top-level arrays or scalars land in the corrupt-record field.
+    for ``ok`` payloads, else null) and ``record_count``, its length.  Fields
+    are read as text, and an element that is no object is null.  Strict JSON
+    counts: HTML error pages, bodies cut short, single quotes and field names
+    that repeat are malformed.
     """
-    # Inside another object, text after the body is a syntax error.
-    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
-    envelope = F.from_json(wrapped, envelope_type(fields), {"columnNameOfCorruptRecord": "_corrupt_body"})
-    parsed = payloads.withColumn("_env", envelope)
-    is_object = F.col("_env.body").isNotNull() & F.col("_env._corrupt_body").isNull()
-    records = F.when(is_object, F.col("_env.body.epidata"))
-    status = payload_status(F.col("http_status"), is_object, records)
-    out = parsed.withColumn("status", status)
+    record = ",".join(f"`{name}`:string" for name, _ in fields)
+    parsed = payloads.withColumn("_document", parsed_body())
+    parsed = parsed.withColumn("_records", F.try_variant_get("_document", "$.body.epidata", f"array<struct<{record}>>"))
+    out = parsed.withColumn("status", payload_status(F.col("http_status"), F.col("_document"), F.col("_records")))
     ok = F.col("status") == "ok"
     return out.select(
         *payloads.columns,
         "status",
-        F.when(ok, F.col("_env.body.epidata")).alias("records"),
-        F.when(ok, F.size("_env.body.epidata")).otherwise(F.lit(0)).cast("long").alias("record_count"),
+        F.when(ok, F.col("_records")).alias("records"),
+        F.when(ok, F.size("_records")).otherwise(F.lit(0)).cast("long").alias("record_count"),
     )
 
 
-def unwrap_records(parsed: DataFrame, fields: Sequence[tuple[str, str]] = RECORD_FIELDS) -> DataFrame:
-    """One row per element of each usable payload's epidata array.
+def unwrap_records(parsed: DataFrame, fields: Sequence[tuple[str, str]] = RECORD_FIELDS, odd_elements: bool = False) -> DataFrame:
+    """One row per record of each usable payload's epidata array.
 
     Keeps the payload's id, endpoint and fetch time and adds ``position``,
     the 0-based index in the array; record fields become top-level columns.
-    The outer explode keeps Spark from filtering on the parsed array, which
-    would parse every body again.
+    Elements that are no objects are left out, or have null fields with
+    ``odd_elements``.  The outer explode keeps Spark from filtering on the
+    parsed array, which would parse every body again.
     """
     exploded = parsed.select("payload_id", "endpoint", "fetched_at", F.posexplode_outer("records").alias("position", "rec"))
     values = [record_value(F.col(f"rec.`{name}`"), kind).alias(name) for name, kind in fields]
-    return exploded.where("position is not null").select(
+    return exploded.where("position is not null" if odd_elements else "rec is not null").select(
         "payload_id", "endpoint", "fetched_at", F.col("position").cast("int"), *values)
 
 
-def usable_records(payloads: DataFrame, endpoint: str | None = None) -> DataFrame:
+def usable_records(payloads: DataFrame, endpoint: str | None = None, odd_elements: bool = False) -> DataFrame:
     """Records of every usable payload (of one endpoint), each stored payload counted once.
 
     Failed responses and other endpoints are left out at the scan.
@@ -155,7 +178,7 @@ def usable_records(payloads: DataFrame, endpoint: str | None = None) -> DataFram
     wanted = payloads.where("http_status = 200")
     if endpoint is not None:
         wanted = wanted.where(F.col("endpoint") == endpoint)
-    return unwrap_records(parse_payloads(distinct_payloads(wanted)))
+    return unwrap_records(parse_payloads(distinct_payloads(wanted)), odd_elements=odd_elements)
 
 
 def record_place(endpoint="endpoint") -> Column:

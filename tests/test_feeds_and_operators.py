@@ -13,7 +13,7 @@ from epipanel.plans import cases
 from epipanel.plans.policy import windowed_policy
 from epipanel.plans.publish import record_version
 from epipanel.plans.reports import current_lines
-from epipanel.sources.feeds import parse_payloads, usable_records
+from epipanel.sources.feeds import open_records, parse_payloads, usable_records
 from epipanel.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -39,7 +39,20 @@ def test_odd_numbers_cost_only_their_own_field(spark):
 def test_bodies_are_parsed_once_and_only_for_the_endpoint(spark, small_dir):
     plan = plan_of(usable_records(read_table(spark, small_dir, "feed_payloads"), "ili"))
     assert "EqualTo(endpoint,ili)" in plan
-    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parse_json" in line]
+
+
+def test_odd_elements_cost_only_themselves(spark):
+    bodies = ['{"epidata": [5, {"region": "ca", "epiweek": 202101}, null, "x", {"region": "ny", "more": {"a": 1}}]}', "{'epidata': [{'region': 'ca'}]}"]
+    rows = [(i, "ili", "u", dt.datetime(2021, 1, 1), 200, body) for i, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, PAYLOADS)
+    parsed = parse_payloads(payloads).orderBy("payload_id").collect()
+    assert [(r.status, r.record_count) for r in parsed] == [("ok", 5), ("malformed", 0)]
+    assert [(r.position, r.region) for r in usable_records(payloads).orderBy("position").collect()] == [(1, "ca"), (4, "ny")]
+    assert usable_records(payloads, odd_elements=True).count() == 5
+    found = open_records(payloads).where("payload_id = 0").orderBy("position").collect()
+    assert [r.odd_element for r in found] == ["5", None, "null", '"x"', None]
+    assert found[4].record == {"region": "ny", "more": '{"a":1}'}
 
 
 def test_windows_reach_the_scan(spark, small_dir):
