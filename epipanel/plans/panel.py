@@ -19,6 +19,7 @@ from ..functions.calendar import iso_text, week_monday
 from ..functions.numeric import per_capita
 from ..functions.text import geo_point_text, record_id
 from ..operators.cleaning import drop_incomplete
+from ..operators.combine import natural_outer_join
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH
 from ..sources.tables import read_table
 from .cases import COUNTRY_DAY_CASES_SQL, build_country_day_cases, country_day_cases_sql
@@ -128,6 +129,19 @@ def panel_completeness(spark: SparkSession, tables_dir: str, start: str = PERIOD
     )
 
 
+def panel_dropped_days(spark: SparkSession, tables_dir: str, start: str = PERIOD_START, stop: str = PERIOD_STOP) -> DataFrame:
+    """Country-days that have cases or policy measures but are missing from the panel, with what each one lacks."""
+    cases, policy, population = panel_inputs(spark, tables_dir, start, stop)
+    nulls = sum((F.col(m).isNull().cast("int") for m in MEASURE_OUTPUTS), F.lit(0))
+    case_days = cases.select("country_code", F.col("report_date").alias("date"), F.lit(True).alias("has_cases"))
+    days = natural_outer_join(case_days, policy.select("country_code", "date", nulls.alias("null_measures")))
+    known = population.where("population is not null").select("country_code", F.lit(True).alias("has_population"))
+    told = days.join(known, "country_code", "left").select(
+        "country_code", "date", F.coalesce("has_cases", F.lit(False)).alias("has_cases"),
+        F.col("null_measures").isNotNull().alias("has_policy"), F.coalesce("has_population", F.lit(False)).alias("has_population"), "null_measures")
+    return told.where("not (has_cases and has_policy and has_population) or null_measures > 0")
+
+
 def cases_per_100k(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                    stop: str = PERIOD_STOP) -> DataFrame:
     """Confirmed cases and deaths per 100,000 people per code and day."""
@@ -212,3 +226,15 @@ SELECT country_code, lag_weeks, count(*) AS pairs,
              AND max(g) - min(g) > 1e-6 * greatest(abs(min(g)), abs(max(g))) THEN corr(s, g) END AS correlation
 FROM pairs GROUP BY ALL
 """
+
+PANEL_DROPPED_DAYS_SQL = (
+    "WITH cases AS (" + COUNTRY_DAY_CASES_SQL + "), policy AS (" + COUNTRY_DAY_POLICY_SQL
+    + "), population AS (" + COUNTRY_POPULATION_LAST_SQL + "), panel AS (" + COUNTRY_DAY_PANEL_SQL + """),
+days AS (SELECT country_code, report_date AS date FROM cases UNION SELECT country_code, date FROM policy)
+SELECT d.country_code, d.date, c.country_code IS NOT NULL AS has_cases, p.country_code IS NOT NULL AS has_policy,
+       d.country_code IN (SELECT country_code FROM population) AS has_population,
+       CASE WHEN p.country_code IS NOT NULL THEN """ + " + ".join(f"(p.{m} IS NULL)::INT" for m in MEASURE_OUTPUTS) + """ END AS null_measures
+FROM days d LEFT JOIN cases c ON c.country_code = d.country_code AND c.report_date = d.date
+LEFT JOIN policy p ON p.country_code = d.country_code AND p.date = d.date
+WHERE d.country_code || strftime(d.date, '%Y-%m-%dT%H:%M:%S') NOT IN (SELECT id_ FROM panel)
+""")

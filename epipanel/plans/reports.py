@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import hours_between, report_date_from_file_name
 from ..operators.ordered import latest_per_key
+from ..session import new_run_dir
+from ..sinks.ordered_files import read_ordered, write_ordered
 from ..sources.tables import read_table
 from ..sources.text_files import snapshot_file_name
 
@@ -137,6 +139,22 @@ def report_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+AREA_ORDER = ("country_region", "province_state", "admin2", "report_date", "line_no")
+
+
+def area_history_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All current report lines as one history, area by area and day by day, in files with known key ranges.
+
+    ``read_ordered`` reads one country from ``out_dir`` by opening only the
+    files that can hold it.
+    """
+    lines = current_lines(read_table(spark, tables_dir, "case_reports"))
+    columns = ["file_name", "line_no", "report_date", *AREA_ORDER[:3], "confirmed", "deaths", "recovered", "active"]
+    out_dir = out_dir or new_run_dir(spark, "area-history")
+    write_ordered(lines.select(*columns), out_dir, AREA_ORDER)
+    return read_ordered(spark, out_dir)
+
+
 # Reference SQL (DuckDB) for the results above, over tables registered as
 # views under their own names.  Used by the tests as an independent check.
 
@@ -198,3 +216,9 @@ FROM per_line p
 JOIN copies f ON f.file_name = p.file_name AND f.line_no = p.line_no AND f.landed_at = p.first_landed_at
 JOIN copies l ON l.file_name = p.file_name AND l.line_no = p.line_no AND l.landed_at = p.last_landed_at
 """
+
+AREA_HISTORY_EXPORT_SQL = "WITH " + CURRENT_LINES_CTE + """
+SELECT row_number() OVER (ORDER BY country_region NULLS LAST, province_state NULLS LAST, admin2 NULLS LAST, report_date, line_no) AS position,
+       file_name, line_no, report_date, country_region, province_state, admin2, confirmed, deaths, recovered, active
+FROM current_lines
+"""

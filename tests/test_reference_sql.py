@@ -9,6 +9,8 @@ from epipanel.plans import cases, change_feed, illness, jobs, panel, patients, p
 from .compare import assert_same_rows, duckdb_over
 
 CHECKS = {
+    "panel_dropped_days": (panel.panel_dropped_days, panel.PANEL_DROPPED_DAYS_SQL, ()),
+    "area_history_export": (reports.area_history_export, reports.AREA_HISTORY_EXPORT_SQL, ()),
     "country_day_cases_stored": (cases.country_day_cases_stored, cases.COUNTRY_DAY_CASES_SQL, ()),
     "country_day_change_feed": (change_feed.country_day_change_feed, change_feed.COUNTRY_DAY_CHANGE_FEED_SQL, ()),
     "policy_fill_origin": (policy.policy_fill_origin, policy.POLICY_FILL_ORIGIN_SQL, ()),

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.session import new_run_dir
+from epipanel.sinks.delivery import deliver_documents, delivery_counts
 from epipanel.sinks.documents import bulk_action_lines, index_documents, to_documents
 from epipanel.sinks.keyed import read_keyed_table, upsert_by_key, write_keyed_table
+from epipanel.sinks.ordered_files import read_ordered, write_ordered
 
 SCHEMA = "id_ string, a long, b long, c long, day string"
 
@@ -82,17 +84,29 @@ def test_index_keeps_one_document_per_id(spark):
     assert read_keyed_table(spark, path).count() == 2
 
 
-def test_post_bulk_batches_actions_per_partition(spark):
-    from epipanel.sinks.documents import post_bulk
-
-    def transport(url, body):
-        # A made-up index response: every batch accepted without errors.
-        lines = body.decode("utf-8").strip().split("\n")
-        assert url == "https://index.example.invalid/_bulk" and len(lines) % 2 == 0
-        return 200, json.dumps({"errors": False, "items": [{}] * (len(lines) // 2)})
-
-    df = spark.createDataFrame([(f"id{i}", i, i, i, "d1") for i in range(25)], SCHEMA).repartition(2)
-    lines = bulk_action_lines(to_documents(df), "panel")
-    stats = post_bulk(lines, "https://index.example.invalid/_bulk", batch_actions=10, transport=transport).collect()
-    assert sum(r["actions"] for r in stats) == 25
-    assert all(r["actions"] <= 10 and r["errors"] == 0 and r["status"] == 200 for r in stats)
+def test_delivery_resends_only_busy_documents(spark):
+    def index(url, body):
+        # A made-up index: "b" is busy for as long as anything else comes along, "r" is refused, "f" fails its whole request.
+        keys = [json.loads(line)["index"]["_id"] for line in body.decode().strip().split("\n")[::2]]
+        if "f" in keys:
+            return 503, "down"
+        return 200, json.dumps({"items": [{"index": {"status": {"b": 429 if len(keys) > 1 else 201, "r": 400}.get(key[0], 201)}} for key in keys]})
+
+    docs = spark.createDataFrame([("i", key, "{}") for key in ("a1", "b1", "r1", "a2")], "index_name string, _id string, _source string").coalesce(1)
+    sent = deliver_documents(docs, "https://index.example.invalid/_bulk", index)
+    assert {r["_id"]: (r.attempts, r.status) for r in sent.collect()} == {"a1": (1, 201), "b1": (2, 201), "r1": (1, 400), "a2": (1, 201)}
+    assert tuple(delivery_counts(sent).first()) == ("i", 3, 1, 0, 1)
+    down = deliver_documents(docs.withColumn("_id", F.lit("f")), "https://index.example.invalid/_bulk", index, tries=3)
+    assert [tuple(r) for r in down.distinct().collect()] == [("i", "f", 3, 429)]
+
+
+def test_ordered_files_cover_ranges_that_do_not_overlap(spark):
+    rows = [(name, i) for i in range(300) for name in ("b", "a", "é", None, "B")]
+    path = f"{new_run_dir(spark, 'ordered')}/table"
+    write_ordered(spark.createDataFrame(rows, "name string, n int").repartition(6), path, ["name", "n"])
+    want = sorted(rows, key=lambda r: (r[0] is None, (r[0] or "").encode(), r[1]))
+    assert [tuple(r) for r in read_ordered(spark, path).orderBy("position").collect()] == [(i, *r) for i, r in enumerate(want, start=1)]
+    part = read_ordered(spark, path, "name", "b")
+    assert [tuple(r) for r in part.orderBy("position").collect()] == [(i, *r) for i, r in enumerate(want, start=1) if r[0] == "b"]
+    assert len(part.inputFiles()) < len(read_ordered(spark, path).inputFiles())
+    assert read_ordered(spark, path, "name", "0").isEmpty()
