@@ -287,6 +287,30 @@ def test_passages_of_stock_sentences_are_found(spark):
         assert any(a < stop and b > start for a, b in spans.get(i, [])), i
 
 
+@pytest.mark.parametrize("stock_sentences", [0, 4])
+def test_passages_with_many_changes_are_found(spark, stock_sentences):
+    rng = random.Random(18)
+    stock = [words(rng, 12) for _ in range(30)]
+    texts = []
+    for _ in range(200):
+        passage = words(rng, 75, 10**6)
+        for version in (passage, [w if i % 6 else f"changed{rng.random()}" for i, w in enumerate(passage)]):
+            texts.append(words(rng, 30, 10**6) + version + sum(rng.sample(stock, stock_sentences), words(rng, 10, 10**6)))
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], SCHEMA)
+    pairs = {(r.doc_id, r.source) for r in shared_passages.find_shared_passages(spark, docs).collect()}
+    assert sum((i + 1, i) in pairs for i in range(0, len(texts), 2)) >= 180
+
+
+def test_equal_stretches_have_a_common_long_seed():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        left, right = (rng.integers(0, 2**63, 150).astype(np.uint64) for _ in range(2))
+        at, there = rng.integers(0, 100, 2)
+        right[there:there + 50] = left[at:at + 50]
+        common = set(shared_passages.long_seeds(left)[0]) & set(shared_passages.long_seeds(right)[0])
+        assert common
+
+
 @pytest.mark.parametrize("size", [6, 40, 300])
 def test_passages_of_long_words_are_found(spark, size):
     rng = random.Random(17)
