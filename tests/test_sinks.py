@@ -103,7 +103,11 @@ def test_delivery_resends_only_busy_documents(spark):
 def test_ordered_files_cover_ranges_that_do_not_overlap(spark):
     rows = [(name, i) for i in range(300) for name in ("b", "a", "é", None, "B")]
     path = f"{new_run_dir(spark, 'ordered')}/table"
-    write_ordered(spark.createDataFrame(rows, "name string, n int").repartition(6), path, ["name", "n"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would share one file
+    try:
+        write_ordered(spark.createDataFrame(rows, "name string, n int").repartition(6), path, ["name", "n"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = sorted(rows, key=lambda r: (r[0] is None, (r[0] or "").encode(), r[1]))
     assert [tuple(r) for r in read_ordered(spark, path).orderBy("position").collect()] == [(i, *r) for i, r in enumerate(want, start=1)]
     part = read_ordered(spark, path, "name", "b")
