@@ -8,9 +8,7 @@ asked for, also for those that failed, in a folder of its own.
 from __future__ import annotations
 
 import datetime as _dt
-import http.client
 import sys
-import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sinks.keyed import table_exists
-from .feeds import http_get
+from .feeds import ask, http_get
 
 # Functions of this module run inside Python tasks; ship them by value so
 # executors need not have the package installed.
@@ -28,22 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ANSWER_TYPE = "payload_id bigint, endpoint string, request_url string, fetched_at timestamp_ntz, http_status int, body string, attempts int"
 
 
-def ask(url: str, transport: Callable[[str], tuple[int, str]], tries: int, pause: float) -> tuple[int | None, str | None, int]:
-    """Status and body of the last answer to a request, and how often it was asked; both are null without any answer."""
-    status = body = None
-    for attempt in range(1, tries + 1):
-        try:
-            status, body = transport(url)
-        except (OSError, http.client.HTTPException):
-            body = None
-        else:
-            if status == 200:
-                return status, body, attempt
-        if attempt < tries:
-            time.sleep(pause)
-    return status, body, tries
-
-
 def read_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
     """What all runs stored, with the number of the run."""
     if table_exists(spark, answers_dir):

@@ -10,8 +10,11 @@ unexpected kind costs only itself.
 
 from __future__ import annotations
 
-import sys
 import datetime as _dt
+import http.client
+import sys
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
@@ -223,10 +226,29 @@ def http_get(url: str, timeout: float = 60.0) -> tuple[int, str]:
         return int(err.code), err.read().decode("utf-8", errors="replace")
 
 
+def ask(url: str, transport: Callable[[str], tuple[int, str]], tries: int, pause: float) -> tuple[int | None, str | None, int]:
+    """Status and body of the last answer to a request, and how often it was asked; both are null without any answer."""
+    status = body = None
+    for attempt in range(1, tries + 1):
+        try:
+            status, body = transport(url)
+        except (OSError, http.client.HTTPException):
+            body = None
+        else:
+            if status == 200:
+                return status, body, attempt
+        if attempt < tries:
+            time.sleep(pause)
+    return status, body, tries
+
+
 def fetch_payloads(requests: DataFrame, transport: Callable[[str], tuple[int, str]] = http_get,
-                   tasks: int | None = None) -> DataFrame:
+                   tasks: int | None = None, tries: int = 3, pause: float = 1.0) -> DataFrame:
     """Fetch each request on the executors and return stored-payload rows.
 
+    A request that fails is tried again, ``tries`` times in all with ``pause``
+    seconds between; one that never gets an answer has status 0 and no body.
+
     ``requests`` needs ``payload_id``, ``endpoint`` and ``request_url``.
     ``tasks`` bounds how many requests run at once against the service.
     The result should be written once and read back: a recomputed frame
@@ -239,9 +261,9 @@ def fetch_payloads(requests: DataFrame, transport: Callable[[str], tuple[int, st
         for pdf in batches:
             statuses, bodies, times = [], [], []
             for url in pdf["request_url"]:
-                status, body = transport(url)
-                statuses.append(status)
-                bodies.append(body)
+                status, body, _ = ask(url, transport, tries, pause)
+                statuses.append(status or 0)
+                bodies.append(body or "")
                 times.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
             yield pd.DataFrame({
                 "payload_id": pdf["payload_id"].astype("int64"),

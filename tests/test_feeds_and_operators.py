@@ -13,7 +13,7 @@ from epipanel.plans import cases
 from epipanel.plans.policy import windowed_policy
 from epipanel.plans.publish import record_version
 from epipanel.plans.reports import current_lines
-from epipanel.sources.feeds import open_records, parse_payloads, usable_records
+from epipanel.sources.feeds import fetch_payloads, open_records, parse_payloads, usable_records
 from epipanel.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,18 @@ def test_odd_elements_cost_only_themselves(spark):
     assert found[4].record == {"region": "ny", "more": '{"a":1}'}
 
 
+def test_a_request_without_answer_costs_only_itself(spark):
+    def service(url):
+        # Made up: one address never answers.
+        if url == "down":
+            raise ConnectionRefusedError(url)
+        return 200, "{}"
+
+    requests = spark.createDataFrame([(1, "ili", "up"), (2, "ili", "down")], "payload_id bigint, endpoint string, request_url string")
+    found = fetch_payloads(requests, service, tries=2, pause=0.0).orderBy("payload_id").collect()
+    assert [(r.http_status, r.body) for r in found] == [(200, "{}"), (0, "")]
+
+
 def test_windows_reach_the_scan(spark, small_dir):
     policy = plan_of(windowed_policy(read_table(spark, small_dir, "policy_records"), "2021-01-01", "2021-01-31"))
     assert "GreaterThanOrEqual(date,20210101)" in policy
