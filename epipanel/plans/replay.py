@@ -25,24 +25,27 @@ directly:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..catalog import DAILY_LOOKBACK_DAYS, MEASURE_INPUTS, MEASURE_OUTPUTS, POLICY_MEASURES, WEEKLY_LOOKBACK_WEEKS
+from ..catalog import CASE_COUNTS, DAILY_LOOKBACK_DAYS, MEASURE_INPUTS, MEASURE_OUTPUTS, POLICY_MEASURES, WEEKLY_LOOKBACK_WEEKS
 from ..functions.calendar import compact_date
+from ..functions.numeric import nan_to_null
+from ..operators.aggregate import sum_or_zero
 from ..operators.cleaning import drop_incomplete
 from ..operators.ordered import DEFAULT_BUCKET_WIDTH, forward_fill, latest_per_key, order_bucket
 from ..session import work_table
 from ..sources.feeds import usable_records
 from ..sources.tables import read_table
-from .cases import build_country_day_cases
+from .cases import build_country_day_cases, map_country_codes
 from .illness import build_illness_rows, newest_first
 from .jobs import ILI_TABLE_COLUMNS
 from .panel import build_country_day_panel, country_day_panel
 from .policy import allowed_codes
 from .population import build_country_population_last
-from .reports import current_lines
+from .reports import LINE_KEY, current_lines, with_report_date
 
 
 def last_covering_run(period: Column, first_run: str, last_run: str, step_days: int, lookback_days: int) -> Column:
@@ -138,6 +141,55 @@ def country_day_refresh_replay(spark: SparkSession, tables_dir: str, first_run:
     return build_country_day_panel(build_country_day_cases(lines, lookup), policy, pop)
 
 
+def _known_runs(copies: DataFrame, keys: Sequence[str], arrival: str, day: str, first_run: str, last_run: str, lookback_days: int) -> DataFrame:
+    """Copies of lines with the daily runs that know them as the latest and cover their ``day``: ``from_run`` to ``to_run``.
+
+    A run knows what arrived before its midnight.
+    """
+    since = F.date_add(F.col(arrival).cast("date"), 1)
+    replaced = F.lead(since).over(Window.partitionBy(*keys).orderBy(arrival))
+    runs = copies.withColumns({
+        "from_run": F.greatest(since, F.col(day), F.lit(first_run).cast("date")),
+        "to_run": F.least(F.date_sub(replaced, 1), F.date_add(day, lookback_days), F.lit(last_run).cast("date"))})
+    return runs.where("from_run <= to_run")
+
+
+def country_day_known_replay(spark: SparkSession, tables_dir: str, first_run: str = "2020-07-01", last_run: str = "2023-01-30",
+                             lookback_days: int = DAILY_LOOKBACK_DAYS, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Final panel table of daily runs that each knew only the report and policy lines that had arrived by then.
+
+    Report lines known to the same runs are summed before the sums are
+    repeated for each run.  Policy lines are repeated, since their fill
+    depends on all that a run knows.
+    """
+    lookup = read_table(spark, tables_dir, "country_lookup")
+    span = (first_run, last_run, lookback_days)
+    every_run = F.explode(F.sequence("from_run", "to_run")).alias("as_of")
+
+    policy = read_table(spark, tables_dir, "policy_downloads").withColumn("date", compact_date("date"))
+    policy = _known_runs(policy, ["line_no"], "downloaded_at", "date", *span).select("line_no", "country_code", "date", *MEASURE_INPUTS, every_run)
+    filled = forward_fill(policy, MEASURE_INPUTS, "line_no", partition_by=("as_of",), bucket=order_bucket("line_no", bucket_width))
+    means = (filled.join(allowed_codes(lookup), "country_code", "left_semi").groupBy("as_of", "country_code", "date")
+             .agg(*[F.avg(F.col(src).cast("double")).alias(dst) for src, dst in POLICY_MEASURES]))
+
+    lines = with_report_date(read_table(spark, tables_dir, "case_reports"))
+    lines = map_country_codes(_known_runs(lines, LINE_KEY, "landed_at", "report_date", *span), lookup)
+    places = {"lat": "latitude", "long_": "longitude"}
+    alike = lines.groupBy("country_code", "report_date", "from_run", "to_run").agg(
+        *[sum_or_zero(c).alias(c) for c in CASE_COUNTS],
+        *[F.sum(nan_to_null(F.col(c).cast("double"))).alias(c) for c in places],
+        *[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"{c}_count") for c in places])
+    cases = alike.select("*", every_run).groupBy("as_of", "country_code", F.col("report_date").alias("date")).agg(
+        *[F.sum(c).alias(c) for c in CASE_COUNTS], *[F.try_divide(F.sum(c), F.sum(f"{c}_count")).alias(name) for c, name in places.items()])
+
+    both = drop_incomplete(means, MEASURE_OUTPUTS).join(cases, ["as_of", "country_code", "date"])
+    last_rows = work_table(latest_per_key(both, ["country_code", "date"], [F.col("as_of").desc()]), "last-runs")
+    return build_country_day_panel(
+        last_rows.select("country_code", F.col("date").alias("report_date"), *CASE_COUNTS, *places.values()),
+        last_rows.select("country_code", "date", *MEASURE_OUTPUTS),
+        build_country_population_last(read_table(spark, tables_dir, "country_population"), lookup))
+
+
 def country_day_replay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy measures that differ between the replayed daily refresh and one rebuild over the whole period.
 

@@ -6,12 +6,18 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from epipanel.catalog import MEASURE_OUTPUTS
+from epipanel.operators.ordered import latest_per_key
+from epipanel.plans.cases import build_country_day_cases
 from epipanel.plans.illness import build_illness_rows
 from epipanel.plans.jobs import ILI_TABLE_COLUMNS
-from epipanel.plans.panel import country_day_panel
-from epipanel.plans.replay import country_day_refresh_replay, country_day_replay_drift, weekly_refresh_replay
+from epipanel.plans.panel import build_country_day_panel, country_day_panel
+from epipanel.plans.policy import build_country_day_policy
+from epipanel.plans.population import build_country_population_last
+from epipanel.plans.replay import country_day_known_replay, country_day_refresh_replay, country_day_replay_drift, weekly_refresh_replay
+from epipanel.plans.reports import current_lines
 from epipanel.sinks.keyed import upsert_by_key
 from epipanel.sources.feeds import usable_records
 from epipanel.sources.tables import read_table
@@ -52,6 +58,25 @@ def test_daily_replay_equals_run_by_run(spark, small_dir):
     assert as_set(got, cols) == as_set(table, cols)
 
 
+def test_known_replay_equals_run_by_run(spark, medium_dir):
+    days = [dt.date(2021, 3, 1) + dt.timedelta(days=i) for i in range(3)]
+    reports, downloads, population, lookup = (
+        read_table(spark, medium_dir, name) for name in ("case_reports", "policy_downloads", "country_population", "country_lookup"))
+    want = {}
+    for day in days:
+        midnight = dt.datetime.combine(day, dt.time())
+        window = str(day - dt.timedelta(days=30)), str(day)
+        policy = latest_per_key(downloads.where(F.col("downloaded_at") < midnight), ["line_no"], [F.col("downloaded_at").desc()])
+        built = build_country_day_panel(
+            build_country_day_cases(current_lines(reports.where(F.col("landed_at") < midnight), *window), lookup),
+            build_country_day_policy(policy, lookup, *window), build_country_population_last(population, lookup))
+        want |= {r["id_"]: r.asDict() for r in built.drop("location").collect()}
+    got = {r["id_"]: r.asDict() for r in country_day_known_replay(spark, medium_dir, str(days[0]), str(days[-1])).drop("location").collect()}
+    assert got.keys() == want.keys() and got
+    for one, row in want.items():
+        assert got[one] == {k: pytest.approx(v) if isinstance(v, float) else v for k, v in row.items()}
+
+
 def test_replay_drift_holds_the_values_that_differ(spark, small_dir):
     sides = [{r["id_"]: r for r in df.collect()}
              for df in (country_day_refresh_replay(spark, small_dir), country_day_panel(spark, small_dir))]
