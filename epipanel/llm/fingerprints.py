@@ -33,7 +33,7 @@ def vector_of(paragraph: Column) -> Column:
     """A paragraph's packed vector: each bit of its hashes makes one lane +1 or -1."""
     words = []
     for seed in SEEDS:
-        digest = F.xxhash64(paragraph, F.lit(seed))
+        digest = F.xxhash64(F.lit(seed), paragraph)
         for bit in ALL_BITS:
             bits = F.shiftrightunsigned(digest, bit).bitwiseAND(F.lit(LOWEST_BITS))
             words.append(F.lit(ALL_LANES).bitwiseXOR(bits * F.lit(LANE_MASK - 1)))
