@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from .batches import map_batches, slices
+from .batches import map_batches, slices, work_table
 
 BUCKETS = 1 << 15
 TRAINING_TEXTS = 2000  # of each language
-FITTED_TEXTS = 30  # fewer don't show how much the texts of a language differ
+WIDTH_OF_ONE = 10.0  # one text says nothing about how much texts differ, n texts leave an n-th of that open
 FIT_WIDTH = 1.5  # times the distance within which 99 % of the labelled texts lie
 SHORT_TEXT = 200  # n-grams
 UNKNOWN = "und"
@@ -84,14 +84,16 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     returns to the driver is one count vector for each language and training
     task and two numbers for each training text, whatever the size of the input.
     """
+    spark = labelled.sparkSession
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).cast("string").alias("language"), F.coalesce(F.col(key).cast("string"), F.col(text)).alias("key"))
     frequency = {row.language: row.texts for row in rows.groupBy("language").agg(F.count("*").alias("texts")).toLocalIterator()}
     if not frequency:
         return no_languages(buckets)
-    shares = labelled.sparkSession.createDataFrame([(name, max_texts / texts) for name, texts in frequency.items()], "language string, share double")
+    shares = spark.createDataFrame([(name, max_texts / texts) for name, texts in frequency.items()], "language string, share double")
     drawn = F.pmod(F.xxhash64("key"), F.lit(1_000_003)) < F.col("share") * 1_000_003
-    picked = rows.join(F.broadcast(shares), "language").where(drawn).select("text", "language").coalesce(STEPS)
+    picked = rows.join(F.broadcast(shares), "language").where(drawn).select("text", "language")
+    picked = work_table(spark, picked, "training-texts").coalesce(STEPS)  # few texts, drawn in as many tasks as the table has
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -126,7 +128,7 @@ def usual_fit(texts: DataFrame, languages: list[str], counts: np.ndarray) -> tup
     """``usual`` and ``width`` of each language, from its training texts.
 
     Each text is judged by the counts of the others, as a new one would be.
-    The farthest hundredth is left out, so a few wrong labels don't matter.  With few texts every text fits.
+    The farthest hundredth is left out, so a few wrong labels don't matter.  The fewer texts there are, the wider the range.
     """
     shared = texts.sparkSession.sparkContext.broadcast((languages, counts, counts.sum(axis=0)))
 
@@ -148,9 +150,9 @@ def usual_fit(texts: DataFrame, languages: list[str], counts: np.ndarray) -> tup
     usual, width = np.zeros(len(languages)), np.full(len(languages), np.inf)
     for i in range(len(languages)):
         _, size, fit = found[found[:, 0] == i].T
-        if len(fit) >= FITTED_TEXTS:
+        if len(fit):
             usual[i] = np.median(fit)
-            width[i] = FIT_WIDTH * np.quantile((usual[i] - fit) / tolerance(size), 0.99)
+            width[i] = FIT_WIDTH * np.quantile((usual[i] - fit) / tolerance(size), 0.99) + WIDTH_OF_ONE / len(fit)
     return usual, width
 
 
