@@ -5,6 +5,9 @@ counts as a whole.  Both sides are winnowed: of the hashed word ``GRAM``-grams
 of each such window the smallest is kept, so a document that repeats a window
 is sure to share a fingerprint.  The documents that do are read again, and
 their hits are extended to all the words inside repeated windows.
+
+A window may stand in very many items, so a window only points to the set of
+its items.  Each distinct set is listed once.
 """
 
 from __future__ import annotations
@@ -57,13 +60,30 @@ def is_contaminated(n_words: Column, n_hit: Column, share: int = 20) -> Column:
     return (n_hit > 0) & (n_hit * share >= n_words)
 
 
+def distinct_item_sets(spark: SparkSession, item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``gram`` and ``item_set`` of every window, and the ``items`` of each set.
+
+    ``item_windows`` has distinct pairs of ``item`` and ``gram``.  Windows have
+    the same set if the number of their items and two sums of item hashes agree;
+    a set is named after its smallest window.
+    """
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "item").cast("decimal(20,0)")) for seed in (1, 2)]
+    signed = item_windows.groupBy("gram").agg(F.xxhash64(F.count("*"), *hashes).alias("low"), F.xxhash64(F.lit(1), *hashes).alias("high"))
+    signed = work_table(spark, signed, "window-signatures")
+    names = signed.groupBy("low", "high").agg(F.min("gram").alias("item_set"))
+    set_of_window = work_table(spark, signed.join(names, ["low", "high"]).select("gram", "item_set"), "window-sets")
+    named = set_of_window.where("gram = item_set").select("gram").join(item_windows, "gram")
+    return set_of_window, work_table(spark, named.groupBy(F.col("gram").alias("item_set")).agg(F.collect_list("item").alias("items")), "item-sets")
+
+
 def find_overlap(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``n_hit`` (words inside repeated windows) and ``items`` of every document.
 
     ``items`` lists the keys of the items that share a window, without
-    repeats.  Texts that are null or hold no word have no words and no hits,
-    on either side; rows that repeat a key are judged by their own text.
+    repeats.  ``version`` is the ``xxhash64`` of the text.  Texts that are null
+    or hold no word have no words and no hits, on either side; rows that
+    repeat a key are judged by their own text.
     """
     items = benchmark.select(F.col(item_key).alias("item"), word_hashes(F.col(item_text)).alias("words")).where(F.size("words") > 0)
     items = work_table(spark, items, "benchmark-words")
@@ -95,16 +115,21 @@ def find_overlap(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, key
         return F.flatten(F.array(*map(of_size, sizes or [WINDOW])))
 
     own = F.filter(windows(F.col("words")), lambda w: w["stop"] - w["start"] == length)
-    item_windows = items.select("item", F.explode(F.array_distinct(F.transform(own, lambda w: w["gram"]))).alias("gram"))
-    item_windows = item_windows.groupBy("gram").agg(F.collect_set("item").alias("items"))
-    item_windows = broadcast_if_small(work_table(spark, item_windows, "benchmark-windows"))
+    item_windows = items.select("item", F.explode(F.array_distinct(F.transform(own, lambda w: w["gram"]))).alias("gram")).distinct()
+    item_windows = work_table(spark, item_windows, "benchmark-windows")
+    set_of_window, item_sets = distinct_item_sets(spark, item_windows)
     same = rows["doc"].eqNullSafe(candidates["doc"]) & (rows["version"] == candidates["version"])
     repeated = rows.join(candidates, same, "left_semi").select(
         "doc", "version", F.explode(bind(word_hashes(F.col("text")), windows)).alias("window"))
-    repeated = repeated.select("doc", "version", "window.*").join(item_windows, "gram")
+    repeated = repeated.select("doc", "version", "window.*").join(broadcast_if_small(set_of_window), "gram")
     extended = repeated.groupBy("doc", "version").agg(
-        covered(F.collect_set(F.struct("start", "stop"))).alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        covered(F.collect_set(F.struct("start", "stop"))).alias("n_hit"), F.collect_set("item_set").alias("item_sets"))
+    extended = work_table(spark, extended, "benchmark-hits")
+    named = extended.select("doc", "version", "n_hit", F.explode("item_sets").alias("item_set")).join(item_sets, "item_set")
+    extended = named.groupBy("doc", "version").agg(
+        F.first("n_hit").alias("n_hit"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     same = described["doc"].eqNullSafe(extended["doc"]) & (described["version"] == extended["version"])
     no_items = F.array().cast(extended.schema["items"].dataType)
     return described.join(extended, same, "left").select(
-        described["doc"].alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", no_items).alias("items"))
+        described["doc"].alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", no_items).alias("items"),
+        described["version"])

@@ -198,7 +198,8 @@ def test_components(spark):
 
 
 def test_near_copies_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK_NODES", 8)  # so that one group of copies fills several blocks
+    monkeypatch.setattr(near_copies, "TEXTS_IN_BLOCK", 8)  # so that one group of copies fills several blocks
+    monkeypatch.setattr(near_copies, "SKETCHES_IN_BLOCK", 8)
     rng, texts = random.Random(3), [None, "", "one two", "one TWO"]
     base = words(rng, 120)
     for changes in [*range(12), *range(12)] * 2:
@@ -224,6 +225,35 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found} == {(key, len(s), group[key], group[key] == key) for key, s in sets.items()}
 
 
+@pytest.mark.parametrize("common", [100, 120])
+def test_texts_with_a_common_template_are_no_candidates(spark, common):
+    rng = random.Random(8)
+    template = words(rng, common)
+    texts = [" ".join(template + words(rng, 100)) for _ in range(1500)]  # a similarity of 0.33 and 0.38
+    described = [near_copies.describe(i, 0, text, 5) for i, text in enumerate(texts)]
+    nodes = spark.createDataFrame(described, "doc bigint, version bigint, n_shingles bigint, node bigint, bands array<bigint>, bits binary")
+    assert near_copies.candidate_clusters(spark, nodes, 80).count() < 15
+
+
+def test_surplus_copies_are_rows_and_not_keys(spark):
+    text = " ".join(words(random.Random(2), 60))
+    rows = [(1, text), (1, "quite another text with the same key"), (2, text + " x"), (None, text + " y"), (3, ""), (3, None), (1, text)]
+    surplus = near_copies.surplus_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"))
+    hashes = {r.version: r.text for r in spark.createDataFrame(rows, "doc_id bigint, text string").select("text", F.xxhash64("text").alias("version")).collect()}
+    found = {(r.doc_id, hashes[r.version]) for r in surplus.collect()}
+    assert found == {(2, text + " x"), (None, text + " y")}
+
+
+def test_items_with_a_common_window_are_listed_once(spark):
+    template = " ".join(words(random.Random(6), 20))
+    items = spark.range(3000).select(F.col("id").alias("item_id"), F.concat(F.lit(template + " own"), F.col("id").cast("string")).alias("text"))
+    sets = contamination.distinct_item_sets(spark, items.select(F.col("item_id").alias("item"), F.explode(
+        contamination.grams(contamination.word_hashes(F.col("text")), 13)).alias("gram")))
+    assert [df.count() for df in sets] == [8 + 3000, 1 + 3000]
+    docs = spark.createDataFrame([(1, template), (2, "nothing")], "doc_id bigint, text string")
+    assert {(r.doc_id, r.n_hit, len(r["items"])) for r in contamination.find_overlap(spark, docs, items).collect()} == {(1, 20, 3000), (2, 0, 0)}
+
+
 def test_overlap_equals_all_windows(spark, odd_docs):
     rng = random.Random(4)
     items = [(1, " ".join(words(rng, 30))), (2, " ".join(words(rng, 13))), (3, "Tiny item"), (4, None), (5, "..."), (6, " ".join(words(rng, 9)))]
