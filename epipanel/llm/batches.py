@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ..session import new_run_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 SHIPPED_TO: set[str] = set()
 LOADED: dict = {}
