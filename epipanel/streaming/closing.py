@@ -58,8 +58,9 @@ def publish_closed_days(lines: DataFrame, lookup: DataFrame, published: str, che
     Lines must arrive in the order of their landing times.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Rows without a line name no country, so they drop out here.
-        totals = build_country_day_cases(batch, lookup).select(*CLOSED_COLUMNS)
+        # Rows without a line name no country, so they drop out here.  Dates often close in a batch without new
+        # input, which looks empty to the planner: without the hint it would broadcast the lines, not the lookup.
+        totals = build_country_day_cases(batch, F.broadcast(lookup)).select(*CLOSED_COLUMNS)
         totals.write.mode("overwrite").parquet(f"{published}/batch={batch_id}")
 
     return (closed_lines(lines, days_open).writeStream.outputMode("append").foreachBatch(publish)

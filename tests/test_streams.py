@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from epipanel.plans.cases import build_country_day_cases
 from epipanel.plans.jobs import ESTIMATE_TABLE_COLUMNS, ILI_TABLE_COLUMNS
 from epipanel.session import new_run_dir
 from epipanel.sources.feeds import PAYLOAD_TYPE
+from epipanel.sources.tables import read_table
 from epipanel.streaming import closing, refresh
 
 
@@ -25,6 +27,24 @@ def test_batches_without_records_leave_empty_tables(spark, small_dir):
     assert refresh.read_records(spark, f"{work}/records").isEmpty()
 
 
+def test_closing_days_are_never_broadcast(spark, small_dir, monkeypatch):
+    plans = []
+
+    def noted(batch, lookup):
+        totals = build_country_day_cases(batch, lookup)
+        plans.append(totals._jdf.queryExecution().executedPlan().toString())
+        return totals
+
+    monkeypatch.setattr(closing, "build_country_day_cases", noted)
+    work = new_run_dir(spark, "closing-plan")
+    reports = read_table(spark, small_dir, "case_reports")
+    reports.write.parquet(f"{work}/source")
+    stream = refresh.file_stream(spark, f"{work}/source", reports.schema, 100)
+    closing.publish_closed_days(stream, read_table(spark, small_dir, "country_lookup"), f"{work}/published", f"{work}/a").awaitTermination()
+    # The second batch has no new input and closes most days.
+    assert len(plans) == 2 and all("BuildRight" in plan and "BuildLeft" not in plan for plan in plans)
+
+
 def test_days_are_published_once_and_late_lines_set_aside(spark):
     def line(day: int, number: int, landed: dt.datetime, confirmed: float):
         return (f"01-{day:02d}-2021.csv", number, landed, "A", confirmed, 1.0, None, None, 1.0, 1.0, "extra")
