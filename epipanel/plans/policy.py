@@ -116,28 +116,25 @@ def policy_fill_origin(spark: SparkSession, tables_dir: str, start: str = PERIOD
         "line_no", "measure", "origin.value", *[F.col(f"origin.{name}").alias(f"source_{name}") for name in about])
 
 
-def policy_level_changes(spark: SparkSession, tables_dir: str, bucket_days: int = 1024) -> DataFrame:
+def policy_level_changes(spark: SparkSession, tables_dir: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Every change of a national measure: which, when, from what level to what level.
 
-    Measures are unpivoted to one row per line and measure, so each series
-    is (country_code, measure) ordered by date then line number; the
-    previous non-null value comes from the bucketed fill, which bounds a
-    task by ``bucket_days`` days of one series.
+    The series of a country are ordered by date, then line number.  All
+    measures of a line are compared at once with their previous non-null
+    values.  Those come from the bucketed fill: a bucket holds lines of one
+    country and day, ``bucket_width`` at most, however many a country has.
     """
     policy = read_table(spark, tables_dir, "policy_records").where(F.col("region_code").isNull())
-    long = policy.select(
-        "line_no", "country_code", compact_date("date").alias("date"),
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURE_INPUTS
-        ])).alias("_m"),
-    ).select("line_no", "country_code", "date", "_m.measure", "_m.value")
-    day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
-    with_prev = forward_fill(long, ["value"], ["date", "line_no"], partition_by=("country_code", "measure"),
-                             bucket=order_bucket(day_no, bucket_days), include_current=False, suffix="_previous")
-    changed = with_prev.where(F.col("value").isNotNull() & F.col("value_previous").isNotNull()
-                              & (F.col("value") != F.col("value_previous")))
-    return changed.select("line_no", "country_code", "date", "measure",
-                          F.col("value_previous").alias("previous_value"), F.col("value").alias("new_value"))
+    lines = policy.select("line_no", "country_code", compact_date("date").alias("date"), *MEASURE_INPUTS)
+    bucket = F.struct("date", order_bucket("line_no", bucket_width).alias("lines"))
+    with_previous = forward_fill(lines, MEASURE_INPUTS, "line_no", partition_by=("country_code",),
+                                 bucket=bucket, include_current=False, suffix="_previous")
+    changes = F.array_compact(F.array(*[
+        F.when(F.col(m) != F.col(f"{m}_previous"), F.struct(
+            F.lit(m).alias("measure"), F.col(f"{m}_previous").cast("double").alias("previous_value"),
+            F.col(m).cast("double").alias("new_value")))
+        for m in MEASURE_INPUTS]))
+    return with_previous.select("line_no", "country_code", "date", F.inline(changes))
 
 
 def policy_fill_leakage(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
