@@ -331,6 +331,18 @@ def test_passages_with_many_changes_are_found(spark, stock_sentences):
     assert sum((i + 1, i) in pairs for i in range(0, len(texts), 2)) >= 180
 
 
+def test_matches_of_frequent_seeds_do_not_depend_on_their_number(spark):
+    sentence = "this line stands at the end of every page of the site"
+    docs = spark.range(10, 12_010, 2).select(F.col("id").alias("doc"), F.concat_ws(" ", F.col("id").cast("string"), F.lit(sentence)).alias("text"))
+    frequent = shared_passages.frequent_seeds(spark, docs)
+    assert frequent.where("size(bounds) > 0").count() == frequent.count() > 0  # such seeds are dealt out
+    matches = shared_passages.match_seeds(spark, docs)
+    n_seeds = shared_passages.find_seeds(docs).groupBy("gram").count().where("count = 6000").count()
+    pairs = {(r.doc, r.source): r["count"] for r in matches.groupBy("doc", "source").count().collect()}
+    assert pairs == {(doc, source): n_seeds for doc in range(12, 12_010, 2) for source in (10, doc - 2)}
+    assert matches.where("place < 0 or source_place < 0").isEmpty()
+
+
 def test_equal_stretches_have_a_common_long_seed():
     rng = np.random.default_rng(1)
     for _ in range(200):
