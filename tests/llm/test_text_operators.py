@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.llm import (
+    batches,
     bpe,
     contamination,
     fingerprints,
@@ -103,6 +104,12 @@ def test_token_store_round_trip(spark, odd_docs, no_docs):
     assert token_store.read_shards(token_store.write_shards(spark, no_docs, path)).count() == 0
 
 
+def test_hashing_words_keeps_what_a_process_has_loaded():
+    kept = batches.loaded(list, "abc")
+    assert len(near_copies.word_hashes("One two one")) == 3
+    assert batches.loaded(list, "abc") is kept
+
+
 @pytest.mark.parametrize("size,top", [(1, 1), (64, 2), (3000, 50_257)])
 def test_wavelet_matrix_searches(size, top):
     values = np.random.default_rng(size).integers(0, top, size).astype(np.uint32)
