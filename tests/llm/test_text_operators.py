@@ -104,6 +104,13 @@ def test_token_store_round_trip(spark, odd_docs, no_docs):
     assert token_store.read_shards(token_store.write_shards(spark, no_docs, path)).count() == 0
 
 
+def test_words_at_line_starts_are_remembered_without_their_marks():
+    encoder = token_store.PieceEncoder(queries.tokenizer_file("byte_bpe_50k.json"))
+    text = "Alpha, beta.\nGamma. delta"
+    assert encoder.encode(text) == encoder.whole(text)
+    assert {"Alpha", "Gamma"} <= encoder.first_words.keys()
+
+
 def test_hashing_words_keeps_what_a_process_has_loaded():
     kept = batches.loaded(list, "abc")
     assert len(near_copies.word_hashes("One two one")) == 3
