country_day_known_replay: fill last runs only, not every line in every run

Symptom: The replay moved far more data between tasks than it read: 932 MB shuffled for 0.08 GB of tables.
Evidence: Each policy line was repeated for up to 31 runs before the fill's shuffle, and report sums were repeated the same way before theirs, though a day keeps only the row of the last run that has one.
Fix: The fill gets the lines of each day's last run and, for each stretch of the file and run, one row with the last values of its other lines. Only days without a row in their last run are worked out for earlier runs.
Effect: at 1 GB of input CPU 1716 -> 796 s, shuffle 10.89 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.80 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 522 -> 304 MB; at 6 GB of input CPU 6983 -> 2398 s, shuffle 66.63 -> 16.87 GB, spill 19.81 -> 0.88 GB, read 2.87 -> 3.82 GB, longest task 37 -> 50 s, peak JVM execution memory of a task 1342 -> 839 MB; with hot keys, at 1 GB of input CPU 1269 -> 955 s, shuffle 10.89 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.80 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 522 -> 304 MB.

@@ -73,18 +73,25 @@ def weekly_refresh_replay(spark: SparkSession, tables_dir: str, first_run: str =
     return latest_per_key(visible, ["id_"], newest_first()).select(*ILI_TABLE_COLUMNS)
 
 
-def _stretches(policy: DataFrame, bucket_width: int) -> DataFrame:
-    """Policy lines with measures filled inside their stretch, each with the date of the line its value stands in.
+def _with_stretches(lines: DataFrame, bucket_width: int) -> DataFrame:
+    """Add ``bucket`` and ``stretch`` to policy lines.
 
     A stretch is a run of lines whose dates never fall, cut at buckets of
-    ``bucket_width`` lines; ``stretch`` is its first line number.  ``next``
-    is the date of the stretch's next line.
+    ``bucket_width`` lines; ``stretch`` is its first line number.  Copies of
+    a line may differ in their date; no other line joins the stretch of one without a date.
     """
-    lines = policy.select("line_no", "country_code", "date", order_bucket("line_no", bucket_width).alias("bucket"), *MEASURE_INPUTS)
-    file_order = Window.partitionBy("bucket").orderBy("line_no")
+    file_order = Window.partitionBy("bucket").orderBy("line_no", F.asc_nulls_last("date"))
     falls = F.coalesce(F.col("date") < F.lag("date").over(file_order), F.lit(True))
-    lines = lines.withColumn("start", F.when(falls, F.col("line_no"))).withColumn(
-        "stretch", F.max("start").over(file_order.rowsBetween(Window.unboundedPreceding, 0)))
+    lines = lines.withColumn("bucket", order_bucket("line_no", bucket_width)).withColumn("start", F.when(falls, F.col("line_no")))
+    return lines.withColumn("stretch", F.max("start").over(file_order.rowsBetween(Window.unboundedPreceding, 0))).drop("start")
+
+
+def _stretches(policy: DataFrame, bucket_width: int) -> DataFrame:
+    """Policy lines with measures filled inside their stretch, each with the date of the line its value stands in.
+
+    ``next`` is the date of the stretch's next line.
+    """
+    lines = _with_stretches(policy.select("line_no", "country_code", "date", *MEASURE_INPUTS), bucket_width)
     over = "OVER (PARTITION BY bucket, stretch ORDER BY line_no"
     # Dates never fall here, so the latest date with a value is that of the last value.
     filled = [f"last({m}, true) {over} ROWS UNBOUNDED PRECEDING) AS {m}" for m in MEASURE_INPUTS]
@@ -154,39 +161,70 @@ def _known_runs(copies: DataFrame, keys: Sequence[str], arrival: str, day: str,
     return runs.where("from_run <= to_run")
 
 
+def _complete_means(lines: DataFrame, lookup: DataFrame, bucket_width: int) -> DataFrame:
+    """Mean measures per run, code and day, where all have a value, from the policy lines of each run ``as_of``."""
+    filled = forward_fill(lines, MEASURE_INPUTS, "line_no", partition_by=("as_of",), bucket=order_bucket("line_no", bucket_width))
+    means = (filled.join(allowed_codes(lookup), "country_code", "left_semi").groupBy("as_of", "country_code", "date")
+             .agg(*[F.avg(F.col(src).cast("double")).alias(dst) for src, dst in POLICY_MEASURES]))
+    return drop_incomplete(means, MEASURE_OUTPUTS)
+
+
 def country_day_known_replay(spark: SparkSession, tables_dir: str, first_run: str = "2020-07-01", last_run: str = "2023-01-30",
                              lookback_days: int = DAILY_LOOKBACK_DAYS, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Final panel table of daily runs that each knew only the report and policy lines that had arrived by then.
 
-    Report lines known to the same runs are summed before the sums are
-    repeated for each run.  Policy lines are repeated, since their fill
-    depends on all that a run knows.
+    A day keeps the row of the last run that covers it, if that run has one.
+    In most runs these are the lines of the window's first day, and they come
+    first in their stretch of the file.  So the fill needs only them and, for each
+    stretch, one row with the last values of its later lines.  Whole runs
+    are filled only for days without a row in their last run, and only up
+    to the last line of such a day.
     """
     lookup = read_table(spark, tables_dir, "country_lookup")
     span = (first_run, last_run, lookback_days)
+    day = ["country_code", "date"]
+    final_run = F.least(F.date_add("date", lookback_days), F.lit(last_run).cast("date"))
     every_run = F.explode(F.sequence("from_run", "to_run")).alias("as_of")
+    earlier_run = F.explode(F.filter(F.sequence("from_run", "to_run"), lambda run: run < final_run)).alias("as_of")
 
-    policy = read_table(spark, tables_dir, "policy_downloads").withColumn("date", compact_date("date"))
-    policy = _known_runs(policy, ["line_no"], "downloaded_at", "date", *span).select("line_no", "country_code", "date", *MEASURE_INPUTS, every_run)
-    filled = forward_fill(policy, MEASURE_INPUTS, "line_no", partition_by=("as_of",), bucket=order_bucket("line_no", bucket_width))
-    means = (filled.join(allowed_codes(lookup), "country_code", "left_semi").groupBy("as_of", "country_code", "date")
-             .agg(*[F.avg(F.col(src).cast("double")).alias(dst) for src, dst in POLICY_MEASURES]))
+    # Each line is repeated for up to lookback_days + 1 runs, so a task gets that many times fewer lines.
+    policy = _with_stretches(read_table(spark, tables_dir, "policy_downloads").withColumn("date", compact_date("date")),
+                             max(1, bucket_width // (lookback_days + 1)))
+    policy = _known_runs(policy, ["bucket", "line_no"], "downloaded_at", "date", *span)
+    policy = work_table(policy.select("line_no", *day, "stretch", "from_run", "to_run", *MEASURE_INPUTS), "known-policy")
 
     lines = with_report_date(read_table(spark, tables_dir, "case_reports"))
     lines = map_country_codes(_known_runs(lines, LINE_KEY, "landed_at", "report_date", *span), lookup)
     places = {"lat": "latitude", "long_": "longitude"}
-    alike = lines.groupBy("country_code", "report_date", "from_run", "to_run").agg(
+    # Lines known to the same runs are summed before anything is repeated for a run.
+    alike = work_table(lines.groupBy("country_code", F.col("report_date").alias("date"), "from_run", "to_run").agg(
         *[sum_or_zero(c).alias(c) for c in CASE_COUNTS],
         *[F.sum(nan_to_null(F.col(c).cast("double"))).alias(c) for c in places],
-        *[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"{c}_count") for c in places])
-    cases = alike.select("*", every_run).groupBy("as_of", "country_code", F.col("report_date").alias("date")).agg(
-        *[F.sum(c).alias(c) for c in CASE_COUNTS], *[F.try_divide(F.sum(c), F.sum(f"{c}_count")).alias(name) for c, name in places.items()])
-
-    both = drop_incomplete(means, MEASURE_OUTPUTS).join(cases, ["as_of", "country_code", "date"])
-    last_rows = work_table(latest_per_key(both, ["country_code", "date"], [F.col("as_of").desc()]), "last-runs")
+        *[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"{c}_count") for c in places]), "known-cases")
+
+    def with_cases(means: DataFrame, known: DataFrame) -> DataFrame:
+        cases = known.groupBy("as_of", *day).agg(
+            *[F.sum(c).alias(c) for c in CASE_COUNTS], *[F.try_divide(F.sum(c), F.sum(f"{c}_count")).alias(name) for c, name in places.items()])
+        return means.join(cases, ["as_of", *day])
+
+    in_final_run = F.col("to_run") == final_run
+    passed_on = policy.select("stretch", "line_no", *MEASURE_INPUTS, earlier_run).groupBy("stretch", "as_of").agg(
+        F.max("line_no").alias("line_no"), *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("line_no"))).alias(m) for m in MEASURE_INPUTS])
+    needed = policy.where(in_final_run).select("line_no", *day, *MEASURE_INPUTS, final_run.alias("as_of"))
+    means = _complete_means(needed.unionByName(passed_on.drop("stretch"), allowMissingColumns=True), lookup, bucket_width)
+    final = work_table(with_cases(means, alike.where(in_final_run).withColumn("as_of", final_run)), "final-runs")
+
+    open_days = policy.select(*day).distinct().join(final, day, "left_anti")
+    open_cases = alike.join(open_days, day, "left_semi").select("*", earlier_run)
+    asked = (policy.join(open_cases, day, "left_semi").select("line_no", earlier_run)
+             .groupBy("as_of").agg(F.max("line_no").alias("last_line")))
+    # One row for each run, however many lines there are, so it is broadcast.
+    whole = policy.select("line_no", *day, *MEASURE_INPUTS, every_run).join(F.broadcast(asked), "as_of").where("line_no <= last_line").drop("last_line")
+    earlier = with_cases(_complete_means(whole, lookup, bucket_width), open_cases)
+    last_rows = final.unionByName(work_table(latest_per_key(earlier, day, [F.col("as_of").desc()]), "earlier-runs"))
     return build_country_day_panel(
         last_rows.select("country_code", F.col("date").alias("report_date"), *CASE_COUNTS, *places.values()),
-        last_rows.select("country_code", "date", *MEASURE_OUTPUTS),
+        last_rows.select(*day, *MEASURE_OUTPUTS),
         build_country_population_last(read_table(spark, tables_dir, "country_population"), lookup))
 
 
